@@ -58,24 +58,27 @@ def clean_labs(labs: DataFrame, vocab: Vocabulary,
     )
 
 
-def valid_readings(flowsheet: DataFrame, labs: DataFrame, vocab: Vocabulary,
+def valid_readings(flowsheet: DataFrame | None, labs: DataFrame | None, vocab: Vocabulary,
                    flowsheet_concepts: tuple[str, ...] | None = None,
                    lab_concepts: tuple[str, ...] | None = None,
                    include_flowsheet: bool = True, include_labs: bool = True) -> DataFrame:
     """Valid readings of both tables, ts cut to whole seconds:
-    (patient_id, source, label, raw_value, arrival, concept, ts, value)."""
+    (patient_id, source, label, raw_value, arrival, concept, source_ts, ts,
+    value); source_ts is the time as charted."""
     parts = []
     if include_flowsheet:
         fs = clean_flowsheet(flowsheet, vocab, flowsheet_concepts).filter(F.col("value").isNotNull())
         parts.append(fs.select(
             "patient_id", F.lit("flowsheet").alias("source"), "label", "raw_value",
-            F.col("recorded_at").alias("arrival"), "concept", to_second("ts").alias("ts"), "value",
+            F.col("recorded_at").alias("arrival"), "concept", F.col("ts").alias("source_ts"),
+            to_second("ts").alias("ts"), "value",
         ))
     if include_labs:
         lb = clean_labs(labs, vocab, lab_concepts).filter(F.col("value").isNotNull())
         parts.append(lb.select(
             "patient_id", F.lit("lab").alias("source"), "label", "raw_value",
-            F.col("resulted_at").alias("arrival"), "concept", to_second("ts").alias("ts"), "value",
+            F.col("resulted_at").alias("arrival"), "concept", F.col("ts").alias("source_ts"),
+            to_second("ts").alias("ts"), "value",
         ))
     out = parts[0]
     for p in parts[1:]:

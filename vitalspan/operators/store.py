@@ -76,20 +76,42 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     return path
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The newest snapshot under `root` whose write committed (`_SUCCESS`)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write into `folder` completed (`_SUCCESS` exists)."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def latest_snapshot(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """The newest committed snapshot under `root` (names sort by time or
+    batch), optionally only among names sorting before `before`."""
+    fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return None
     names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(hpath)
-         if s.isDirectory() and s.getPath().getName().startswith("snapshot-")),
+        (st.getPath().getName() for st in fs.listStatus(hpath)
+         if st.isDirectory() and st.getPath().getName().startswith("snapshot-")),
         reverse=True,
     )
     for name in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_SUCCESS")):
+        if before is not None and name >= before:
+            continue
+        if committed(spark, f"{root.rstrip('/')}/{name}"):
             return f"{root.rstrip('/')}/{name}"
     return None
 

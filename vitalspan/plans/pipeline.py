@@ -48,17 +48,49 @@ def aa_gradient(fio2, paco2, pao2, barometric: float = BAROMETRIC_MMHG,
     )
 
 
+def align_gas(gas: DataFrame) -> DataFrame:
+    """Each PaO2 row of a gas series with its strictly earlier FiO2 and its
+    at-or-before PaCO2 of the same record (greatest value on equal times):
+    (link_id, record_id, ts, pao2, fio2_ts, fio2, paco2_ts, paco2)."""
+    probes = gas.filter(F.col("type") == "PaO2").select(*KEYS, "ts", F.col("value").alias("pao2"))
+    fio2 = gas.filter(F.col("type") == "FiO2").select(*KEYS, "ts", "value")
+    paco2 = gas.filter(F.col("type") == "PaCO2").select(*KEYS, "ts", "value")
+    return asof_join(
+        probes,
+        [Lookup("fio2", fio2, inclusive=False), Lookup("paco2", paco2, inclusive=True)],
+        keys=KEYS,
+    )
+
+
+def gradients_of(aligned: DataFrame) -> DataFrame:
+    """Aligned PaO2 rows with the A-a gradient where both partners exist."""
+    return aligned.select(
+        *KEYS, "ts", "pao2", "fio2", "paco2",
+        F.when(F.col("fio2").isNotNull() & F.col("paco2").isNotNull(),
+               aa_gradient("fio2", "paco2", "pao2")).alias("gradient"),
+    )
+
+
 class FirstDayPipeline:
-    """Shared plans over one set of clinical tables."""
+    """Shared plans over one set of clinical tables.
+
+    `records`, when given, restricts the anchors (and so every feature) to
+    the (link_id, record_id) pairs it holds, for incremental refreshes.
+    """
 
-    def __init__(self, tables: ClinicalTables):
+    def __init__(self, tables: ClinicalTables, records: DataFrame | None = None):
         self.tables = tables
         self.spark = tables.spark
+        self.records = records
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str) -> "FirstDayPipeline":
         return cls(ClinicalTables(spark, tables_dir))
 
+    def restricted_to(self, records: DataFrame) -> "FirstDayPipeline":
+        """The same pipeline computing only the given records' features."""
+        return FirstDayPipeline(self.tables, records)
+
     # ---- cohort and anchors -------------------------------------------
     @cached_property
     def vocab(self) -> Vocabulary:
@@ -91,7 +123,10 @@ class FirstDayPipeline:
     @cached_property
     def anchors(self) -> DataFrame:
         """(link_id, record_id, patient_id, encounter_id, t0)."""
-        return co.icu_anchors(self.record_stays, co.first_icu_event(self.icu_events))
+        anchors = co.icu_anchors(self.record_stays, co.first_icu_event(self.icu_events))
+        if self.records is not None:
+            anchors = anchors.join(self.records.select(*KEYS).distinct(), KEYS, "left_semi")
+        return anchors
 
     @cached_property
     def record_anchor(self) -> DataFrame:
@@ -162,40 +197,31 @@ class FirstDayPipeline:
             *KEYS, "age", "icu_admit_at", *[F.col(f).cast(DECIMAL).alias(f) for f in EXTREME_FIELDS]
         )
 
-    @cached_property
-    def gas_series(self) -> DataFrame:
-        """(link_id, record_id, type, ts, value), distinct, pooled over anchors."""
-        readings = self.readings(flowsheet_concepts=FIO2_CONCEPTS, lab_concepts=GAS_LAB_CONCEPTS)
+    def gas_rows(self, readings: DataFrame) -> DataFrame:
+        """Windowed FiO2/PaO2/PaCO2 readings as (link_id, record_id, type,
+        ts, value), rows with a NULL field dropped (not yet distinct)."""
         type_name = F.create_map(*[F.lit(x) for kv in GAS_TYPES.items() for x in kv])
         return (
             self.windowed(readings)
             .select(*KEYS, F.try_element_at(type_name, F.col("concept")).alias("type"), "ts", "value")
             .dropna(how="any")
-            .distinct()
         )
 
+    @cached_property
+    def gas_series(self) -> DataFrame:
+        """(link_id, record_id, type, ts, value), distinct, pooled over anchors."""
+        readings = self.readings(flowsheet_concepts=FIO2_CONCEPTS, lab_concepts=GAS_LAB_CONCEPTS)
+        return self.gas_rows(readings).distinct()
+
     @cached_property
     def aligned_gas(self) -> DataFrame:
         """Each PaO2 row with its strictly earlier FiO2 and its at-or-before
         PaCO2 of the same record: (.., ts, pao2, fio2_ts, fio2, paco2_ts, paco2)."""
-        gas = self.gas_series
-        probes = gas.filter(F.col("type") == "PaO2").select(*KEYS, "ts", F.col("value").alias("pao2"))
-        fio2 = gas.filter(F.col("type") == "FiO2").select(*KEYS, "ts", "value")
-        paco2 = gas.filter(F.col("type") == "PaCO2").select(*KEYS, "ts", "value")
-        return asof_join(
-            probes,
-            [Lookup("fio2", fio2, inclusive=False), Lookup("paco2", paco2, inclusive=True)],
-            keys=KEYS,
-        )
+        return align_gas(self.gas_series)
 
     @cached_property
     def aligned_gradients(self) -> DataFrame:
-        a = self.aligned_gas
-        return a.select(
-            *KEYS, "ts", "pao2", "fio2", "paco2",
-            F.when(F.col("fio2").isNotNull() & F.col("paco2").isNotNull(),
-                   aa_gradient("fio2", "paco2", "pao2")).alias("gradient"),
-        )
+        return gradients_of(self.aligned_gas)
 
     @cached_property
     def gradient_extremes(self) -> DataFrame:
