@@ -43,16 +43,21 @@ class Vocabulary:
         if len(rows) > MAX_RULES:
             raise ValueError(f"vocabulary holds more than {MAX_RULES} rules")
         rules: dict[str, list[Rule]] = {}
-        seen: set[tuple[str, str]] = set()
+        seen: dict[tuple[str, str], Rule] = {}
         for r in rows:
             if r["source"] is None or r["label"] is None or r["concept"] is None:
                 continue
+            panels = tuple(r["panels"]) if r["panels"] is not None else None
+            rule = Rule(r["label"], r["concept"], r["base"], panels)
             key = (r["source"], r["label"])
             if key in seen:
-                raise ValueError(f"label listed twice for source {r['source']!r}: {r['label']!r}")
-            seen.add(key)
-            panels = tuple(r["panels"]) if r["panels"] is not None else None
-            rules.setdefault(r["source"], []).append(Rule(r["label"], r["concept"], r["base"], panels))
+                # An exact repeat is the same rule; two different rules for
+                # one label would make the mapping ambiguous.
+                if seen[key] != rule:
+                    raise ValueError(f"conflicting rules for {r['source']!r} label {r['label']!r}")
+                continue
+            seen[key] = rule
+            rules.setdefault(r["source"], []).append(rule)
         return cls(rules)
 
     def labels(self, source: str, concepts: tuple[str, ...] | None = None) -> list[str]:

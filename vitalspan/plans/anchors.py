@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vitalspan.functions.values import micros_between
 from vitalspan.operators import cohort as co
 from vitalspan.plans.pipeline import KEYS, FirstDayPipeline
+from vitalspan.plans.reference_ctes import FIRST_DAY_CTES_SQL
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -201,3 +202,102 @@ def shared_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("link_id").alias("links"))
         .filter(F.col("records") >= 2)
     )
+
+
+# ---- reference SQL (DuckDB), used by the tests ------------------------------
+
+ACTIVE_COHORT_SQL = FIRST_DAY_CTES_SQL + "SELECT link_id, record_id, mrn FROM active"
+COHORT_ENROLMENT_SQL = FIRST_DAY_CTES_SQL + "SELECT link_id, record_id, mrn, enrol_day FROM enrolment"
+LINK_PATIENTS_SQL = FIRST_DAY_CTES_SQL + "SELECT link_id, record_id, enrol_day, patient_id, birth_date FROM linked"
+ELIGIBLE_ENCOUNTERS_SQL = FIRST_DAY_CTES_SQL + (
+    "SELECT encounter_id, patient_id, start_at, admitted_at, discharged_at FROM stays")
+ENCOUNTER_START_SQL = """
+SELECT encounter_id,
+       CASE WHEN arrived_at IS NULL THEN admitted_at WHEN admitted_at IS NULL THEN arrived_at
+            WHEN arrived_at < admitted_at THEN arrived_at ELSE admitted_at END AS start_at,
+       CAST(trunc(date_diff('microsecond', arrived_at, admitted_at) / 1000000.0) AS BIGINT) AS arrival_to_admit_s
+FROM encounters
+"""
+ENROLMENT_ENCOUNTER_SQL = FIRST_DAY_CTES_SQL + (
+    "SELECT link_id, record_id, patient_id, encounter_id FROM record_stays")
+CLASSIFY_CARE_LEVEL_SQL = FIRST_DAY_CTES_SQL + (
+    "SELECT encounter_id, ts, level, count(*) AS row_count FROM located_level GROUP BY encounter_id, ts, level")
+ENCOUNTER_EVENTS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT DISTINCT rs.link_id, rs.record_id, rs.encounter_id, e.source, e.ts, e.level
+FROM (SELECT DISTINCT link_id, record_id, encounter_id FROM record_stays) rs
+JOIN (SELECT encounter_id, 'coded' AS source, ts, level_code AS level FROM care_events_coded
+      UNION ALL SELECT encounter_id, 'located' AS source, ts, level FROM located_level) e
+  ON e.encounter_id = rs.encounter_id
+"""
+ICU_EVENTS_SQL = FIRST_DAY_CTES_SQL + "SELECT DISTINCT encounter_id, ts FROM icu_events"
+ICU_ANCHORS_SQL = FIRST_DAY_CTES_SQL + "SELECT link_id, record_id, patient_id, encounter_id, t0 FROM anchors"
+AGE_AT_ANCHOR_SQL = FIRST_DAY_CTES_SQL + """
+SELECT r.link_id, r.record_id, r.icu_admit_at AS t0,
+       CAST(year(r.icu_admit_at) - year(p.birth_date) AS BIGINT) AS age,
+       CAST(year(r.icu_admit_at) - year(p.birth_date)
+            - CASE WHEN month(r.icu_admit_at) < month(p.birth_date)
+                     OR (month(r.icu_admit_at) = month(p.birth_date) AND day(r.icu_admit_at) < day(p.birth_date))
+                   THEN 1 ELSE 0 END AS BIGINT) AS completed_years
+FROM record_anchor r LEFT JOIN patients p ON p.patient_id = r.patient_id
+"""
+MULTI_ANCHOR_RECORDS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT link_id, record_id, count(*) AS anchors, min(t0) AS first_t0, max(t0) AS last_t0
+FROM anchors GROUP BY link_id, record_id HAVING count(*) >= 2
+"""
+TIME_TO_ICU_SQL = FIRST_DAY_CTES_SQL + """
+SELECT a.link_id, a.record_id, a.encounter_id,
+       date_diff('microsecond', s.start_at, a.t0) / 3600000000.0 AS hours_to_icu,
+       CAST(a.t0 AS DATE) < (SELECT min(e.enrol_day) FROM enrolment e
+                             WHERE e.link_id = a.link_id AND e.record_id = a.record_id) AS before_enrolment
+FROM anchors a JOIN stays s ON s.encounter_id = a.encounter_id
+WHERE a.t0 IS NOT NULL
+"""
+DROPOUT_REASONS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT a.link_id, a.record_id,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM enrolment e WHERE e.link_id = a.link_id AND e.record_id = a.record_id)
+         THEN 'no_enrolment'
+       WHEN NOT EXISTS (SELECT 1 FROM linked l WHERE l.link_id = a.link_id AND l.record_id = a.record_id
+                        AND l.patient_id IS NOT NULL) THEN 'unknown_mrn'
+       WHEN NOT EXISTS (SELECT 1 FROM linked l JOIN stays s ON s.patient_id = l.patient_id
+                        WHERE l.link_id = a.link_id AND l.record_id = a.record_id) THEN 'no_stay'
+       WHEN NOT EXISTS (SELECT 1 FROM record_stays r WHERE r.link_id = a.link_id AND r.record_id = a.record_id)
+         THEN 'outside_stay'
+       ELSE 'no_icu' END AS reason
+FROM active a
+WHERE NOT EXISTS (SELECT 1 FROM anchors x WHERE x.link_id = a.link_id AND x.record_id = a.record_id)
+"""
+COHORT_FUNNEL_SQL = FIRST_DAY_CTES_SQL + """
+, stage AS (
+  SELECT 'active' AS s, link_id, record_id FROM active
+  UNION ALL SELECT 'enrolled', link_id, record_id FROM enrolment
+  UNION ALL SELECT 'linked', link_id, record_id FROM linked WHERE patient_id IS NOT NULL
+  UNION ALL SELECT 'in_stay', link_id, record_id FROM record_stays
+  UNION ALL SELECT 'anchored', link_id, record_id FROM anchors
+  UNION ALL SELECT 'with_vitals', link_id, record_id FROM windowed WHERE concept IN ('temp','map','hr','rr','gcs')
+  UNION ALL SELECT 'with_labs', link_id, record_id FROM windowed
+            WHERE concept IN ('na','k','cr','hct','pha','pao2','wbc')
+  UNION ALL SELECT 'with_gradient', link_id, record_id FROM gradients WHERE gradient IS NOT NULL
+)
+SELECT c.link_id, count(DISTINCT c.record_id) AS records,
+  (SELECT count(DISTINCT record_id) FROM stage WHERE s = 'active' AND link_id = c.link_id) AS active,
+  (SELECT count(DISTINCT record_id) FROM stage WHERE s = 'enrolled' AND link_id = c.link_id) AS enrolled,
+  (SELECT count(DISTINCT record_id) FROM stage WHERE s = 'linked' AND link_id = c.link_id) AS linked,
+  (SELECT count(DISTINCT record_id) FROM stage WHERE s = 'in_stay' AND link_id = c.link_id) AS in_stay,
+  (SELECT count(DISTINCT record_id) FROM stage WHERE s = 'anchored' AND link_id = c.link_id) AS anchored,
+  (SELECT count(DISTINCT record_id) FROM stage WHERE s = 'with_vitals' AND link_id = c.link_id) AS with_vitals,
+  (SELECT count(DISTINCT record_id) FROM stage WHERE s = 'with_labs' AND link_id = c.link_id) AS with_labs,
+  (SELECT count(DISTINCT record_id) FROM stage WHERE s = 'with_gradient' AND link_id = c.link_id) AS with_gradient
+FROM cohort_records c GROUP BY c.link_id
+"""
+MRN_MISMATCHES_SQL = FIRST_DAY_CTES_SQL + """
+SELECT a.link_id, a.record_id, a.mrn,
+  CASE WHEN a.mrn IS NULL THEN 'null'
+       WHEN EXISTS (SELECT 1 FROM patients p WHERE p.mrn = trim(a.mrn)) THEN 'whitespace'
+       ELSE 'unknown' END AS hint
+FROM active a WHERE NOT EXISTS (SELECT 1 FROM patients p WHERE p.mrn = a.mrn)
+"""
+SHARED_PATIENTS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT p.patient_id, count(*) AS records, count(DISTINCT a.link_id) AS links
+FROM active a JOIN patients p ON p.mrn = a.mrn
+GROUP BY p.patient_id HAVING count(*) >= 2
+"""

@@ -15,6 +15,7 @@ from vitalspan.operators.vocabulary import (
     map_lab_labels,
 )
 from vitalspan.plans.pipeline import FirstDayPipeline
+from vitalspan.plans.reference_ctes import FIRST_DAY_CTES_SQL, NUMERAL_REGEX_SQL
 from vitalspan.session import run_folder
 
 # Relative accuracy of the approximate distinct count (HyperLogLog++).
@@ -274,3 +275,121 @@ def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---- reference SQL (DuckDB), used by the tests ------------------------------
+
+MAP_FLOWSHEET_LABELS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT patient_id, concept, ts, raw_value, count(*) AS row_count FROM fs_num
+GROUP BY patient_id, concept, ts, raw_value
+"""
+MAP_LAB_LABELS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT patient_id, concept, ts, raw_value, count(*) AS row_count FROM lab_num
+GROUP BY patient_id, concept, ts, raw_value
+"""
+WHITE_CELL_RESULTS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT l.patient_id, l.ts, l.panel, l.raw_value,
+       CASE WHEN regexp_full_match(l.raw_value, '__NUMERAL__') THEN TRY_CAST(l.raw_value AS DECIMAL(38,9)) END
+         AS value,
+       count(*) AS row_count
+FROM lab_results l JOIN (SELECT DISTINCT * FROM vocabulary) v
+  ON v.source = 'lab' AND v.concept = 'wbc' AND v.label = l.label AND (v.base IS NULL OR v.base = l.base)
+ AND (v.panels IS NULL OR coalesce(list_contains(v.panels, l.panel), false))
+GROUP BY l.patient_id, l.ts, l.panel, l.raw_value
+""".replace("__NUMERAL__", NUMERAL_REGEX_SQL)
+VALID_VITALS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT patient_id, concept, ts, value, count(*) AS row_count FROM fs_valid
+WHERE concept IN ('temp', 'map', 'hr', 'rr', 'gcs') AND value IS NOT NULL
+GROUP BY patient_id, concept, ts, value
+"""
+VALID_LABS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT patient_id, concept, ts, value, count(*) AS row_count FROM lab_valid WHERE value IS NOT NULL
+GROUP BY patient_id, concept, ts, value
+"""
+NORMALIZE_FIO2_SQL = FIRST_DAY_CTES_SQL + """
+SELECT patient_id, ts, value AS fio2, count(*) AS row_count FROM fs_valid
+WHERE concept = 'fio2' AND value IS NOT NULL GROUP BY patient_id, ts, value
+"""
+DISTINCT_READINGS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT patient_id, concept, ts, value, count(*) OVER (PARTITION BY patient_id, concept, ts) AS n_values
+FROM (SELECT DISTINCT patient_id, concept, ts, value FROM readings)
+"""
+CONFLICTING_READINGS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT patient_id, concept, ts, min(value) AS min_value, max(value) AS max_value, count(*) AS n_values
+FROM (SELECT DISTINCT patient_id, concept, ts, value FROM readings)
+GROUP BY patient_id, concept, ts HAVING count(*) >= 2
+"""
+LATEST_READING_SQL = FIRST_DAY_CTES_SQL + """
+SELECT patient_id, concept, ts, value FROM (
+  SELECT patient_id, concept, ts, value,
+         row_number() OVER (PARTITION BY patient_id, concept ORDER BY ts DESC, value DESC) AS rn
+  FROM readings) WHERE rn = 1
+"""
+TYPED_READINGS_SQL = """
+SELECT source, patient_id, ts, label, raw_value,
+       CASE WHEN regexp_full_match(raw_value, '__NUMERAL__') THEN TRY_CAST(raw_value AS DECIMAL(38,9)) END AS value,
+       count(*) AS row_count
+FROM (SELECT 'flowsheet' AS source, patient_id, date_trunc('second', ts) AS ts, label, raw_value FROM flowsheet
+      UNION ALL
+      SELECT 'lab', patient_id, date_trunc('second', ts), label, raw_value FROM lab_results)
+GROUP BY source, patient_id, ts, label, raw_value
+""".replace("__NUMERAL__", NUMERAL_REGEX_SQL)
+FIO2_UNIT_MIX_SQL = FIRST_DAY_CTES_SQL + """
+SELECT label, CASE WHEN num BETWEEN 21 AND 100 THEN 'percent' WHEN num BETWEEN 0.21 AND 1 THEN 'fraction'
+                   ELSE 'invalid' END AS unit, count(*) AS rows
+FROM fs_num WHERE concept = 'fio2' GROUP BY ALL
+"""
+DUPLICATE_READINGS_SQL = """
+SELECT source, label, count(*) AS distinct_rows, CAST(sum(n - 1) AS BIGINT) AS extra_rows FROM (
+  SELECT 'flowsheet' AS source, label, count(*) AS n FROM flowsheet
+  GROUP BY patient_id, ts, recorded_at, label, raw_value HAVING count(*) > 1
+  UNION ALL
+  SELECT 'lab', label, count(*) FROM lab_results
+  GROUP BY patient_id, ts, resulted_at, label, base, panel, raw_value HAVING count(*) > 1)
+GROUP BY source, label
+"""
+ORPHAN_ROWS_SQL = """
+SELECT 'care_events_coded' AS source_table, count(*) AS orphan_rows, count(DISTINCT encounter_id) AS orphan_keys
+FROM care_events_coded c WHERE NOT EXISTS (SELECT 1 FROM encounters e WHERE e.encounter_id = c.encounter_id)
+UNION ALL
+SELECT 'care_events_located', count(*), count(DISTINCT encounter_id)
+FROM care_events_located c WHERE NOT EXISTS (SELECT 1 FROM encounters e WHERE e.encounter_id = c.encounter_id)
+UNION ALL
+SELECT 'encounters', count(*), count(DISTINCT patient_id)
+FROM encounters c WHERE NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = c.patient_id)
+UNION ALL
+SELECT 'flowsheet', count(*), count(DISTINCT patient_id)
+FROM flowsheet c WHERE NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = c.patient_id)
+UNION ALL
+SELECT 'lab_results', count(*), count(DISTINCT patient_id)
+FROM lab_results c WHERE NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = c.patient_id)
+"""
+UNMAPPED_LABELS_SQL = FIRST_DAY_CTES_SQL + """
+, unmapped AS (
+  SELECT 'flowsheet' AS source, f.label, f.patient_id FROM flowsheet f
+  WHERE NOT EXISTS (SELECT 1 FROM vocabulary v WHERE v.source = 'flowsheet' AND v.label = f.label)
+  UNION ALL
+  SELECT 'lab', l.label, l.patient_id FROM lab_results l
+  WHERE NOT EXISTS (SELECT 1 FROM vocabulary v WHERE v.source = 'lab' AND v.label = l.label
+                    AND (v.base IS NULL OR v.base = l.base)
+                    AND (v.panels IS NULL OR coalesce(list_contains(v.panels, l.panel), false)))
+)
+SELECT u.source, u.label, count(*) AS rows, count(DISTINCT u.patient_id) AS patients,
+  (SELECT min(v.concept) FROM vocabulary v WHERE v.source = u.source
+     AND regexp_replace(lower(v.label), ' +', ' ', 'g') = regexp_replace(lower(u.label), ' +', ' ', 'g'))
+    AS near_concept
+FROM unmapped u GROUP BY u.source, u.label
+"""
+REJECTED_VALUES_SQL = FIRST_DAY_CTES_SQL + """
+, mapped AS (
+  SELECT concept, raw_value, num, value FROM fs_valid
+  UNION ALL SELECT concept, raw_value, num, value FROM lab_valid
+), rej AS (
+  SELECT concept, raw_value,
+         CASE WHEN raw_value IS NULL THEN 'null' WHEN num IS NULL THEN 'not_number'
+              WHEN value IS NULL THEN 'out_of_range' END AS reason
+  FROM mapped
+)
+SELECT concept, reason, count(*) AS rows, min(raw_value) AS example FROM rej WHERE reason IS NOT NULL
+GROUP BY concept, reason
+"""
