@@ -33,9 +33,11 @@ from vitalspan.streaming.sources import stream_table
 
 @dataclass
 class StreamRun:
-    """Where a streaming job keeps its checkpoint and its outputs."""
+    """Where a streaming job keeps its checkpoint and its outputs, and how
+    many new files each micro-batch may take (None: all available)."""
 
     root: str
+    max_files_per_trigger: int | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -67,14 +69,14 @@ def stream_extremes(p: FirstDayPipeline, readings: DataFrame, concepts, run: Str
 
 def vital_extremes_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> DataFrame:
     p = FirstDayPipeline.open(spark, tables_dir)
-    fs = stream_table(spark, tables_dir, "flowsheet")
+    fs = stream_table(spark, tables_dir, "flowsheet", run.max_files_per_trigger)
     readings = valid_readings(fs, None, p.vocab, flowsheet_concepts=VITAL_CONCEPTS, include_labs=False)
     return stream_extremes(p, readings, VITAL_CONCEPTS, run)
 
 
 def lab_extremes_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> DataFrame:
     p = FirstDayPipeline.open(spark, tables_dir)
-    labs = stream_table(spark, tables_dir, "lab_results")
+    labs = stream_table(spark, tables_dir, "lab_results", run.max_files_per_trigger)
     readings = valid_readings(None, labs, p.vocab, lab_concepts=EXTREME_LAB_CONCEPTS, include_flowsheet=False)
     return stream_extremes(p, readings, EXTREME_LAB_CONCEPTS, run)
 
@@ -83,8 +85,8 @@ def icu_anchors_stream(spark: SparkSession, tables_dir: str, run: StreamRun) ->
     """Anchors kept current as both transfer logs stream in; a late event
     with an earlier time lowers t0."""
     p = FirstDayPipeline.open(spark, tables_dir)
-    coded = stream_table(spark, tables_dir, "care_events_coded")
-    located = stream_table(spark, tables_dir, "care_events_located")
+    coded = stream_table(spark, tables_dir, "care_events_coded", run.max_files_per_trigger)
+    located = stream_table(spark, tables_dir, "care_events_located", run.max_files_per_trigger)
     events = co.icu_events(coded, located, p.vocab)
     stays = p.record_stays.select("link_id", "record_id", "patient_id", "encounter_id")
     agg = events.join(stays, "encounter_id").groupBy("link_id", "record_id", "patient_id", "encounter_id").agg(
@@ -101,8 +103,8 @@ def gradients_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> Da
     re-aligns only the records it touched, so a late FiO2 or PaCO2 re-pairs
     earlier PaO2 readings of its record."""
     p = FirstDayPipeline.open(spark, tables_dir)
-    fs = stream_table(spark, tables_dir, "flowsheet")
-    labs = stream_table(spark, tables_dir, "lab_results")
+    fs = stream_table(spark, tables_dir, "flowsheet", run.max_files_per_trigger)
+    labs = stream_table(spark, tables_dir, "lab_results", run.max_files_per_trigger)
     fio2 = valid_readings(fs, None, p.vocab, flowsheet_concepts=FIO2_CONCEPTS, include_labs=False)
     gases = valid_readings(None, labs, p.vocab, lab_concepts=GAS_LAB_CONCEPTS, include_flowsheet=False)
     cols = ["patient_id", "concept", "ts", "value"]
@@ -125,7 +127,7 @@ def late_alerts_stream(spark: SparkSession, tables_dir: str, run: StreamRun) ->
     """Flowsheet readings that count for a first-day window but were
     charted after it closed, appended exactly once to a Parquet table."""
     p = FirstDayPipeline.open(spark, tables_dir)
-    fs = stream_table(spark, tables_dir, "flowsheet")
+    fs = stream_table(spark, tables_dir, "flowsheet", run.max_files_per_trigger)
     readings = valid_readings(fs, None, p.vocab, include_labs=False)
     alerts = (
         p.windowed(readings)
@@ -144,8 +146,8 @@ def reading_quarantine_stream(spark: SparkSession, tables_dir: str, run: StreamR
     """Typed rows and the quarantine of non-numeric values from both
     streams. Each batch's row counts are written under its batch id; the
     typed table sums them, so repeats split across batches count once each."""
-    fs = stream_table(spark, tables_dir, "flowsheet")
-    labs = stream_table(spark, tables_dir, "lab_results")
+    fs = stream_table(spark, tables_dir, "flowsheet", run.max_files_per_trigger)
+    labs = stream_table(spark, tables_dir, "lab_results", run.max_files_per_trigger)
     rows = typed_rows(fs, labs)
     keys = ["source", "patient_id", "ts", "label", "raw_value"]
     typed = BatchPartitionedTable(spark, run.output("typed"))
