@@ -117,7 +117,9 @@ def plan_feed(p: FirstDayPipeline, store: DataFrame | None = None) -> FeedRun:
 
 def run_feed(p: FirstDayPipeline, snapshot_root: str, store: DataFrame | None = None) -> str:
     """Checks update keys, writes the merged store as one new snapshot under
-    `snapshot_root` and returns its path."""
+    `snapshot_root` and returns its path. The first-day readings are
+    computed once and checkpointed; extremes and gradients both read them."""
+    p.share_windows()
     run = plan_feed(p, store)
     assert_unique_keys(p.first_day_extremes, KEYS, "first-day update")
     return write_snapshot(run.store, snapshot_root)
@@ -155,13 +157,13 @@ def full_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per link, the cells a feed run changes and its status message."""
-    p = FirstDayPipeline.open(spark, tables_dir)
+    p = FirstDayPipeline.open(spark, tables_dir).share_windows()
     return change_summary_of(p.tables.record_store, plan_feed(p).store)
 
 
 def feed_cell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored cell a feed run would change, old and new text."""
-    p = FirstDayPipeline.open(spark, tables_dir)
+    p = FirstDayPipeline.open(spark, tables_dir).share_windows()
     return changed_cells(p.tables.record_store, plan_feed(p).store, KEYS, FED_FIELDS).select(
         *KEYS, "field", "old_value", "new_value")
 

@@ -41,7 +41,7 @@ def touched_records(p: FirstDayPipeline, since: dt.datetime) -> DataFrame:
 def refresh_store(p: FirstDayPipeline, store: DataFrame, since: dt.datetime) -> DataFrame:
     """The store with the fed fields of touched records recomputed."""
     touched = touched_records(p, since)
-    sub = p.restricted_to(touched)
+    sub = p.restricted_to(touched).share_windows()
     ext = extract_as_text(sub.first_day_extremes)
     grd = gradients_as_text(sub.gradient_feed.join(touched, KEYS, "left_semi"))
     return merge_store(store, ext, grd, blocked_links(p.tables.project_fields))

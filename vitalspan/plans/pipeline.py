@@ -82,6 +82,7 @@ class FirstDayPipeline:
         self.tables = tables
         self.spark = tables.spark
         self.records = records
+        self._shared_windows: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str) -> "FirstDayPipeline":
@@ -155,39 +156,58 @@ class FirstDayPipeline:
     def first_day_readings(self) -> DataFrame:
         return self.windowed(self.readings())
 
+    def share_windows(self) -> "FirstDayPipeline":
+        """Computes the first-day readings of all concepts once, writes them
+        to the session's checkpoint folder (cutting lineage), and derives
+        every later feature from that copy. Jobs that need several features
+        (the feed) then scan the large reading tables once."""
+        self._shared_windows = self.first_day_readings.checkpoint(eager=True)
+        return self
+
+    def windowed_readings(self, flowsheet_concepts=None, lab_concepts=None,
+                          include_flowsheet: bool = True, include_labs: bool = True) -> DataFrame:
+        """Valid readings of the given concepts inside the first-day windows."""
+        if self._shared_windows is None:
+            return self.windowed(self.readings(flowsheet_concepts, lab_concepts, include_flowsheet, include_labs))
+        keep = F.lit(False)
+        if include_flowsheet:
+            fs = F.col("source") == "flowsheet"
+            keep = keep | (fs & F.col("concept").isin(list(flowsheet_concepts)) if flowsheet_concepts else fs)
+        if include_labs:
+            lab = F.col("source") == "lab"
+            keep = keep | (lab & F.col("concept").isin(list(lab_concepts)) if lab_concepts else lab)
+        return self._shared_windows.filter(keep)
+
     # ---- features ------------------------------------------------------
-    def extremes_of(self, readings: DataFrame, concepts, with_min=None) -> DataFrame:
+    def extremes_of(self, windowed: DataFrame, concepts, with_min=None) -> DataFrame:
         concepts = list(concepts)
-        return (
-            self.windowed(readings).groupBy(*KEYS)
-            .agg(*extreme_columns(concepts, with_min))
-        )
+        return windowed.groupBy(*KEYS).agg(*extreme_columns(concepts, with_min))
 
     @cached_property
     def vital_extremes(self) -> DataFrame:
-        readings = self.readings(flowsheet_concepts=VITAL_CONCEPTS, include_labs=False)
-        ext = self.extremes_of(readings, VITAL_CONCEPTS)
+        w = self.windowed_readings(flowsheet_concepts=VITAL_CONCEPTS, include_labs=False)
+        ext = self.extremes_of(w, VITAL_CONCEPTS)
         return ext.select(*KEYS, *[F.col(c).cast(DECIMAL).alias(c) for c in ext.columns[2:]])
 
     @cached_property
     def lab_extremes(self) -> DataFrame:
-        readings = self.readings(lab_concepts=EXTREME_LAB_CONCEPTS, include_flowsheet=False)
-        ext = self.extremes_of(readings, EXTREME_LAB_CONCEPTS)
+        w = self.windowed_readings(lab_concepts=EXTREME_LAB_CONCEPTS, include_flowsheet=False)
+        ext = self.extremes_of(w, EXTREME_LAB_CONCEPTS)
         return ext.select(*KEYS, *[F.col(c).cast(DECIMAL).alias(c) for c in ext.columns[2:]])
 
     @cached_property
     def fio2_max(self) -> DataFrame:
-        readings = self.readings(flowsheet_concepts=FIO2_CONCEPTS, include_labs=False)
-        ext = self.extremes_of(readings, FIO2_CONCEPTS, with_min=())
+        w = self.windowed_readings(flowsheet_concepts=FIO2_CONCEPTS, include_labs=False)
+        ext = self.extremes_of(w, FIO2_CONCEPTS, with_min=())
         return ext.select(*KEYS, F.col("fio2_max").cast(DECIMAL).alias("fio2_max"))
 
     @cached_property
     def first_day_extremes(self) -> DataFrame:
-        readings = self.readings(
+        w = self.windowed_readings(
             flowsheet_concepts=VITAL_CONCEPTS + FIO2_CONCEPTS, lab_concepts=EXTREME_LAB_CONCEPTS
         )
         with_min = [c for c in WIDE_CONCEPTS if c != "fio2"]
-        ext = self.extremes_of(readings, WIDE_CONCEPTS, with_min)
+        ext = self.extremes_of(w, WIDE_CONCEPTS, with_min)
         base = self.record_anchor.select(
             *KEYS,
             co.age_in_calendar_years("icu_admit_at", "birth_date").alias("age"),
@@ -200,18 +220,21 @@ class FirstDayPipeline:
     def gas_rows(self, readings: DataFrame) -> DataFrame:
         """Windowed FiO2/PaO2/PaCO2 readings as (link_id, record_id, type,
         ts, value), rows with a NULL field dropped (not yet distinct)."""
+        return self.gas_rows_of(self.windowed(readings))
+
+    @staticmethod
+    def gas_rows_of(windowed: DataFrame) -> DataFrame:
         type_name = F.create_map(*[F.lit(x) for kv in GAS_TYPES.items() for x in kv])
         return (
-            self.windowed(readings)
-            .select(*KEYS, F.try_element_at(type_name, F.col("concept")).alias("type"), "ts", "value")
+            windowed.select(*KEYS, F.try_element_at(type_name, F.col("concept")).alias("type"), "ts", "value")
             .dropna(how="any")
         )
 
     @cached_property
     def gas_series(self) -> DataFrame:
         """(link_id, record_id, type, ts, value), distinct, pooled over anchors."""
-        readings = self.readings(flowsheet_concepts=FIO2_CONCEPTS, lab_concepts=GAS_LAB_CONCEPTS)
-        return self.gas_rows(readings).distinct()
+        w = self.windowed_readings(flowsheet_concepts=FIO2_CONCEPTS, lab_concepts=GAS_LAB_CONCEPTS)
+        return self.gas_rows_of(w).distinct()
 
     @cached_property
     def aligned_gas(self) -> DataFrame:

@@ -10,23 +10,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FED_TEXT_FIELDS = [
+    "age", "icu_admit_at", "temp_min", "temp_max", "map_min", "map_max", "hr_min", "hr_max", "rr_min",
+    "rr_max", "gcs_min", "gcs_max", "fio2_max", "na_min", "na_max", "k_min", "k_max", "cr_min", "cr_max",
+    "hct_min", "hct_max", "pha_min", "pha_max", "pao2_min", "pao2_max", "wbc_min", "wbc_max", "aao2_min",
+    "aao2_max", "arf", "immuno_score",
+]
+
+# Schema of each input table. Reading with a declared schema skips schema
+# inference (a pass over file footers) and fixes the types the jobs rely on.
+TABLE_SCHEMAS: dict[str, str] = {
+    "patients": "patient_id bigint, mrn string, birth_date date",
+    "encounters": (
+        "encounter_id bigint, patient_id bigint, encounter_type string, patient_class string, "
+        "admission_type string, arrived_at timestamp_ntz, admitted_at timestamp_ntz, discharged_at timestamp_ntz"
+    ),
+    "care_events_coded": "encounter_id bigint, ts timestamp_ntz, level_code string",
+    "care_events_located": (
+        "encounter_id bigint, ts timestamp_ntz, department string, service string, level_name string"
+    ),
+    "flowsheet": "patient_id bigint, ts timestamp_ntz, recorded_at timestamp_ntz, label string, raw_value string",
+    "lab_results": (
+        "patient_id bigint, ts timestamp_ntz, resulted_at timestamp_ntz, label string, base string, "
+        "panel string, raw_value string"
+    ),
+    "cohort_records": "record_id string, link_id bigint, mrn string, status string",
+    "cohort_params": "record_id string, link_id bigint, enrolled_at timestamp_ntz",
+    "record_store": (
+        "record_id string, link_id bigint, "
+        + ", ".join(f"{f} string" for f in _FED_TEXT_FIELDS)
+        + ", updated_at timestamp_ntz"
+    ),
+    "extract_files": "file_name string, body string",
+    "vocabulary": "source string, label string, base string, panels array<string>, concept string",
+    "project_fields": "project_id bigint, field_name string",
+}
+
 # Columns of each input table, in the order the library expects them.
 TABLE_COLUMNS: dict[str, list[str]] = {
-    "patients": ["patient_id", "mrn", "birth_date"],
-    "encounters": [
-        "encounter_id", "patient_id", "encounter_type", "patient_class", "admission_type",
-        "arrived_at", "admitted_at", "discharged_at",
-    ],
-    "care_events_coded": ["encounter_id", "ts", "level_code"],
-    "care_events_located": ["encounter_id", "ts", "department", "service", "level_name"],
-    "flowsheet": ["patient_id", "ts", "recorded_at", "label", "raw_value"],
-    "lab_results": ["patient_id", "ts", "resulted_at", "label", "base", "panel", "raw_value"],
-    "cohort_records": ["record_id", "link_id", "mrn", "status"],
-    "cohort_params": ["record_id", "link_id", "enrolled_at"],
-    "record_store": None,  # wide target table: all columns
-    "extract_files": ["file_name", "body"],
-    "vocabulary": ["source", "label", "base", "panels", "concept"],
-    "project_fields": ["project_id", "field_name"],
+    name: [part.strip().split(" ", 1)[0] for part in ddl.split(", ") if " " in part.strip()]
+    for name, ddl in TABLE_SCHEMAS.items()
 }
 
 
@@ -47,9 +70,7 @@ class ClinicalTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            df = self.spark.read.parquet(self.path(name))
-            cols = TABLE_COLUMNS.get(name)
-            self._frames[name] = df.select(*cols) if cols else df
+            self._frames[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
         return self._frames[name]
 
     def with_tables(self, **frames: DataFrame) -> "ClinicalTables":
@@ -59,6 +80,6 @@ class ClinicalTables:
         return ClinicalTables(self.spark, self.root, merged)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_COLUMNS:
+        if name in TABLE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)

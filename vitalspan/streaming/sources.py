@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalspan.operators.store import is_directory
-from vitalspan.sources.tables import TABLE_COLUMNS
+from vitalspan.sources.tables import TABLE_SCHEMAS
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
@@ -13,16 +13,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     """`<tables_dir>/<name>.parquet` as a stream of new Parquet files.
 
     A folder table streams its files; a single-file table is picked out of
-    its folder by name. The schema is taken from the table as it is now.
+    its folder by name. Files are read with the table's declared schema.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    cols = TABLE_COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    return df
