@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.conftest import data_dir, duck_for, duck_rows, spark_rows
-from vitalspan.plans import anchors, first_day, readings
+from vitalspan.plans import anchors, extracts, feed, first_day, readings, scores, stays
 
 CASES = {
     "active_cohort": (anchors.active_cohort, anchors.ACTIVE_COHORT_SQL),
@@ -60,6 +60,23 @@ CASES = {
     "late_readings": (first_day.late_readings, first_day.LATE_READINGS_SQL),
     "sort_by_record": (first_day.sort_by_record, first_day.SORT_BY_RECORD_SQL),
     "sort_by_record_time": (first_day.sort_by_record_time, first_day.SORT_BY_RECORD_TIME_SQL),
+    "age_points": (scores.age_points, scores.AGE_POINTS_SQL),
+    "vital_points": (scores.vital_points, scores.VITAL_POINTS_SQL),
+    "lab_points": (scores.lab_points, scores.LAB_POINTS_SQL),
+    "gcs_points": (scores.gcs_points, scores.GCS_POINTS_SQL),
+    "oxygenation_points": (scores.oxygenation_points, scores.OXYGENATION_POINTS_SQL),
+    "severity_subscores": (scores.severity_subscores, scores.SEVERITY_SUBSCORES_SQL),
+    "severity_total": (scores.severity_total, scores.SEVERITY_TOTAL_SQL),
+    "stay_chains": (stays.stay_chains, stays.STAY_CHAINS_SQL),
+    "overlapping_encounters": (stays.overlapping_encounters, stays.OVERLAPPING_ENCOUNTERS_SQL),
+    "icu_episodes": (stays.icu_episodes, stays.ICU_EPISODES_SQL),
+    "icu_returns": (stays.icu_returns, stays.ICU_RETURNS_SQL),
+    "rolling_worst_heart_rate": (stays.rolling_worst_heart_rate, stays.ROLLING_WORST_HEART_RATE_SQL),
+    "route_by_type": (extracts.route_by_type, extracts.ROUTE_BY_TYPE_SQL),
+    "gas_extract_ingest": (extracts.gas_extract_ingest, extracts.GAS_EXTRACT_INGEST_SQL),
+    "field_audit": (feed.field_audit, feed.FIELD_AUDIT_SQL),
+    "change_summary": (feed.change_summary, feed.CHANGE_SUMMARY_SQL),
+    "feed_cell_changes": (feed.feed_cell_changes, feed.FEED_CELL_CHANGES_SQL),
 }
 
 SCALES = [s for s in ("sf0.001", "sf0.01", "odd") if os.path.isdir(data_dir(s))]

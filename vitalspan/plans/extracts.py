@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitalspan.functions.values import numeric_id_key, plain_decimal_text, seconds_text
 from vitalspan.operators.ordering import positions
 from vitalspan.plans.pipeline import EXTREME_FIELDS, FirstDayPipeline
+from vitalspan.plans.reference_ctes import NUMERAL_REGEX_SQL
 from vitalspan.session import run_folder
 from vitalspan.sources.extracts import (
     GAS_HEADER,
@@ -100,3 +101,44 @@ def wide_extract_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gas_extract_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the gas series as one long CSV file per link and returns its lines."""
     return _export(spark, gas_extract_lines(_tables(spark, tables_dir)), "gas_extract_export")
+
+
+# ---- reference SQL (DuckDB), used by the tests ------------------------------
+
+_EXTRACT_LINES_SQL = r"""
+WITH raw AS (
+  SELECT file_name, unnest(string_split(body, chr(10))) AS raw_line,
+         unnest(range(1, len(string_split(body, chr(10))) + 1)) AS line_no
+  FROM extract_files WHERE suffix(file_name, '__SUFFIX__')
+), lines AS (
+  SELECT file_name, CAST(line_no AS BIGINT) AS line_no,
+         CASE WHEN suffix(raw_line, chr(13)) THEN raw_line[1:len(raw_line) - 1] ELSE raw_line END AS line
+  FROM raw
+), headers AS (
+  SELECT file_name, min(line_no) AS header_no FROM lines WHERE starts_with(line, 'record_id,') GROUP BY file_name
+), data AS (
+  SELECT l.file_name, l.line_no, l.line FROM lines l JOIN headers h ON h.file_name = l.file_name
+  WHERE l.line_no > h.header_no AND l.line <> ''
+)
+"""
+ROUTE_BY_TYPE_SQL = _EXTRACT_LINES_SQL.replace("__SUFFIX__", "_gas.csv") + """
+SELECT split_part(line, ',', 1) AS record_id,
+       CASE WHEN split_part(line, ',', 2) IN ('FiO2', 'PaO2', 'PaCO2') THEN split_part(line, ',', 2)
+            ELSE 'rejected' END AS type_group,
+       count(*) AS lines
+FROM data GROUP BY ALL
+"""
+GAS_EXTRACT_INGEST_SQL = _EXTRACT_LINES_SQL.replace("__SUFFIX__", "_gas.csv") + r"""
+, cells AS (
+  SELECT file_name, line_no, split_part(line, ',', 1) AS record_id, split_part(line, ',', 2) AS type,
+         split_part(line, ',', 3) AS ts_text, split_part(line, ',', 4) AS value_text
+  FROM data
+)
+SELECT file_name, line_no, record_id, type,
+       CAST(TRY_CAST(ts_text AS TIMESTAMP) AS TIMESTAMP) AS ts, TRY_CAST(value_text AS DOUBLE) AS value
+FROM cells
+WHERE type IN ('FiO2', 'PaO2', 'PaCO2')
+  AND regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND TRY_CAST(ts_text AS TIMESTAMP) IS NOT NULL
+  AND regexp_full_match(value_text, '__NUMERAL__')
+""".replace("__NUMERAL__", NUMERAL_REGEX_SQL)

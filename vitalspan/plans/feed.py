@@ -17,6 +17,7 @@ from vitalspan.operators.store import (
     write_snapshot,
 )
 from vitalspan.plans.pipeline import EXTREME_FIELDS, KEYS, FirstDayPipeline
+from vitalspan.plans.reference_ctes import FDE_CTES_SQL, FIRST_DAY_CTES_SQL
 from vitalspan.session import run_folder
 
 # Fields fed from the first-day extract, in store order.
@@ -186,3 +187,76 @@ def record_export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get_json_object("value", "$.record_id").alias("record_id"),
         F.col("value").alias("json"),
     )
+
+
+# ---- reference SQL (DuckDB), used by the tests ------------------------------
+
+def _plain_sql(expr: str) -> str:
+    text = f"CAST(CAST({expr} AS DECIMAL(38,9)) AS VARCHAR)"
+    return f"regexp_replace(regexp_replace({text}, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
+
+
+def _rounded_sql(expr: str) -> str:
+    text = f"CAST(round(CAST({expr} AS DECIMAL(38,12)), 6) AS VARCHAR)"
+    return f"regexp_replace(regexp_replace({text}, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
+
+
+_REQUIRED_VALUES = ", ".join(f"('{f}')" for f in REQUIRED_FIELDS)
+_EXTRACT_TEXT = ",\n    ".join(
+    ["CAST(age AS VARCHAR) AS age", "strftime(icu_admit_at, '%Y-%m-%d %H:%M:%S') AS icu_admit_at"]
+    + [f"{_plain_sql(f)} AS {f}" for f in EXTREME_FIELDS])
+_NEW_FIELDS = ",\n    ".join(
+    [f"CASE WHEN b.link_id IS NOT NULL OR x.record_id IS NULL THEN o.{f} ELSE x.{f} END AS {f}"
+     for f in EXTRACT_FIELDS]
+    + [f"CASE WHEN b.link_id IS NOT NULL THEN o.{f} WHEN o.record_id IS NOT NULL AND g.record_id IS NOT NULL "
+       f"THEN g.{f} WHEN o.record_id IS NOT NULL THEN o.{f} END AS {f}" for f in GRADIENT_FIELDS])
+_CELLS = "\n  UNION ALL ".join(
+    f"SELECT link_id, record_id, '{f}' AS field, o_{f} AS old_value, n_{f} AS new_value FROM both_sides "
+    f"WHERE o_{f} IS DISTINCT FROM n_{f}" for f in FED_FIELDS)
+
+FEED_CTES_SQL = FIRST_DAY_CTES_SQL + FDE_CTES_SQL + f"""
+, ext_text AS (
+  SELECT link_id, record_id,
+    {_EXTRACT_TEXT}
+  FROM fde
+), grad_text AS (
+  SELECT s.link_id, s.record_id, {_rounded_sql('coalesce(e.lo, -99.0)')} AS aao2_min,
+         {_rounded_sql('coalesce(e.hi, -99.0)')} AS aao2_max
+  FROM (SELECT DISTINCT link_id, record_id FROM record_store) s
+  LEFT JOIN (SELECT link_id, record_id, min(gradient) AS lo, max(gradient) AS hi FROM gradients
+             WHERE gradient IS NOT NULL GROUP BY link_id, record_id) e
+    ON e.link_id = s.link_id AND e.record_id = s.record_id
+), blocked AS (
+  SELECT DISTINCT p.project_id AS link_id
+  FROM (SELECT DISTINCT project_id FROM project_fields) p, (VALUES {_REQUIRED_VALUES}) r(f)
+  WHERE NOT EXISTS (SELECT 1 FROM project_fields q WHERE q.project_id = p.project_id AND q.field_name = r.f)
+), old AS (
+  SELECT DISTINCT * EXCLUDE (updated_at) FROM record_store
+), new_store AS (
+  SELECT coalesce(o.link_id, x.link_id) AS link_id, coalesce(o.record_id, x.record_id) AS record_id,
+    {_NEW_FIELDS}
+  FROM old o FULL JOIN ext_text x ON x.link_id = o.link_id AND x.record_id = o.record_id
+  LEFT JOIN blocked b ON b.link_id = coalesce(o.link_id, x.link_id)
+  LEFT JOIN grad_text g ON g.link_id = o.link_id AND g.record_id = o.record_id
+  WHERE o.record_id IS NOT NULL OR b.link_id IS NULL
+), both_sides AS (
+  SELECT n.link_id, n.record_id, {", ".join(f"o.{f} AS o_{f}, n.{f} AS n_{f}" for f in FED_FIELDS)}
+  FROM new_store n LEFT JOIN old o ON o.link_id = n.link_id AND o.record_id = n.record_id
+), cells AS (
+  {_CELLS}
+)
+"""
+
+FEED_CELL_CHANGES_SQL = FEED_CTES_SQL + "SELECT link_id, record_id, field, old_value, new_value FROM cells"
+CHANGE_SUMMARY_SQL = FEED_CTES_SQL + """
+SELECT l.link_id, count(c.field) AS changed_cells, count(DISTINCT c.record_id) AS changed_records,
+       CASE WHEN count(c.field) = 0 THEN 'no new data' ELSE 'success' END AS status
+FROM (SELECT link_id FROM old UNION SELECT link_id FROM new_store) l
+LEFT JOIN cells c ON c.link_id = l.link_id
+GROUP BY l.link_id
+"""
+FIELD_AUDIT_SQL = f"""
+SELECT p.project_id, r.f AS field_name
+FROM (SELECT DISTINCT project_id FROM project_fields) p, (VALUES {_REQUIRED_VALUES}) r(f)
+WHERE NOT EXISTS (SELECT 1 FROM project_fields q WHERE q.project_id = p.project_id AND q.field_name = r.f)
+"""

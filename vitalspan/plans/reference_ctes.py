@@ -147,3 +147,26 @@ VITAL_MINMAX_SQL = _minmax(["temp", "map", "hr", "rr", "gcs"])
 LAB_MINMAX_SQL = _minmax(["na", "k", "cr", "hct", "pha", "pao2", "wbc"])
 WIDE_MINMAX_SQL = _minmax(["temp", "map", "hr", "rr", "gcs", "fio2", "na", "k", "cr", "hct", "pha", "pao2",
                            "wbc"], only_max=("fio2",))
+
+
+# First-day extremes as CTEs `fde_ext` and `fde`, to append after
+# FIRST_DAY_CTES_SQL.
+FDE_CTES_SQL = f"""
+, fde_ext AS (
+  SELECT link_id, record_id, {WIDE_MINMAX_SQL} FROM windowed
+  WHERE concept <> 'paco2' GROUP BY link_id, record_id
+), fde AS (
+  SELECT r.link_id, r.record_id, CAST(year(r.icu_admit_at) - year(p.birth_date) AS BIGINT) AS age,
+         r.icu_admit_at, e.* EXCLUDE (link_id, record_id)
+  FROM record_anchor r LEFT JOIN patients p ON p.patient_id = r.patient_id
+  LEFT JOIN fde_ext e ON e.link_id = r.link_id AND e.record_id = r.record_id
+), grad_feed AS (
+  SELECT s.link_id, s.record_id, coalesce(e.hi, -99.0) AS aao2_max
+  FROM (SELECT DISTINCT link_id, record_id FROM record_store) s
+  LEFT JOIN (SELECT link_id, record_id, max(gradient) AS hi FROM gradients WHERE gradient IS NOT NULL
+             GROUP BY link_id, record_id) e ON e.link_id = s.link_id AND e.record_id = s.record_id
+), manual AS (
+  SELECT link_id, record_id, min(arf) AS arf, min(immuno_score) AS immuno_score FROM record_store
+  GROUP BY link_id, record_id
+)
+"""

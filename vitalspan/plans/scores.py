@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalspan.operators import scoring as sc
 from vitalspan.plans.pipeline import KEYS, FirstDayPipeline
+from vitalspan.plans.reference_ctes import FDE_CTES_SQL, FIRST_DAY_CTES_SQL
 
 VITAL_BANDS = {"temp": sc.TEMP_BANDS, "map": sc.MAP_BANDS, "hr": sc.HR_BANDS, "rr": sc.RR_BANDS}
 LAB_BANDS = {"pha": sc.PHA_BANDS, "na": sc.NA_BANDS, "k": sc.K_BANDS, "cr": sc.CR_BANDS,
@@ -119,3 +120,63 @@ def severity_subscores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def severity_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total score: subscores plus hand-entered chronic-health points."""
     return _scores(spark, tables_dir).total()
+
+
+# ---- reference SQL (DuckDB), used by the tests ------------------------------
+
+def _points_sql(col: str, band: sc.Band) -> str:
+    below, steps = band
+    whens = " ".join(f"WHEN {col} >= {bound} THEN {pts}" for bound, pts in reversed(steps))
+    return f"CASE WHEN {col} IS NULL THEN NULL {whens} ELSE {below} END"
+
+
+def _worse_sql(c: str, band: sc.Band) -> str:
+    lo, hi = _points_sql(f"{c}_min", band), _points_sql(f"{c}_max", band)
+    return f"CASE WHEN ({lo}) IS NULL THEN ({hi}) WHEN ({hi}) IS NULL THEN ({lo}) ELSE greatest({lo}, {hi}) END"
+
+
+_VITAL_SCORES = ", ".join(f"CAST({_worse_sql(c, b)} AS INTEGER) AS {c}_score" for c, b in VITAL_BANDS.items())
+_LAB_SCORES = ", ".join(
+    (f"CAST(CASE WHEN m.arf = '1' THEN 2 ELSE 1 END * ({_worse_sql(c, b)}) AS INTEGER) AS {c}_score" if c == "cr"
+     else f"CAST({_worse_sql(c, b)} AS INTEGER) AS {c}_score")
+    for c, b in LAB_BANDS.items())
+_O2_SCORE = f"""CAST(CASE WHEN f.fio2_max >= {sc.HIGH_FIO2}
+     THEN (CASE WHEN g.aao2_max IS NULL OR g.aao2_max = -99 THEN NULL
+                ELSE {_points_sql('g.aao2_max', sc.GRADIENT_BANDS)} END)
+     ELSE (CASE WHEN f.pao2_min IS NULL THEN NULL WHEN f.pao2_min < {sc.PAO2_LOW} THEN 4
+                WHEN f.pao2_min < {sc.PAO2_MID} THEN 3 WHEN f.pao2_min <= {sc.PAO2_HIGH} THEN 1 ELSE 0 END)
+     END AS INTEGER)"""
+_SCORE_FROM = """FROM fde f LEFT JOIN manual m ON m.link_id = f.link_id AND m.record_id = f.record_id
+LEFT JOIN grad_feed g ON g.link_id = f.link_id AND g.record_id = f.record_id"""
+_ALL_SCORES_SQL = f"""
+, scored AS (
+  SELECT f.link_id, f.record_id,
+         CAST({_points_sql('f.age', sc.AGE_BANDS)} AS INTEGER) AS age_score,
+         {_VITAL_SCORES},
+         f.gcs_min,
+         {_O2_SCORE} AS o2_score,
+         CASE WHEN f.fio2_max >= {sc.HIGH_FIO2} THEN 'gradient' ELSE 'pao2' END AS branch,
+         {_LAB_SCORES},
+         CASE WHEN m.immuno_score IN ('0', '2', '5') THEN CAST(m.immuno_score AS INTEGER) END AS immuno_score
+  {_SCORE_FROM}
+), scores AS (
+  SELECT *,
+         CAST(CASE WHEN gcs_min IS NULL THEN NULL ELSE trunc(15 - gcs_min) END AS INTEGER) AS gcs_score
+  FROM scored
+)
+"""
+_BASE = FIRST_DAY_CTES_SQL + FDE_CTES_SQL + _ALL_SCORES_SQL
+
+AGE_POINTS_SQL = _BASE + "SELECT s.link_id, s.record_id, f.age, s.age_score FROM scores s JOIN fde f USING (link_id, record_id)"
+VITAL_POINTS_SQL = _BASE + "SELECT link_id, record_id, temp_score, map_score, hr_score, rr_score FROM scores"
+LAB_POINTS_SQL = _BASE + (
+    "SELECT link_id, record_id, pha_score, na_score, k_score, cr_score, hct_score, wbc_score FROM scores")
+GCS_POINTS_SQL = _BASE + "SELECT link_id, record_id, gcs_min, gcs_score FROM scores"
+OXYGENATION_POINTS_SQL = _BASE + "SELECT link_id, record_id, branch, o2_score FROM scores"
+SEVERITY_SUBSCORES_SQL = _BASE + (
+    "SELECT link_id, record_id, " + ", ".join(SUBSCORES) + " FROM scores")
+SEVERITY_TOTAL_SQL = _BASE + (
+    "SELECT link_id, record_id, immuno_score, CAST("
+    + " + ".join([*SUBSCORES, "immuno_score"]) + " AS INTEGER) AS score, CAST("
+    + " + ".join(f"(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)" for c in [*SUBSCORES, "immuno_score"])
+    + " AS INTEGER) AS n_missing FROM scores")

@@ -13,6 +13,7 @@ from vitalspan.operators import cohort as co
 from vitalspan.operators.intervals import chain_intervals, episodes, overlapping_pairs, rolling_max_count
 from vitalspan.operators.readings import clean_flowsheet
 from vitalspan.plans.pipeline import FirstDayPipeline
+from vitalspan.plans.reference_ctes import FIRST_DAY_CTES_SQL
 
 # Stays that follow within this gap form one hospitalisation.
 CHAIN_GAP = timedelta(hours=6)
@@ -88,3 +89,68 @@ def rolling_worst_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = in_stay_readings(rows, p.stays)
     out = rolling_max_count(kept, "patient_id", "ts", "value", ROLLING_SPAN)
     return out.select("patient_id", "ts", F.col("max_value").alias("max_24h"), F.col("n").alias("n_24h"))
+
+
+# ---- reference SQL (DuckDB), used by the tests ------------------------------
+
+STAY_CHAINS_SQL = FIRST_DAY_CTES_SQL + """
+, ordered AS (
+  SELECT patient_id, encounter_id, start_at, discharged_at,
+         max(discharged_at) OVER (PARTITION BY patient_id ORDER BY start_at, encounter_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM stays
+), chained AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR start_at > prev_end + INTERVAL 6 HOUR THEN 1 ELSE 0 END)
+              OVER (PARTITION BY patient_id ORDER BY start_at, encounter_id ROWS UNBOUNDED PRECEDING) AS chain
+  FROM ordered
+)
+SELECT patient_id, (array_agg(encounter_id ORDER BY start_at, encounter_id))[1] AS first_encounter_id,
+       min(start_at) AS chain_start, max(discharged_at) AS chain_end, count(*) AS stays
+FROM chained GROUP BY patient_id, chain
+"""
+OVERLAPPING_ENCOUNTERS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT a.patient_id, a.encounter_id AS first_id, b.encounter_id AS second_id,
+       date_diff('microsecond', greatest(a.start_at, b.start_at), least(a.discharged_at, b.discharged_at))
+         / 3600000000.0 AS overlap_hours
+FROM stays a JOIN stays b ON a.patient_id = b.patient_id AND a.encounter_id < b.encounter_id
+WHERE a.start_at <= a.discharged_at AND b.start_at <= b.discharged_at
+  AND greatest(a.start_at, b.start_at) <= least(a.discharged_at, b.discharged_at)
+"""
+_EPISODES_CTES_SQL = FIRST_DAY_CTES_SQL + """
+, ev AS (
+  SELECT DISTINCT encounter_id, ts, coalesce(level = '8', false) AS is_icu FROM (
+    SELECT encounter_id, ts, level_code AS level FROM care_events_coded
+    UNION ALL SELECT encounter_id, ts, level FROM located_level) WHERE ts IS NOT NULL
+), marked AS (
+  SELECT *, lag(is_icu) OVER (PARTITION BY encounter_id ORDER BY ts, is_icu) AS prev FROM ev
+), episodes AS (
+  SELECT m.encounter_id, m.ts AS start_ts,
+         (SELECT min(e.ts) FROM ev e WHERE e.encounter_id = m.encounter_id AND NOT e.is_icu AND e.ts > m.ts)
+           AS end_ts
+  FROM marked m WHERE m.is_icu AND (m.prev IS NULL OR NOT m.prev)
+), numbered AS (
+  SELECT encounter_id, CAST(row_number() OVER (PARTITION BY encounter_id ORDER BY start_ts) AS INTEGER)
+           AS episode_no, start_ts, end_ts
+  FROM episodes
+)
+"""
+ICU_EPISODES_SQL = _EPISODES_CTES_SQL + "SELECT encounter_id, episode_no, start_ts, end_ts FROM numbered"
+ICU_RETURNS_SQL = _EPISODES_CTES_SQL + """
+SELECT a.encounter_id, CAST((SELECT count(*) FROM numbered n WHERE n.encounter_id = a.encounter_id) AS INTEGER)
+         AS episodes,
+       a.start_ts AS first_start, b.start_ts AS first_return,
+       date_diff('microsecond', a.end_ts, b.start_ts) / 3600000000.0 AS gap_hours
+FROM numbered a JOIN numbered b ON b.encounter_id = a.encounter_id AND a.episode_no = 1 AND b.episode_no = 2
+"""
+ROLLING_WORST_HEART_RATE_SQL = FIRST_DAY_CTES_SQL + """
+, hr AS (
+  SELECT DISTINCT r.patient_id, date_trunc('second', r.ts) AS ts, r.value FROM fs_valid r
+  WHERE r.concept = 'hr' AND r.value IS NOT NULL
+    AND EXISTS (SELECT 1 FROM stays s WHERE s.patient_id = r.patient_id
+                AND s.start_at <= date_trunc('second', r.ts) AND date_trunc('second', r.ts) <= s.discharged_at)
+)
+SELECT p.patient_id, p.ts, max(w.value) AS max_24h, count(*) AS n_24h
+FROM (SELECT DISTINCT patient_id, ts FROM hr) p
+JOIN hr w ON w.patient_id = p.patient_id AND w.ts > p.ts - INTERVAL 24 HOUR AND w.ts <= p.ts
+GROUP BY p.patient_id, p.ts
+"""
