@@ -77,6 +77,10 @@ CASES = {
     "field_audit": (feed.field_audit, feed.FIELD_AUDIT_SQL),
     "change_summary": (feed.change_summary, feed.CHANGE_SUMMARY_SQL),
     "feed_cell_changes": (feed.feed_cell_changes, feed.FEED_CELL_CHANGES_SQL),
+    "record_export_json": (feed.record_export_json, feed.RECORD_EXPORT_JSON_SQL),
+    "wide_extract_ingest": (extracts.wide_extract_ingest, extracts.WIDE_EXTRACT_INGEST_SQL),
+    "wide_extract_export": (extracts.wide_extract_export, extracts.WIDE_EXTRACT_EXPORT_SQL),
+    "gas_extract_export": (extracts.gas_extract_export, extracts.GAS_EXTRACT_EXPORT_SQL),
 }
 
 SCALES = [s for s in ("sf0.001", "sf0.01", "odd") if os.path.isdir(data_dir(s))]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vitalspan.functions.values import numeric_id_key, plain_decimal_text, seconds_text
 from vitalspan.operators.ordering import positions
 from vitalspan.plans.pipeline import EXTREME_FIELDS, FirstDayPipeline
-from vitalspan.plans.reference_ctes import NUMERAL_REGEX_SQL
+from vitalspan.plans.feed import plain_text_sql
+from vitalspan.plans.reference_ctes import FDE_CTES_SQL, FIRST_DAY_CTES_SQL, NUMERAL_REGEX_SQL
 from vitalspan.session import run_folder
 from vitalspan.sources.extracts import (
     GAS_HEADER,
@@ -142,3 +143,40 @@ WHERE type IN ('FiO2', 'PaO2', 'PaCO2')
   AND TRY_CAST(ts_text AS TIMESTAMP) IS NOT NULL
   AND regexp_full_match(value_text, '__NUMERAL__')
 """.replace("__NUMERAL__", NUMERAL_REGEX_SQL)
+_WIDE_CELLS = ",\n       ".join(
+    [f"CASE WHEN regexp_full_match(split_part(line, ',', {4 + i}), '__NUMERAL__') "
+     f"THEN TRY_CAST(split_part(line, ',', {4 + i}) AS DECIMAL(38,9)) END AS {f}"
+     for i, f in enumerate(EXTREME_FIELDS)])
+WIDE_EXTRACT_INGEST_SQL = _EXTRACT_LINES_SQL.replace("__SUFFIX__", "_wide.csv") + f"""
+SELECT file_name, line_no, nullif(split_part(line, ',', 1), '') AS record_id,
+       CASE WHEN regexp_full_match(split_part(line, ',', 2), '[+-]?[0-9]+')
+            THEN TRY_CAST(split_part(line, ',', 2) AS BIGINT) END AS age,
+       CASE WHEN regexp_full_match(split_part(line, ',', 3), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN TRY_CAST(split_part(line, ',', 3) AS TIMESTAMP) END AS icu_admit_at,
+       {_WIDE_CELLS}
+FROM data
+""".replace("__NUMERAL__", NUMERAL_REGEX_SQL)
+
+_ID_ORDER = ("CASE WHEN regexp_full_match(record_id, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN 1 ELSE 0 END, "
+             "CASE WHEN regexp_full_match(record_id, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+             "THEN TRY_CAST(record_id AS DECIMAL(38,9)) END, record_id")
+_WIDE_LINE = " || ',' || ".join(
+    ["coalesce(record_id, '')", "coalesce(CAST(age AS VARCHAR), '')",
+     "coalesce(strftime(icu_admit_at, '%Y-%m-%d %H:%M:%S'), '')"]
+    + [f"coalesce({plain_text_sql(f)}, '')" for f in EXTREME_FIELDS])
+WIDE_EXTRACT_EXPORT_SQL = FIRST_DAY_CTES_SQL + FDE_CTES_SQL + f"""
+SELECT DISTINCT link_id, CAST(1 AS BIGINT) AS line_no, '{WIDE_HEADER}' AS line FROM fde
+UNION ALL
+SELECT link_id, CAST(1 + row_number() OVER (PARTITION BY link_id ORDER BY {_ID_ORDER}) AS BIGINT) AS line_no,
+       {_WIDE_LINE} AS line
+FROM fde
+"""
+GAS_EXTRACT_EXPORT_SQL = FIRST_DAY_CTES_SQL + f"""
+SELECT DISTINCT link_id, CAST(1 AS BIGINT) AS line_no, '{GAS_HEADER}' AS line FROM gas
+UNION ALL
+SELECT link_id,
+       CAST(1 + row_number() OVER (PARTITION BY link_id ORDER BY {_ID_ORDER}, ts, type, value) AS BIGINT) AS line_no,
+       record_id || ',' || type || ',' || strftime(ts, '%Y-%m-%d %H:%M:%S') || ',' || {plain_text_sql('value')}
+         AS line
+FROM gas
+"""

@@ -191,12 +191,14 @@ def record_export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB), used by the tests ------------------------------
 
-def _plain_sql(expr: str) -> str:
+def plain_text_sql(expr: str) -> str:
+    """SQL: a decimal as plain text without trailing zeros or point."""
     text = f"CAST(CAST({expr} AS DECIMAL(38,9)) AS VARCHAR)"
     return f"regexp_replace(regexp_replace({text}, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
 
 
-def _rounded_sql(expr: str) -> str:
+def rounded_text_sql(expr: str) -> str:
+    """SQL: a double rounded half away from zero to 6 places, as plain text."""
     text = f"CAST(round(CAST({expr} AS DECIMAL(38,12)), 6) AS VARCHAR)"
     return f"regexp_replace(regexp_replace({text}, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
 
@@ -204,7 +206,7 @@ def _rounded_sql(expr: str) -> str:
 _REQUIRED_VALUES = ", ".join(f"('{f}')" for f in REQUIRED_FIELDS)
 _EXTRACT_TEXT = ",\n    ".join(
     ["CAST(age AS VARCHAR) AS age", "strftime(icu_admit_at, '%Y-%m-%d %H:%M:%S') AS icu_admit_at"]
-    + [f"{_plain_sql(f)} AS {f}" for f in EXTREME_FIELDS])
+    + [f"{plain_text_sql(f)} AS {f}" for f in EXTREME_FIELDS])
 _NEW_FIELDS = ",\n    ".join(
     [f"CASE WHEN b.link_id IS NOT NULL OR x.record_id IS NULL THEN o.{f} ELSE x.{f} END AS {f}"
      for f in EXTRACT_FIELDS]
@@ -220,8 +222,8 @@ FEED_CTES_SQL = FIRST_DAY_CTES_SQL + FDE_CTES_SQL + f"""
     {_EXTRACT_TEXT}
   FROM fde
 ), grad_text AS (
-  SELECT s.link_id, s.record_id, {_rounded_sql('coalesce(e.lo, -99.0)')} AS aao2_min,
-         {_rounded_sql('coalesce(e.hi, -99.0)')} AS aao2_max
+  SELECT s.link_id, s.record_id, {rounded_text_sql('coalesce(e.lo, -99.0)')} AS aao2_min,
+         {rounded_text_sql('coalesce(e.hi, -99.0)')} AS aao2_max
   FROM (SELECT DISTINCT link_id, record_id FROM record_store) s
   LEFT JOIN (SELECT link_id, record_id, min(gradient) AS lo, max(gradient) AS hi FROM gradients
              WHERE gradient IS NOT NULL GROUP BY link_id, record_id) e
@@ -260,3 +262,8 @@ SELECT p.project_id, r.f AS field_name
 FROM (SELECT DISTINCT project_id FROM project_fields) p, (VALUES {_REQUIRED_VALUES}) r(f)
 WHERE NOT EXISTS (SELECT 1 FROM project_fields q WHERE q.project_id = p.project_id AND q.field_name = r.f)
 """
+RECORD_EXPORT_JSON_SQL = """
+SELECT link_id, record_id, to_json(struct_pack(record_id := coalesce(record_id, ''), """ + ", ".join(
+    f"{f} := coalesce({f}, '')" for f in FED_FIELDS) + """)) AS json
+FROM record_store
+"""

@@ -26,6 +26,7 @@ from vitalspan.plans.pipeline import (
     align_gas,
     gradients_of,
 )
+from vitalspan.plans.reference_ctes import FIRST_DAY_CTES_SQL
 from vitalspan.session import run_folder
 from vitalspan.streaming.sinks import BatchPartitionedTable, KeyedResultTable
 from vitalspan.streaming.sources import stream_table
@@ -202,3 +203,11 @@ def stream_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     """Typed rows of both reading streams (the quarantine is written beside)."""
     typed, _ = reading_quarantine_stream(spark, tables_dir, _run(spark, "stream_reading_quarantine"))
     return typed
+
+
+# ---- reference SQL (DuckDB), used by the tests ------------------------------
+
+STREAM_LATE_ALERTS_SQL = FIRST_DAY_CTES_SQL + """
+SELECT DISTINCT link_id, record_id, encounter_id, label, source_ts AS ts, raw_value, arrival AS recorded_at
+FROM windowed WHERE source = 'flowsheet' AND arrival > window_end
+"""
