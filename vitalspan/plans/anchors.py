@@ -159,8 +159,10 @@ def _distinct_records_per_link(df: DataFrame, name: str) -> DataFrame:
 
 
 def cohort_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per link, distinct records surviving each stage from cohort to features."""
-    p = _pipe(spark, tables_dir)
+    """Per link, distinct records surviving each stage from cohort to features.
+    The first-day readings are computed once and shared by the three
+    feature stages."""
+    p = _pipe(spark, tables_dir).share_windows()
     stages = [
         ("active", p.active),
         ("enrolled", p.enrolment),

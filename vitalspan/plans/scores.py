@@ -83,8 +83,11 @@ class Scores:
                         missing.cast("int").alias("n_missing"))
 
 
-def _scores(spark: SparkSession, tables_dir: str) -> Scores:
-    return Scores(FirstDayPipeline.open(spark, tables_dir))
+def _scores(spark: SparkSession, tables_dir: str, shared: bool = False) -> Scores:
+    """Scores over one pipeline; `shared` computes the first-day readings
+    once (checkpointed) when both extremes and gradients are needed."""
+    p = FirstDayPipeline.open(spark, tables_dir)
+    return Scores(p.share_windows() if shared else p)
 
 
 def age_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,17 +112,17 @@ def gcs_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def oxygenation_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gradient points at high FiO2, PaO2 points otherwise."""
-    return _scores(spark, tables_dir).oxygenation()
+    return _scores(spark, tables_dir, shared=True).oxygenation()
 
 
 def severity_subscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All thirteen computed subscores per record."""
-    return _scores(spark, tables_dir).subscores()
+    return _scores(spark, tables_dir, shared=True).subscores()
 
 
 def severity_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total score: subscores plus hand-entered chronic-health points."""
-    return _scores(spark, tables_dir).total()
+    return _scores(spark, tables_dir, shared=True).total()
 
 
 # ---- reference SQL (DuckDB), used by the tests ------------------------------

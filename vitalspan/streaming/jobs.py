@@ -111,13 +111,16 @@ def gradients_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> Da
     cols = ["patient_id", "concept", "ts", "value"]
     gas_rows = p.gas_rows(fio2.select(*cols).unionByName(gases.select(*cols)))
 
-    gas_table = BatchPartitionedTable(spark, run.output("gas_series"))
+    gas_table = BatchPartitionedTable(spark, run.output("gas_series"), bucket_by=KEYS)
     result = KeyedResultTable(spark, run.output("result"), [*KEYS, "ts", "pao2"], replace_on=KEYS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         gas_table.write(batch.distinct(), batch_id)
         touched = batch.select(*KEYS).distinct()
-        gas = gas_table.read().select(*KEYS, "type", "ts", "value").join(touched, KEYS, "left_semi").distinct()
+        # At most `buckets` values: prunes the re-read to the touched buckets.
+        buckets = [r[0] for r in touched.select(gas_table.bucket_of(*KEYS)).distinct().collect()]
+        stored = gas_table.read().filter(F.col("bucket").isin(buckets))
+        gas = stored.select(*KEYS, "type", "ts", "value").join(touched, KEYS, "left_semi").distinct()
         result.merge(gradients_of(align_gas(gas)), batch_id)
 
     _run_until_consumed(gas_rows.writeStream.foreachBatch(on_batch), run.checkpoint)

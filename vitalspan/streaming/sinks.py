@@ -10,6 +10,7 @@ committed one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalspan.operators.store import committed, latest_snapshot
 
@@ -49,14 +50,27 @@ class KeyedResultTable:
 
 class BatchPartitionedTable:
     """An append-only table whose rows are written per batch id into
-    `batch_id=<n>` folders; a replayed batch overwrites its own folder."""
+    `batch_id=<n>` folders; a replayed batch overwrites its own folder.
+    With `bucket_by`, rows are further split into `bucket=<b>` folders by a
+    hash of those columns, so a reader can prune to the buckets it needs."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_by: list[str] | None = None,
+                 buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucket_by = bucket_by
+        self.buckets = buckets
+
+    def bucket_of(self, *cols) -> "F.Column":
+        return F.pmod(F.hash(*cols), F.lit(self.buckets))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        target = f"{self.root}/batch_id={batch_id}"
+        if self.bucket_by:
+            rows.withColumn("bucket", self.bucket_of(*self.bucket_by)).write.mode("overwrite").partitionBy(
+                "bucket").parquet(target)
+        else:
+            rows.write.mode("overwrite").parquet(target)
 
     def read(self, schema: str | None = None) -> DataFrame:
         reader = self.spark.read
