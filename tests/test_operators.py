@@ -152,3 +152,27 @@ def test_episodes_follow_transfer_order(spark):
     df = spark.createDataFrame(events, "e long, ts timestamp_ntz, icu boolean")
     got = sorted((r.e, r.episode_no, r.start_ts, r.end_ts) for r in episodes(df, "e", "icu").collect())
     assert got == [(1, 1, h(2), h(4)), (1, 2, h(5), None), (2, 1, h(1), None)]
+
+
+@pytest.mark.parametrize("seed", [12, 13])
+def test_forward_asof_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
+    probes = _series(rng, 100, 5, 900)
+    strict = _series(rng, 100, 5, 900)
+    inclusive = _series(rng, 100, 5, 900)
+    schema = "k long, ts timestamp_ntz, value decimal(38,9)"
+    pdf = spark.createDataFrame(probes, schema).withColumnRenamed("value", "p")
+    out = asof_join(
+        pdf,
+        [Lookup("s", spark.createDataFrame(strict, schema), inclusive=False),
+         Lookup("i", spark.createDataFrame(inclusive, schema), inclusive=True)],
+        keys=["k"], bucket_seconds=1800, forward=True,
+    ).collect()
+
+    def first(rows, key, ts, inclusive_match):
+        c = [(t, v) for k, t, v in rows if k == key and (t >= ts if inclusive_match else t > ts)]
+        return min(c) if c else (None, None)
+
+    got = sorted((r.k, r.ts, r.p, r.s_ts, r.s, r.i_ts, r.i) for r in out)
+    want = sorted((k, ts, p, *first(strict, k, ts, False), *first(inclusive, k, ts, True)) for k, ts, p in probes)
+    assert got == want

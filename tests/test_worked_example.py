@@ -85,3 +85,9 @@ def test_change_summary_counts_cells(spark, example_dir):
     assert summary[0].status == "success"
     assert {("1", "temp_min", "5", None), ("2", "aao2_min", None, "-99")} <= {
         (c.record_id, c.field, c.old_value, c.new_value) for c in cells}
+
+
+def test_field_prefix_keeps_keys(spark, example_dir):
+    out = feed.with_field_prefix(first_day.first_day_extremes(spark, example_dir), "apache2_")
+    assert out.columns[:3] == ["link_id", "record_id", "apache2_age"]
+    assert "apache2_wbc_max" in out.columns

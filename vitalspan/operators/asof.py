@@ -56,9 +56,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 
 
 def asof_join(probes: DataFrame, lookups: list[Lookup], keys: list[str], time_col: str = "ts",
-              bucket_seconds: int = 3600) -> DataFrame:
+              bucket_seconds: int = 3600, forward: bool = False) -> DataFrame:
     """Probe rows with, per lookup, the matched time and value (NULL when no
-    lookup row qualifies). Lookup rows with NULL time or value are ignored."""
+    lookup row qualifies). Lookup rows with NULL time or value are ignored.
+
+    Backward (default): the latest lookup at or before (strictly before) the
+    probe, greatest value on ties. Forward: the earliest lookup at or after
+    (strictly after) the probe, least value on ties; the same scan runs
+    over descending time."""
     probe_cols = probes.columns
     lk_names = [f"_lk{i}" for i in range(len(lookups))]
     null_lk = {n: F.lit(None).cast(
@@ -93,17 +98,20 @@ def asof_join(probes: DataFrame, lookups: list[Lookup], keys: list[str], time_co
     kcols = [f"_k{j}" for j in range(len(keys))]
     rows = rows.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
 
-    in_bucket = Window.partitionBy(*kcols, "_b").orderBy("_t", "_role").rowsBetween(
+    best_of = F.min if forward else F.max
+    t_order = F.col("_t").desc() if forward else F.col("_t").asc()
+    b_order = F.col("_b").desc() if forward else F.col("_b").asc()
+    in_bucket = Window.partitionBy(*kcols, "_b").orderBy(t_order, F.col("_role")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     scanned = rows.select(
         *kcols, "_b", "_role", "_probe",
-        *[F.max(n).over(in_bucket).alias(f"{n}_run") for n in lk_names],
+        *[best_of(n).over(in_bucket).alias(f"{n}_run") for n in lk_names],
     ).filter(F.col("_role") == PROBE_ROLE)
 
-    earlier = Window.partitionBy(*kcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*kcols).orderBy(b_order).rowsBetween(Window.unboundedPreceding, -1)
     summary = (
-        rows.groupBy(*kcols, "_b").agg(*[F.max(n).alias(f"{n}_bucket") for n in lk_names])
-        .select(*kcols, "_b", *[F.max(f"{n}_bucket").over(earlier).alias(f"{n}_carry") for n in lk_names])
+        rows.groupBy(*kcols, "_b").agg(*[best_of(n).alias(f"{n}_bucket") for n in lk_names])
+        .select(*kcols, "_b", *[best_of(f"{n}_bucket").over(earlier).alias(f"{n}_carry") for n in lk_names])
     )
     s = summary.alias("s")
     p = scanned.alias("p")
@@ -111,7 +119,8 @@ def asof_join(probes: DataFrame, lookups: list[Lookup], keys: list[str], time_co
 
     out_cols = [F.col(f"p._probe.{c}").alias(c) for c in probe_cols]
     for n, lk in zip(lk_names, lookups):
-        best = F.greatest(F.col(f"p.{n}_run"), F.col(f"s.{n}_carry"))
+        combine = F.least if forward else F.greatest
+        best = combine(F.col(f"p.{n}_run"), F.col(f"s.{n}_carry"))
         out_cols.append(best.getField("ts").alias(f"{lk.name}_ts"))
         out_cols.append(best.getField("value").alias(lk.name))
     return joined.select(*out_cols)

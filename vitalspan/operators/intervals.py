@@ -18,17 +18,47 @@ def _interval(length: timedelta) -> Column:
     return F.expr(f"make_dt_interval(0, 0, 0, {micros} / 1000000.0)")
 
 
+def prefix_aggregate(df: DataFrame, key: str, order: list[str], time_col: str, value_col: str,
+                     agg: str, include_current: bool, name: str, bucket_seconds: int = 86400) -> DataFrame:
+    """`df` with `name` = max or sum of `value_col` over the key's rows that
+    come before (and, with `include_current`, at) each row in `order`.
+
+    `order` must start with `time_col` and make rows unique within the key.
+    Rows are bucketed by time: a window inside each (key, bucket) gives the
+    in-bucket part, and a window over one summary row per bucket gives the
+    part carried in from earlier buckets, so a key holding a large share of
+    the rows is spread over its buckets."""
+    fn = {"max": F.max, "sum": F.sum}[agg]
+    bucket = F.floor(micros_between(epoch(), F.col(time_col)) / F.lit(bucket_seconds * 1_000_000))
+    b = df.withColumn("_pb", bucket)
+    last = 0 if include_current else -1
+    in_bucket = Window.partitionBy(key, "_pb").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    earlier = Window.partitionBy(key).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        b.groupBy(key, "_pb").agg(fn(value_col).alias("_bt"))
+        .select(key, "_pb", fn("_bt").over(earlier).alias("_carry"))
+    )
+    scanned = b.withColumn("_in", fn(value_col).over(in_bucket)).join(carry, [key, "_pb"])
+    if agg == "max":
+        total = F.greatest("_in", "_carry")
+    else:
+        total = F.coalesce("_in", F.lit(0)) + F.coalesce("_carry", F.lit(0))
+    return scanned.withColumn(name, total).drop("_pb", "_in", "_carry")
+
+
 def chain_intervals(stays: DataFrame, key: str, id_col: str, start: str, end: str,
                     max_gap: timedelta) -> DataFrame:
     """Merge each key's intervals that overlap or follow within `max_gap`,
     transitively. Sorted by start, an interval opens a new chain when it
-    starts more than `max_gap` after the latest end seen so far."""
-    order = Window.partitionBy(key).orderBy(start, id_col)
-    prior = order.rowsBetween(Window.unboundedPreceding, -1)
-    latest_end = F.max(end).over(prior)
+    starts more than `max_gap` after the latest end seen so far; the chain
+    number is the running count of openings. Both running values come from
+    bucketed prefix scans, never one window over a whole key."""
+    rows = stays.filter(F.col(start).isNotNull()).select(key, id_col, start, end)
+    with_end = prefix_aggregate(rows, key, [start, id_col], start, end, "max", False, "_latest_end")
+    latest_end = F.col("_latest_end")
     opens = F.when(latest_end.isNull() | (F.col(start) > latest_end + _interval(max_gap)), 1).otherwise(0)
-    chained = stays.withColumn("_opens", opens).withColumn(
-        "_chain", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    chained = prefix_aggregate(with_end.withColumn("_opens", opens), key, [start, id_col], start, "_opens",
+                               "sum", True, "_chain")
     return chained.groupBy(key, "_chain").agg(
         F.min(F.struct(F.col(start), F.col(id_col))).getField(id_col).alias("first_" + id_col),
         F.min(start).alias("chain_start"),
@@ -68,23 +98,35 @@ def episodes(events: DataFrame, key: str, flag: str, time_col: str = "ts") -> Da
     """Runs of flagged events per key: an episode starts at a flagged event
     whose previous event is unflagged or absent and ends at the next
     unflagged event's time (NULL if none follows). At one time an unflagged
-    event sorts before a flagged one."""
+    event sorts before a flagged one.
+
+    Built from as-of lookups per flagged event (the previous flagged event,
+    the previous unflagged one, the next unflagged one) and balanced
+    numbering, so no key is ever sorted in a single task."""
+    from vitalspan.operators.asof import Lookup, asof_join
+    from vitalspan.operators.ordering import positions
+
     ev = events.filter(F.col(time_col).isNotNull()).select(key, time_col, flag).distinct()
-    order = Window.partitionBy(key).orderBy(time_col, flag)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
-    marked = ev.select(
-        key, time_col, flag,
-        F.lag(flag).over(order).alias("_prev"),
-        F.min(F.when(~F.col(flag), F.col(time_col))).over(after).alias("end_ts"),
+    flagged = ev.filter(F.col(flag)).select(key, time_col, F.lit(1).alias("value"))
+    other = ev.filter(~F.col(flag)).select(key, time_col, F.lit(1).alias("value"))
+    probes = flagged.select(key, time_col)
+    behind = asof_join(
+        probes,
+        [Lookup("_prev_flag", flagged, inclusive=False, time_col=time_col),
+         Lookup("_prev_other", other, inclusive=True, time_col=time_col)],
+        keys=[key], time_col=time_col, bucket_seconds=86400,
     )
-    starts = marked.filter(F.col(flag) & (F.col("_prev").isNull() | ~F.col("_prev")))
-    numbered = Window.partitionBy(key).orderBy(time_col)
-    return starts.select(
-        key,
-        F.row_number().over(numbered).cast("int").alias("episode_no"),
-        F.col(time_col).alias("start_ts"),
-        "end_ts",
+    ahead = asof_join(
+        behind.select(key, time_col, "_prev_flag_ts", "_prev_other_ts"),
+        [Lookup("_next_other", other, inclusive=False, time_col=time_col)],
+        keys=[key], time_col=time_col, bucket_seconds=86400, forward=True,
     )
+    starts = ahead.filter(
+        F.col("_prev_flag_ts").isNull()
+        | (F.col("_prev_other_ts").isNotNull() & (F.col("_prev_other_ts") > F.col("_prev_flag_ts")))
+    ).select(key, F.col(time_col).alias("start_ts"), F.col("_next_other_ts").alias("end_ts"))
+    numbered = positions(starts, key, [F.col("start_ts")], name="episode_no")
+    return numbered.select(key, F.col("episode_no").cast("int").alias("episode_no"), "start_ts", "end_ts")
 
 
 def rolling_max_count(rows: DataFrame, key: str, time_col: str, value_col: str,

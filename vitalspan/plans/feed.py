@@ -36,6 +36,13 @@ REQUIRED_FIELDS = ["record_id", *FED_FIELDS, "arf", *SCORE_FIELDS]
 STORE_COLUMNS = [*KEYS, *FED_FIELDS, *MANUAL_FIELDS, "updated_at"]
 
 
+def with_field_prefix(df: DataFrame, prefix: str, keep: list[str] | None = None) -> DataFrame:
+    """Renames every column but the keys to `prefix + name`, for targets
+    whose field names carry a project prefix."""
+    keep = KEYS if keep is None else keep
+    return df.select(*[F.col(c) if c in keep else F.col(c).alias(f"{prefix}{c}") for c in df.columns])
+
+
 def extract_as_text(extremes: DataFrame) -> DataFrame:
     """First-day rows in the store's text form."""
     return extremes.select(
