@@ -32,14 +32,21 @@ def window_bounds(anchors: DataFrame, start: str = "t0", length: timedelta = FIR
 
 def window_join(readings: DataFrame, anchors: DataFrame, start: str = "t0",
                 length: timedelta = FIRST_DAY, time_col: str = "ts",
-                key: str = "patient_id") -> DataFrame:
+                key: str = "patient_id", broadcast_anchors: bool = False) -> DataFrame:
     """Readings inside [start, start + length], both ends inclusive, paired
     with every anchor whose window holds them (a reading can serve several
-    records or stays)."""
+    records or stays).
+
+    `broadcast_anchors` ships the anchor side to every task, so the reading
+    side is never shuffled; callers set it only after checking the anchor
+    count against a bound. Otherwise the join shuffles on (key, day) and
+    adaptive execution may still pick a broadcast from runtime sizes."""
     bounded = window_bounds(anchors, start, length)
     anchor_days = bounded.withColumn(
         "_day", F.explode(F.sequence(F.to_date(start), F.to_date("window_end")))
     )
+    if broadcast_anchors:
+        anchor_days = F.broadcast(anchor_days)
     r = readings.withColumn("_day", F.to_date(time_col))
     joined = r.join(anchor_days, [key, "_day"]).filter(
         (F.col(time_col) >= F.col(start)) & (F.col(time_col) <= F.col("window_end"))

@@ -106,7 +106,7 @@ def hourly_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _pipe(spark, tables_dir)
     first = p.record_anchor.select(*KEYS, "patient_id", F.col("icu_admit_at").alias("t0"))
     readings = p.readings(flowsheet_concepts=VITAL_CONCEPTS + FIO2_CONCEPTS, include_labs=False)
-    w = window_join(readings, first)
+    w = window_join(readings, first, broadcast_anchors=p.broadcast_anchors)
     hour = F.floor(micros_between("t0", "ts") / F.lit(MICROS_PER_HOUR)).cast("int")
     return (
         w.withColumn("hour", hour)

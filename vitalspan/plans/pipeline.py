@@ -19,6 +19,7 @@ from vitalspan.operators.extremes import extreme_columns
 from vitalspan.operators.readings import valid_readings
 from vitalspan.operators.vocabulary import EXTREME_LAB_CONCEPTS, VITAL_CONCEPTS, Vocabulary
 from vitalspan.operators.windows import window_join
+from vitalspan.session import configured_work_dir
 from vitalspan.sources.tables import ClinicalTables
 
 KEYS = ["link_id", "record_id"]
@@ -31,6 +32,10 @@ WIDE_CONCEPTS = ("temp", "map", "hr", "rr", "gcs", "fio2", "na", "k", "cr", "hct
 EXTREME_FIELDS = [
     f for c in WIDE_CONCEPTS for f in ((f"{c}_max",) if c == "fio2" else (f"{c}_min", f"{c}_max"))
 ]
+# Anchors (one row per record and ICU stay, two window days each) are
+# broadcast to the reading scan only up to this many rows; beyond it the
+# window join shuffles on (patient_id, day).
+MAX_BROADCAST_ANCHORS = 2_000_000
 # Alveolar gas constants: barometric pressure, water vapour pressure (mmHg)
 # and the respiratory quotient.
 BAROMETRIC_MMHG = 760.0
@@ -127,8 +132,22 @@ class FirstDayPipeline:
         anchors = co.icu_anchors(self.record_stays, co.first_icu_event(self.icu_events))
         if self.records is not None:
             anchors = anchors.join(self.records.select(*KEYS).distinct(), KEYS, "left_semi")
+        if configured_work_dir(self.spark) is not None:
+            # Cohort-sized: materialised once in the shared checkpoint folder,
+            # reused by every branch of the job, and counted for the
+            # broadcast decision.
+            anchors = anchors.checkpoint(eager=True)
+            self._anchor_rows = anchors.count()
         return anchors
 
+    @property
+    def broadcast_anchors(self) -> bool:
+        """True when the materialised anchors are known to be small enough
+        to send to every reading task."""
+        _ = self.anchors
+        rows = getattr(self, "_anchor_rows", None)
+        return rows is not None and rows <= MAX_BROADCAST_ANCHORS
+
     @cached_property
     def record_anchor(self) -> DataFrame:
         """Per anchored record: earliest t0 (icu_admit_at) and birth date."""
@@ -150,7 +169,8 @@ class FirstDayPipeline:
 
     def windowed(self, readings: DataFrame) -> DataFrame:
         """Readings paired with every anchor whose 24-hour window holds them."""
-        return window_join(readings, self.anchors.select(*KEYS, "patient_id", "encounter_id", "t0"))
+        return window_join(readings, self.anchors.select(*KEYS, "patient_id", "encounter_id", "t0"),
+                           broadcast_anchors=self.broadcast_anchors)
 
     @cached_property
     def first_day_readings(self) -> DataFrame:
