@@ -34,8 +34,10 @@ EXTREME_FIELDS = [
 ]
 # Anchors (one row per record and ICU stay, two window days each) are
 # broadcast to the reading scan only up to this many rows; beyond it the
-# window join shuffles on (patient_id, day).
-MAX_BROADCAST_ANCHORS = 2_000_000
+# window join shuffles on (patient_id, day). At about 80 bytes per exploded
+# row (keys, patient, stay, t0, window end, day) the bound keeps the
+# broadcast under 100 MB.
+MAX_BROADCAST_ANCHORS = 500_000
 # Alveolar gas constants: barometric pressure, water vapour pressure (mmHg)
 # and the respiratory quotient.
 BAROMETRIC_MMHG = 760.0

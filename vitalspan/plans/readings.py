@@ -89,12 +89,15 @@ def _distinct_valid(p: FirstDayPipeline) -> DataFrame:
 
 def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings, equal after normalisation collapsed, with the number of
-    distinct values at the same (patient, concept, ts)."""
-    from pyspark.sql import Window
+    distinct values at the same (patient, concept, ts).
 
+    The count is an aggregate joined back rather than a window: a window
+    would sort every value of one (patient, concept, ts) in one task, while
+    the join lets adaptive execution split a hot key across tasks."""
+    keys = ["patient_id", "concept", "ts"]
     rows = _distinct_valid(_pipe(spark, tables_dir))
-    same_time = Window.partitionBy("patient_id", "concept", "ts")
-    return rows.withColumn("n_values", F.count(F.lit(1)).over(same_time))
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
+    return rows.join(counts, keys).select(*keys, "value", "n_values")
 
 
 def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
