@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitalspan.operators.asof import Lookup, asof_join, latest_per_key
 from vitalspan.operators.intervals import chain_intervals, episodes, overlapping_pairs, rolling_max_count
 from vitalspan.operators.ordering import positions
+from vitalspan.operators.windows import window_join
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -176,3 +177,24 @@ def test_forward_asof_matches_brute_force(spark, seed):
     got = sorted((r.k, r.ts, r.p, r.s_ts, r.s, r.i_ts, r.i) for r in out)
     want = sorted((k, ts, p, *first(strict, k, ts, False), *first(inclusive, k, ts, True)) for k, ts, p in probes)
     assert got == want
+
+
+@pytest.mark.parametrize("broadcast_anchors", [False, True])
+def test_window_join_matches_brute_force(spark, broadcast_anchors):
+    rng = random.Random(11)
+    readings = [(k, ts, v) for k, ts, v in _series(rng, 400, 5, 60 * 24 * 4)]
+    # Edges: exactly at t0, exactly at t0 + 24 h, one microsecond past it.
+    t0 = BASE + dt.timedelta(hours=30)
+    readings += [(0, t0, Decimal(1)), (0, t0 + dt.timedelta(hours=24), Decimal(2)),
+                 (0, t0 + dt.timedelta(hours=24, microseconds=1), Decimal(3))]
+    anchors = [("a", 0, t0), ("b", 0, t0 - dt.timedelta(hours=6)), ("c", 3, BASE + dt.timedelta(hours=47)),
+               ("d", 4, None), ("e", 9, BASE)]
+    rdf = spark.createDataFrame(readings, "patient_id long, ts timestamp_ntz, value decimal(38,9)")
+    adf = spark.createDataFrame(anchors, "record_id string, patient_id long, t0 timestamp_ntz")
+    out = window_join(rdf, adf, broadcast_anchors=broadcast_anchors).collect()
+    got = sorted((r.record_id, r.patient_id, r.ts, r.value) for r in out)
+    want = sorted(
+        (rec, p, ts, v) for rec, p, start in anchors if start is not None
+        for k, ts, v in readings if k == p and start <= ts <= start + dt.timedelta(hours=24)
+    )
+    assert got == want
