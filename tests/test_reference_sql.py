@@ -78,6 +78,7 @@ CASES = {
     "change_summary": (feed.change_summary, feed.CHANGE_SUMMARY_SQL),
     "feed_cell_changes": (feed.feed_cell_changes, feed.FEED_CELL_CHANGES_SQL),
     "record_export_json": (feed.record_export_json, feed.RECORD_EXPORT_JSON_SQL),
+    "full_feed": (lambda spark, folder: feed.full_feed(spark, folder).drop("updated_at"), feed.FULL_FEED_SQL),
     "wide_extract_ingest": (extracts.wide_extract_ingest, extracts.WIDE_EXTRACT_INGEST_SQL),
     "wide_extract_export": (extracts.wide_extract_export, extracts.WIDE_EXTRACT_EXPORT_SQL),
     "gas_extract_export": (extracts.gas_extract_export, extracts.GAS_EXTRACT_EXPORT_SQL),

@@ -257,6 +257,13 @@ FEED_CTES_SQL = FIRST_DAY_CTES_SQL + FDE_CTES_SQL + f"""
 """
 
 FEED_CELL_CHANGES_SQL = FEED_CTES_SQL + "SELECT link_id, record_id, field, old_value, new_value FROM cells"
+# The merged store without its write time: fed fields from the merge, the
+# hand-entered fields as stored (NULL for records new to the store).
+FULL_FEED_SQL = FEED_CTES_SQL + f"""
+SELECT n.link_id, n.record_id, {", ".join(f"n.{f}" for f in FED_FIELDS)},
+       {", ".join(f"o.{f}" for f in MANUAL_FIELDS)}
+FROM new_store n LEFT JOIN old o ON o.link_id = n.link_id AND o.record_id = n.record_id
+"""
 CHANGE_SUMMARY_SQL = FEED_CTES_SQL + """
 SELECT l.link_id, count(c.field) AS changed_cells, count(DISTINCT c.record_id) AS changed_records,
        CASE WHEN count(c.field) = 0 THEN 'no new data' ELSE 'success' END AS status
