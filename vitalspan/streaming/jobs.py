@@ -115,10 +115,12 @@ def gradients_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> Da
     result = KeyedResultTable(spark, run.output("result"), [*KEYS, "ts", "pao2"], replace_on=KEYS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is computed once, into its own folder; the rest reads it back.
         gas_table.write(batch.distinct(), batch_id)
-        touched = batch.select(*KEYS).distinct()
+        written = gas_table.read_batch(batch_id)
+        touched = written.select(*KEYS).distinct()
         # At most `buckets` values: prunes the re-read to the touched buckets.
-        buckets = [r[0] for r in touched.select(gas_table.bucket_of(*KEYS)).distinct().collect()]
+        buckets = [r[0] for r in written.select("bucket").distinct().collect()]
         stored = gas_table.read().filter(F.col("bucket").isin(buckets))
         gas = stored.select(*KEYS, "type", "ts", "value").join(touched, KEYS, "left_semi").distinct()
         result.merge(gradients_of(align_gas(gas)), batch_id)
@@ -160,7 +162,8 @@ def reading_quarantine_stream(spark: SparkSession, tables_dir: str, run: StreamR
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("row_count"))
         typed.write(counted, batch_id)
-        quarantine.write(counted.filter(F.col("value").isNull()), batch_id)
+        # The quarantine is cut from the written copy, not a second pass over the batch.
+        quarantine.write(typed.read_batch(batch_id).filter(F.col("value").isNull()), batch_id)
 
     _run_until_consumed(rows.writeStream.foreachBatch(on_batch), run.checkpoint)
 

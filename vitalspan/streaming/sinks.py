@@ -39,13 +39,19 @@ class KeyedResultTable:
         if committed(self.spark, target):
             return
         previous = latest_snapshot(self.spark, self.root, before=name)
-        if previous:
+        if not previous:
+            batch.write.mode("overwrite").parquet(target)
+            return
+        # The batch is read twice (its keys and its rows); persisting it runs
+        # the stateful step that produced it once per micro-batch.
+        batch = batch.persist()
+        try:
             old = self.spark.read.parquet(previous)
             touched = batch.select(*self.replace_on).distinct()
             merged = old.join(touched, self.replace_on, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(target)
+            merged.write.mode("overwrite").parquet(target)
+        finally:
+            batch.unpersist()
 
 
 class BatchPartitionedTable:
@@ -64,14 +70,22 @@ class BatchPartitionedTable:
     def bucket_of(self, *cols) -> "F.Column":
         return F.pmod(F.hash(*cols), F.lit(self.buckets))
 
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.root}/batch_id={batch_id}"
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        target = f"{self.root}/batch_id={batch_id}"
+        target = self.batch_path(batch_id)
         if self.bucket_by:
             rows.withColumn("bucket", self.bucket_of(*self.bucket_by)).write.mode("overwrite").partitionBy(
                 "bucket").parquet(target)
         else:
             rows.write.mode("overwrite").parquet(target)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows one batch wrote (with `bucket` when bucketed): jobs that
+        need a batch again read this copy instead of recomputing it."""
+        return self.spark.read.parquet(self.batch_path(batch_id))
+
     def read(self, schema: str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema:
