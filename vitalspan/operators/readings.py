@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspan.functions.values import DECIMAL, fio2_fraction, parse_number, to_second
+from vitalspan.functions.values import DECIMAL, fio2_fraction, is_numeral, parse_number, to_second
 from vitalspan.operators.vocabulary import (
     VITAL_CONCEPTS,
     Vocabulary,
@@ -36,26 +36,35 @@ def lab_value(value: Column) -> Column:
     return F.when(value < _dec(SENTINEL), value)
 
 
+def _numbers(mapped: DataFrame, numerals_only: bool) -> DataFrame:
+    """`mapped` with `number`, the parsed raw_value. With `numerals_only`,
+    rows that are not numerals are dropped first and the rest are cast
+    directly: the pattern is then matched once per row, instead of once per
+    use of `number` in the range rules that Spark pushes into the scan
+    filter."""
+    if numerals_only:
+        return mapped.filter(is_numeral("raw_value")).withColumn(
+            "number", F.col("raw_value").try_cast(DECIMAL))
+    return mapped.withColumn("number", parse_number(F.col("raw_value")))
+
+
 def clean_flowsheet(flowsheet: DataFrame, vocab: Vocabulary,
-                    concepts: tuple[str, ...] | None = None) -> DataFrame:
+                    concepts: tuple[str, ...] | None = None, numerals_only: bool = False) -> DataFrame:
     """Mapped flowsheet rows with `number` (parsed text) and `value` (the
     number after the concept's rule: vital range or FiO2 normalisation)."""
-    mapped = map_flowsheet_labels(flowsheet, vocab, concepts)
-    number = parse_number(F.col("raw_value"))
+    mapped = _numbers(map_flowsheet_labels(flowsheet, vocab, concepts), numerals_only)
     value = (
         F.when(F.col("concept") == "fio2", fio2_fraction(F.col("number")))
         .when(F.col("concept").isin(list(VITAL_CONCEPTS)), vital_value(F.col("number")))
     )
-    return mapped.withColumn("number", number).withColumn("value", value)
+    return mapped.withColumn("value", value)
 
 
 def clean_labs(labs: DataFrame, vocab: Vocabulary,
-               concepts: tuple[str, ...] | None = None) -> DataFrame:
+               concepts: tuple[str, ...] | None = None, numerals_only: bool = False) -> DataFrame:
     """Mapped lab rows with `number` and `value` (below the sentinel)."""
-    mapped = map_lab_labels(labs, vocab, concepts)
-    return mapped.withColumn("number", parse_number(F.col("raw_value"))).withColumn(
-        "value", lab_value(F.col("number"))
-    )
+    mapped = _numbers(map_lab_labels(labs, vocab, concepts), numerals_only)
+    return mapped.withColumn("value", lab_value(F.col("number")))
 
 
 def valid_readings(flowsheet: DataFrame | None, labs: DataFrame | None, vocab: Vocabulary,
@@ -67,14 +76,15 @@ def valid_readings(flowsheet: DataFrame | None, labs: DataFrame | None, vocab: V
     value); source_ts is the time as charted."""
     parts = []
     if include_flowsheet:
-        fs = clean_flowsheet(flowsheet, vocab, flowsheet_concepts).filter(F.col("value").isNotNull())
+        fs = clean_flowsheet(flowsheet, vocab, flowsheet_concepts, numerals_only=True).filter(
+            F.col("value").isNotNull())
         parts.append(fs.select(
             "patient_id", F.lit("flowsheet").alias("source"), "label", "raw_value",
             F.col("recorded_at").alias("arrival"), "concept", F.col("ts").alias("source_ts"),
             to_second("ts").alias("ts"), "value",
         ))
     if include_labs:
-        lb = clean_labs(labs, vocab, lab_concepts).filter(F.col("value").isNotNull())
+        lb = clean_labs(labs, vocab, lab_concepts, numerals_only=True).filter(F.col("value").isNotNull())
         parts.append(lb.select(
             "patient_id", F.lit("lab").alias("source"), "label", "raw_value",
             F.col("resulted_at").alias("arrival"), "concept", F.col("ts").alias("source_ts"),

@@ -65,21 +65,23 @@ def white_cell_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def valid_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric vital signs with 0 <= v < 9999999, counted per value."""
     p = _pipe(spark, tables_dir)
-    rows = clean_flowsheet(p.tables.flowsheet, p.vocab, VITAL_CONCEPTS).filter(F.col("value").isNotNull())
+    rows = clean_flowsheet(p.tables.flowsheet, p.vocab, VITAL_CONCEPTS, numerals_only=True).filter(
+        F.col("value").isNotNull())
     return _counted(rows, ["patient_id", "concept", "ts", "value"])
 
 
 def valid_labs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric lab results below the sentinel, negatives allowed."""
     p = _pipe(spark, tables_dir)
-    rows = clean_labs(p.tables.lab_results, p.vocab).filter(F.col("value").isNotNull())
+    rows = clean_labs(p.tables.lab_results, p.vocab, numerals_only=True).filter(F.col("value").isNotNull())
     return _counted(rows, ["patient_id", "concept", "ts", "value"])
 
 
 def normalize_fio2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inspired oxygen as a fraction; invalid readings dropped."""
     p = _pipe(spark, tables_dir)
-    rows = clean_flowsheet(p.tables.flowsheet, p.vocab, ("fio2",)).filter(F.col("value").isNotNull())
+    rows = clean_flowsheet(p.tables.flowsheet, p.vocab, ("fio2",), numerals_only=True).filter(
+        F.col("value").isNotNull())
     return _counted(rows.withColumnRenamed("value", "fio2"), ["patient_id", "ts", "fio2"])
 
 

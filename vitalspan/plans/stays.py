@@ -84,7 +84,7 @@ def in_stay_readings(readings: DataFrame, stays: DataFrame) -> DataFrame:
 def rolling_worst_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding 24-hour maximum heart rate at each in-stay reading."""
     p = _pipe(spark, tables_dir)
-    hr = clean_flowsheet(p.tables.flowsheet, p.vocab, ("hr",)).filter(F.col("value").isNotNull())
+    hr = clean_flowsheet(p.tables.flowsheet, p.vocab, ("hr",), numerals_only=True).filter(F.col("value").isNotNull())
     rows = hr.select("patient_id", to_second("ts").alias("ts"), "value").distinct()
     kept = in_stay_readings(rows, p.stays)
     out = rolling_max_count(kept, "patient_id", "ts", "value", ROLLING_SPAN)
