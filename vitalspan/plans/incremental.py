@@ -74,10 +74,14 @@ def incremental_run(p: FirstDayPipeline, snapshot_root: str) -> str:
     if previous is None:
         raise ValueError(f"no committed store snapshot under {snapshot_root}")
     since = read_watermark(spark, previous)
+    # Taken before the readings are read: a reading landing during the run
+    # is then newer than the watermark and is picked up again next run
+    # (recomputing a record is idempotent), never skipped.
+    watermark = max_arrival(p)
     store = spark.read.parquet(previous)
     new = refresh_store(p, store, since) if since is not None else store
     path = write_snapshot(new, snapshot_root)
-    write_watermark(spark, path, max_arrival(p))
+    write_watermark(spark, path, watermark)
     return path
 
 
@@ -85,6 +89,7 @@ def seed_run(p: FirstDayPipeline, snapshot_root: str) -> str:
     """A full feed written as the first snapshot, with its watermark."""
     from vitalspan.plans.feed import run_feed
 
+    watermark = max_arrival(p)
     path = run_feed(p, snapshot_root)
-    write_watermark(p.spark, path, max_arrival(p))
+    write_watermark(p.spark, path, watermark)
     return path
