@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir, spark_rows
 from tests.fixtures import worked_example, write_tables
 from vitalspan.functions.values import (
     fio2_fraction,
@@ -17,9 +20,12 @@ from vitalspan.functions.values import (
     to_second,
 )
 from vitalspan.operators import scoring as sc
+from vitalspan.operators.readings import clean_flowsheet, clean_labs
+from vitalspan.operators.vocabulary import Vocabulary
 from vitalspan.plans import extracts, first_day
 from vitalspan.plans.pipeline import EXTREME_FIELDS
 from vitalspan.sources.extracts import read_gas_extracts, read_wide_extracts
+from vitalspan.sources.tables import ClinicalTables
 
 
 def _one_column(spark, values, ddl="v string"):
@@ -134,3 +140,18 @@ def test_pao2_and_gcs_points(spark):
     assert {r.v: r.p for r in df.collect()} == {"54.9": 4, "55": 3, "60.9": 3, "61": 1, "70": 1, "70.5": 0, None: None}
     g = spark.createDataFrame([(Decimal("3"),), (Decimal("16"),), (Decimal("14.5"),), (None,)], "g decimal(38,9)")
     assert [r.s for r in g.select(sc.gcs_points(F.col("g")).alias("s")).collect()] == [12, -1, 0, None]
+
+
+def test_numerals_only_cleaning_keeps_the_same_valid_rows(spark):
+    folder = data_dir("odd") if os.path.isdir(data_dir("odd")) else data_dir("sf0.001")
+    t = ClinicalTables(spark, folder)
+    vocab = Vocabulary.from_frame(t.vocabulary)
+    at = dt.datetime(2024, 1, 1, 8, 0, 0, 250000)
+    # Made-up values: blanks, spaces, units, full-width digits, signs, exponents.
+    odd_text = ["", " 80", "80 ", "\uff18\uff10", "1e2", "+.5", "-3", "80%", None]
+    extra = spark.createDataFrame([(1, at, at, "Heart Rate", x) for x in odd_text], t.flowsheet.schema)
+    cols = ["patient_id", "label", "raw_value", "concept", "value"]
+    for clean, table in ((clean_flowsheet, t.flowsheet.unionByName(extra)), (clean_labs, t.lab_results)):
+        general = clean(table, vocab).filter(F.col("value").isNotNull()).select(*cols)
+        single = clean(table, vocab, numerals_only=True).filter(F.col("value").isNotNull()).select(*cols)
+        assert spark_rows(single) == spark_rows(general)
