@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalspan.llm import chat, merkle, packing, pieces, quality, simhash, tokens
+from vitalspan.llm import chat, merkle, packing, pieces, ppm, quality, simhash, suffixes, tokens
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +51,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_documents(spark, tables_dir), shingle=3, max_bits=3)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every byte of a 400-byte string that occurs twice in the corpus."""
+    return suffixes.remove_repeated_passages(_documents(spark, tables_dir), length=400).drop("text")
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model learned from about four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return ppm.score_texts(_documents(spark, tables_dir), held_out)

@@ -300,7 +300,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a `length`-byte string that starts elsewhere too.
 
     Matches stay within a text, may overlap, and may lie in one text; all
@@ -309,16 +309,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     made of them, without characters that a cut has split.
 
     One row per input row. Repeated rows count as copies of each other; null
-    and empty texts have nothing to remove; null ids stay null; other columns
-    are ignored.
+    and empty texts have nothing to remove; null ids stay null. Other columns
+    are ignored, but for those named in `carry`, which come back in a struct
+    `carried`.
     """
-    texts = docs.select("doc_id", "text").withColumn("digest", F.xxhash64("text"))
+    carried = F.struct(*carry) if carry else F.struct(F.lit(0).alias("none"))
+    texts = docs.select("doc_id", "text", carried.alias("carried")).withColumn("digest", F.xxhash64("text"))
     ranges = repeated_ranges(texts, length).groupBy("doc_id", "digest").agg(
         F.sort_array(F.collect_set(F.struct("low", "high"))).alias("ranges")
     )
 
     def start():
-        def remove(ids: list, documents: list, found: list) -> dict[str, list]:
+        def remove(ids: list, documents: list, found: list, others: list) -> dict[str, list]:
             out: dict[str, list] = {c: [] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "text")}
             for text, repeated in zip(documents, found, strict=True):
                 raw = utf8(text)
@@ -334,9 +336,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                 out["n_spans"].append(spans)
                 out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
                 out["text"].append(text if not spans else kept.decode(errors="ignore"))
-            return {"doc_id": ids} | out
+            return {"doc_id": ids, "carried": others} | out
 
         return remove
 
-    marked = _join_texts(texts, ranges, "left").select("doc_id", "text", "ranges")
-    return map_chunks(marked, start, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
+    marked = _join_texts(texts, ranges, "left").select("doc_id", "text", "ranges", "carried")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
+    done = map_chunks(marked, start, f"{schema}, carried {texts.schema['carried'].dataType.simpleString()}")
+    return done if carry else done.drop("carried")
