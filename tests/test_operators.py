@@ -8,6 +8,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vitalspan.operators.asof import Lookup, asof_join, latest_per_key
@@ -89,6 +90,17 @@ def test_positions_are_dense_and_ordered(spark):
     assert got == want
 
 
+def test_positions_hold_beyond_the_range_sample(spark):
+    # More rows than the sample that cuts the ranges, over several inputs.
+    rows = spark.range(0, 150_000, numPartitions=6).select(
+        F.when(F.col("id") % 10 < 6, 0).otherwise(F.col("id") % 7).alias("g"), F.xxhash64("id").alias("x"), "id")
+    out = positions(rows, "g", [F.col("x")], num_partitions=13)
+    right = F.row_number().over(Window.partitionBy("g").orderBy("x"))
+    got = out.withColumn("right", right).agg(
+        F.count("*").alias("n"), F.sum((F.col("position") != F.col("right")).cast("int")).alias("wrong")).first()
+    assert (got["n"], got["wrong"]) == (150_000, 0)
+
+
 def test_overlapping_pairs_match_brute_force(spark):
     rng = random.Random(8)
     stays = []

@@ -37,7 +37,7 @@ def test_parse_number_is_strict(spark):
         "36.5": Decimal("36.5"), "-1": Decimal("-1"), "+2": Decimal("2"), "1e2": Decimal("100"),
         "5.": Decimal("5"), ".5": Decimal("0.5"), "0": Decimal("0"),
         "40%": None, "<5": None, "120/80": None, "": None, " 12": None, "１２": None, "RA": None,
-        "see note": None, None: None,
+        "see note": None, None: None, "36\n": None, "0.4\r": None,
     }
     df = _one_column(spark, list(cases)).select("v", parse_number(F.col("v")).alias("n"))
     got = {r.v: r.n for r in df.collect()}
@@ -155,3 +155,10 @@ def test_numerals_only_cleaning_keeps_the_same_valid_rows(spark):
         general = clean(table, vocab).filter(F.col("value").isNotNull()).select(*cols)
         single = clean(table, vocab, numerals_only=True).filter(F.col("value").isNotNull()).select(*cols)
         assert spark_rows(single) == spark_rows(general)
+
+
+def test_preamble_of_wide_characters_drops_no_data_line(spark):
+    # A made-up file whose preamble takes two UTF-16 units per character.
+    body = "\U0001F600" * 30 + "\nrecord_id,type,ts,value\n1,PaO2,2023-01-01 00:00:00,80\n2,PaO2,2023-01-01 00:00:00,81"
+    files = spark.createDataFrame([("a_gas.csv", body)], "file_name string, body string")
+    assert sorted(r.record_id for r in read_gas_extracts(files).rows.collect()) == ["1", "2"]

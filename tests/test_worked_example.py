@@ -88,6 +88,6 @@ def test_change_summary_counts_cells(spark, example_dir):
 
 
 def test_field_prefix_keeps_keys(spark, example_dir):
-    out = feed.with_field_prefix(first_day.first_day_extremes(spark, example_dir), "apache2_")
-    assert out.columns[:3] == ["link_id", "record_id", "apache2_age"]
-    assert "apache2_wbc_max" in out.columns
+    out = feed.with_field_prefix(first_day.first_day_extremes(spark, example_dir), "icu_")
+    assert out.columns[:3] == ["link_id", "record_id", "icu_age"]
+    assert "icu_wbc_max" in out.columns

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 DECIMAL = "decimal(38,9)"
 
 # Whole-text ASCII numeral: sign, digits with an optional point, exponent.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# `\z` is the very end; `$` would also match before a last line end.
+NUMERAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Record ids that sort as numbers: plain decimal numerals without exponent.
-NUMERIC_ID_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMERIC_ID_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Text form of a timestamp in exports and in the record store.
 SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 

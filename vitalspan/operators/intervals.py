@@ -101,10 +101,9 @@ def episodes(events: DataFrame, key: str, flag: str, time_col: str = "ts") -> Da
     event sorts before a flagged one.
 
     Built from as-of lookups per flagged event (the previous flagged event,
-    the previous unflagged one, the next unflagged one) and balanced
-    numbering, so no key is ever sorted in a single task."""
+    the previous unflagged one, the next unflagged one), so the events of a
+    key are never sorted in a single task; only its few episodes are."""
     from vitalspan.operators.asof import Lookup, asof_join
-    from vitalspan.operators.ordering import positions
 
     ev = events.filter(F.col(time_col).isNotNull()).select(key, time_col, flag).distinct()
     flagged = ev.filter(F.col(flag)).select(key, time_col, F.lit(1).alias("value"))
@@ -125,8 +124,8 @@ def episodes(events: DataFrame, key: str, flag: str, time_col: str = "ts") -> Da
         F.col("_prev_flag_ts").isNull()
         | (F.col("_prev_other_ts").isNotNull() & (F.col("_prev_other_ts") > F.col("_prev_flag_ts")))
     ).select(key, F.col(time_col).alias("start_ts"), F.col("_next_other_ts").alias("end_ts"))
-    numbered = positions(starts, key, [F.col("start_ts")], name="episode_no")
-    return numbered.select(key, F.col("episode_no").cast("int").alias("episode_no"), "start_ts", "end_ts")
+    number = F.row_number().over(Window.partitionBy(key).orderBy("start_ts"))
+    return starts.select(key, number.alias("episode_no"), "start_ts", "end_ts")
 
 
 def rolling_max_count(rows: DataFrame, key: str, time_col: str, value_col: str,

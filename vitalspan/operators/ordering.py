@@ -7,8 +7,9 @@ a hot group is cut across many partitions — and sorted within partitions.
 A per-(partition, group) count table, one row per partition segment, gives
 each segment its offset; the position is offset + index within segment.
 
-The order columns must make the order total within a group (unique keys),
-so that the two reads of the range-partitioned data agree.
+The cut points come from a sample, and planning the same range exchange twice
+can cut it differently. The ranged rows are therefore kept with `checkpoint()`
+before both the count and the numbering read them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def positions(df: DataFrame, group: str, order: list[Column], name: str = "posit
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT))
+        .checkpoint()
     )
     segments = ranged.groupBy("_pid", group).agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n")

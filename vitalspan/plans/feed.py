@@ -19,6 +19,7 @@ from vitalspan.operators.store import (
 from vitalspan.plans.pipeline import EXTREME_FIELDS, KEYS, FirstDayPipeline
 from vitalspan.plans.reference_ctes import FDE_CTES_SQL, FIRST_DAY_CTES_SQL
 from vitalspan.session import run_folder
+from vitalspan.sources.tables import ClinicalTables
 
 # Fields fed from the first-day extract, in store order.
 EXTRACT_FIELDS = ["age", "icu_admit_at", *EXTREME_FIELDS]
@@ -129,7 +130,8 @@ def run_feed(p: FirstDayPipeline, snapshot_root: str, store: DataFrame | None =
     computed once and checkpointed; extremes and gradients both read them."""
     p.share_windows()
     run = plan_feed(p, store)
-    assert_unique_keys(p.first_day_extremes, KEYS, "first-day update")
+    assert_unique_keys(run.extract_text, KEYS, "first-day update")
+    assert_unique_keys(run.gradient_text, KEYS, "gradient update")
     return write_snapshot(run.store, snapshot_root)
 
 
@@ -157,10 +159,44 @@ def field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Computes all fed fields, writes the merged store as a new snapshot in
-    a fresh run folder and returns the snapshot."""
+    a fresh run folder and returns the snapshot. A report of the changed
+    cells and the status of each link is written beside it, in `report`."""
     p = FirstDayPipeline.open(spark, tables_dir)
-    path = run_feed(p, run_folder(spark, "record_store"))
-    return spark.read.parquet(path)
+    folder = run_folder(spark, "record_store")
+    new = spark.read.parquet(run_feed(p, folder))
+    change_summary_of(p.tables.record_store, new).write.mode("errorifexists").parquet(f"{folder}/report")
+    return new
+
+
+def project_feed(spark: SparkSession, tables_dir: str, link_id: int = 4101) -> DataFrame:
+    """Feeds one project and returns its records with the changed cells of each.
+
+    Only the project's records are computed. The new snapshot holds the rows
+    of all other projects as they were; a report with the outcome (success, no
+    new data, or failure when the project lacks a required field) is written
+    beside it, in `report`.
+    """
+    everything = ClinicalTables(spark, tables_dir)
+    own = F.col("link_id") == link_id
+    old = everything.record_store.filter(own).dropDuplicates(KEYS)
+    p = FirstDayPipeline(everything.with_tables(
+        cohort_records=everything.cohort_records.filter(own),
+        cohort_params=everything.cohort_params.filter(own),
+        record_store=old,
+        project_fields=everything.project_fields.filter(F.col("project_id") == link_id),
+    )).share_windows()
+    run = plan_feed(p)
+    assert_unique_keys(run.extract_text, KEYS, "first-day update")
+    folder = run_folder(spark, "project_feed")
+    others = everything.record_store.filter(~own).select(*STORE_COLUMNS)
+    new = spark.read.parquet(write_snapshot(run.store.unionByName(others), folder)).filter(own)
+
+    failed = F.lit(not run.blocked.isEmpty())
+    report = change_summary_of(old, new).withColumn("status", F.when(failed, "failure").otherwise(F.col("status")))
+    report.write.mode("errorifexists").parquet(f"{folder}/report")
+    changed = changed_cells(old, new, KEYS, FED_FIELDS).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    return new.join(changed, KEYS, "left").select(
+        "record_id", *FED_FIELDS, *MANUAL_FIELDS, F.coalesce("_n", F.lit(0)).cast("int").alias("changed_cells"))
 
 
 def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,15 +30,18 @@ def max_arrival(p: FirstDayPipeline) -> dt.datetime | None:
     return row["a"]
 
 
-def touched_records(p: FirstDayPipeline, since: dt.datetime) -> DataFrame:
-    """Records with a valid reading that arrived after `since` inside one of
-    their first-day windows."""
-    ts = F.lit(since).cast("timestamp_ntz")
-    fresh = p.readings().filter(F.col("arrival") > ts)
+def touched_records(p: FirstDayPipeline, since: dt.datetime | None) -> DataFrame:
+    """Records with a valid reading that arrived at or after `since` inside one
+    of their first-day windows. Readings can share the time of the last one
+    processed and land later, so that time counts as new again; without a
+    time, all readings are new."""
+    fresh = p.readings()
+    if since is not None:
+        fresh = fresh.filter(F.col("arrival") >= F.lit(since).cast("timestamp_ntz"))
     return p.windowed(fresh).select(*KEYS).distinct()
 
 
-def refresh_store(p: FirstDayPipeline, store: DataFrame, since: dt.datetime) -> DataFrame:
+def refresh_store(p: FirstDayPipeline, store: DataFrame, since: dt.datetime | None) -> DataFrame:
     """The store with the fed fields of touched records recomputed."""
     touched = touched_records(p, since)
     sub = p.restricted_to(touched).share_windows()
@@ -79,8 +82,7 @@ def incremental_run(p: FirstDayPipeline, snapshot_root: str) -> str:
     # (recomputing a record is idempotent), never skipped.
     watermark = max_arrival(p)
     store = spark.read.parquet(previous)
-    new = refresh_store(p, store, since) if since is not None else store
-    path = write_snapshot(new, snapshot_root)
+    path = write_snapshot(refresh_store(p, store, since), snapshot_root)
     write_watermark(spark, path, watermark)
     return path
 

@@ -261,8 +261,10 @@ class FirstDayPipeline:
     @cached_property
     def aligned_gas(self) -> DataFrame:
         """Each PaO2 row with its strictly earlier FiO2 and its at-or-before
-        PaCO2 of the same record: (.., ts, pao2, fio2_ts, fio2, paco2_ts, paco2)."""
-        return align_gas(self.gas_series)
+        PaCO2 of the same record: (.., ts, pao2, fio2_ts, fio2, paco2_ts, paco2).
+        The alignment reads the gas rows by type, so they are kept first and
+        the reading tables are scanned once."""
+        return align_gas(self.gas_series.checkpoint())
 
     @cached_property
     def aligned_gradients(self) -> DataFrame:

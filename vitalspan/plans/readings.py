@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspan.functions.values import DECIMAL, parse_number
+from vitalspan.functions.values import DECIMAL, is_numeral, parse_number
 from vitalspan.operators.asof import latest_per_key
 from vitalspan.operators.readings import clean_flowsheet, clean_labs, typed_rows
 from vitalspan.operators.vocabulary import (
@@ -178,7 +178,7 @@ def _rejections(p: FirstDayPipeline) -> DataFrame:
         F.lit("lab").alias("source"), "patient_id", "ts", "label", "raw_value", "concept", "number", "value")
     reason = (
         F.when(F.col("raw_value").isNull(), "null")
-        .when(F.col("number").isNull(), "not_number")
+        .when(~is_numeral("raw_value"), "not_number")
         .when(F.col("value").isNull(), "out_of_range")
     )
     return fs.unionByName(lb).withColumn("reason", reason).filter(F.col("reason").isNotNull())

@@ -60,6 +60,18 @@ class Scores:
         return j.select(*KEYS, F.when(high, "gradient").otherwise("pao2").alias("branch"),
                         score.cast("int").alias("o2_score"))
 
+    def oxygenation_by_record(self) -> DataFrame:
+        """Oxygenation points from the greatest gradient at the record's highest
+        FiO2 that a PaO2 reading is paired with."""
+        paired = self.p.aligned_gradients.filter(F.col("fio2").isNotNull())
+        at_fio2 = paired.groupBy(*KEYS, "fio2").agg(F.max("gradient").alias("gradient"))
+        best = at_fio2.groupBy(*KEYS).agg(F.max(F.struct("fio2", "gradient")).alias("best"))
+        j = self.ext.select(*KEYS, "pao2_min").join(best.select(*KEYS, "best.*"), KEYS, "left")
+        high = F.coalesce(F.col("fio2") >= F.lit(sc.HIGH_FIO2).cast("decimal(38,9)"), F.lit(False))
+        score = F.when(high, sc.band_points(F.col("gradient"), sc.GRADIENT_BANDS)).otherwise(
+            sc.pao2_points(F.col("pao2_min")))
+        return j.select(*KEYS, "fio2", "gradient", score.cast("int").alias("o2_score"))
+
     def subscores(self) -> DataFrame:
         out = self.age().select(*KEYS, "age_score")
         for part in (self.vitals(), self.gcs().select(*KEYS, "gcs_score"),
@@ -105,6 +117,11 @@ def lab_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scores(spark, tables_dir).labs()
 
 
+def gradient_points_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Oxygenation points from the gradient at each record's highest paired FiO2."""
+    return _scores(spark, tables_dir, shared=True).oxygenation_by_record()
+
+
 def gcs_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fifteen minus the lowest first-day coma scale."""
     return _scores(spark, tables_dir).gcs()

@@ -20,7 +20,7 @@ from vitalspan.functions.values import is_numeral, parse_number, parse_seconds_t
 HEADER_PREFIX = "record_id,"
 GAS_HEADER = "record_id,type,ts,value"
 GAS_TYPES = ("FiO2", "PaO2", "PaCO2")
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 @dataclass
@@ -34,10 +34,10 @@ class ExtractRead:
 
 def _header_line_no(body: Column) -> Column:
     # (?d): only '\n' ends a line; (?m): '^' matches at each line start.
-    at = F.regexp_instr(body, F.lit(r"(?dm)^record_id,"))
-    prefix = F.substring(body, F.lit(1), at - F.lit(1))
-    newlines = F.length(prefix) - F.length(F.regexp_replace(prefix, "\n", ""))
-    return F.when(at > 0, newlines + F.lit(1))
+    header = r"(?dm)^record_id,"
+    preamble = F.split(body, header, 2)[0]
+    newlines = F.length(preamble) - F.length(F.regexp_replace(preamble, "\n", ""))
+    return F.when(body.rlike(header), newlines + F.lit(1))
 
 
 def data_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:

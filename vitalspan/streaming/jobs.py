@@ -115,6 +115,8 @@ def gradients_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> Da
     result = KeyedResultTable(spark, run.output("result"), [*KEYS, "ts", "pao2"], replace_on=KEYS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():  # no file would be written to read back
+            return
         # The batch is computed once, into its own folder; the rest reads it back.
         gas_table.write(batch.distinct(), batch_id)
         written = gas_table.read_batch(batch_id)
