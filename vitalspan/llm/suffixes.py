@@ -16,9 +16,12 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from vitalspan.llm.texts import map_chunks, utf8
 from vitalspan.session import run_folder
@@ -27,8 +30,8 @@ from vitalspan.session import run_folder
 GRAM_SHARE = 3
 #: Bytes whose windows are keyed at once.
 BLOCK = 1 << 20
-#: Bytes of text that one suffix array holds. Keys with more text than this are
-#: settled by counting equal window hashes, spread over all tasks.
+#: Bytes of text that one suffix array holds. The text of a larger key is dealt
+#: to several; one window of each kind they find then meets those of the others.
 SORTED_TOGETHER = 1 << 19
 #: Never a byte of UTF-8 text, so no window that holds it equals a real one.
 GAP = 0xFF
@@ -161,18 +164,20 @@ def suffix_order(text: bytes, depth: int) -> np.ndarray:
     return np.concatenate(order)
 
 
-def repeated_starts(text: bytes, length: int) -> np.ndarray:
-    """Marks every position whose next `length` bytes also start elsewhere."""
+def repeated_starts(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks positions whose next `length` bytes also start elsewhere, and the first of each kind."""
     order = suffix_order(text, length)
     ordered = order[order <= len(text) - length].tolist()
-    repeated = np.zeros(len(text), bool)
+    repeated, first = np.zeros(len(text), bool), np.zeros(len(text), bool)
     before, prefix = -1, None
     for at in ordered:
         window = text[at : at + length]
         if window == prefix:
             repeated[at] = repeated[before] = True
+        else:
+            first[at] = True
         before, prefix = at, window
-    return repeated
+    return repeated, first
 
 
 def _runs(marks: np.ndarray) -> list[tuple[int, int]]:
@@ -184,83 +189,85 @@ def _runs(marks: np.ndarray) -> list[tuple[int, int]]:
 RANGES = "bucket long, content long, low int, high int"
 
 
-def _sorted_ranges(length: int):
-    """Repeated windows of segments, given in order of their key."""
-    schema = pa.schema([("bucket", pa.int64()), ("content", pa.int64()), ("low", pa.int32()), ("high", pa.int32())])
+def _sorted_ranges(length: int, parts: int):
+    """Repeated windows of segments, which come in order of `bucket` and `deal`.
 
-    def settle(rows: dict[tuple[int, int], bytes]) -> pa.RecordBatch:
-        marks = repeated_starts(bytes([GAP]).join(rows.values()), length)
-        out, at = [], 0
-        for (bucket, content), text in rows.items():
-            windows = len(text) - length + 1
-            out += [(bucket, content, low, high) for low, high in _runs(marks[at : at + windows])]
+    Where a key was dealt to several suffix arrays, one window of each kind is
+    also given out by hash, packed into a row for each of `parts`.
+    """
+    schema = to_arrow_schema(T.StructType.fromDDL(f"{RANGES}, part int, windows binary"))
+    hashers = [_RangeHashes(m) for m in _MULTIPLIERS]
+
+    def settle(rows: dict[tuple[int, int], tuple[bytes, bool]]) -> pa.RecordBatch:
+        repeated, first = repeated_starts(bytes([GAP]).join(text for text, _ in rows.values()), length)
+        out: list[tuple] = []
+        packed = [np.empty((6, 0), np.int64)]
+        at = 0
+        for (bucket, content), (text, dealt) in rows.items():
+            here = slice(at, at + len(text) - length + 1)
+            out += [(bucket, content, low, high, None, None) for low, high in _runs(repeated[here])]
+            if dealt:
+                low = np.flatnonzero(first[here])
+                raw = np.frombuffer(text, np.uint8)
+                hashes = [h.of(raw)(low, low + length).view(np.int64) for h in hashers]
+                same = [np.full(len(low), value) for value in (bucket, content)]
+                packed.append(np.stack([*hashes, *same, low, repeated[here][low]]))
             at += len(text) + 1
-        columns = zip(*out, strict=True) if out else [()] * 4
+        windows = np.concatenate(packed, axis=1)
+        part = windows[0] % parts
+        out += [(None, None, None, None, int(k), windows[:, part == k].tobytes()) for k in np.unique(part)]
+        columns = zip(*out, strict=True) if out else [()] * 6
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     def run(batches):
-        rows: dict[tuple[int, int], bytes] = {}
+        rows: dict[tuple[int, int], tuple[bytes, bool]] = {}
         size, last = 0, None
         for batch in batches:
-            for bucket, content, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if bucket != last and size >= SORTED_TOGETHER:
+            for bucket, deal, content, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (bucket, deal) != last and size >= SORTED_TOGETHER:
                     yield settle(rows)
                     rows, size = {}, 0
                 if (bucket, content) not in rows:
-                    rows[bucket, content] = text
+                    rows[bucket, content] = text, deal is not None
                     size += len(text)
-                last = bucket
+                last = bucket, deal
         if rows:
             yield settle(rows)
 
     return run
 
 
-def _counted_ranges(segments: DataFrame, length: int) -> DataFrame:
-    """The same for keys with much text: equal windows meet by their hashes."""
-
-    def start():
-        ranges = [_RangeHashes(m) for m in _MULTIPLIERS]
-
-        def windows(buckets: list, contents: list, texts: list) -> dict[str, list]:
-            found: dict[str, list] = {"bucket": [], "content": [], "low": [], "h1": [], "h2": []}
-            for bucket, content, text in zip(buckets, contents, texts, strict=True):
-                places = np.arange(len(text) - length + 1)
-                raw = np.frombuffer(text, np.uint8)
-                hashes = (r.of(raw)(places, places + length).view(np.int64) for r in ranges)
-                columns = (np.full(len(places), bucket), np.full(len(places), content), places, *hashes)
-                for column, values in zip(found.values(), columns, strict=True):
-                    column.append(values)
-            return {name: np.concatenate(parts) for name, parts in found.items()}
-
-        return windows
-
-    hashed = map_chunks(segments, start, "bucket long, content long, low int, h1 long, h2 long")
-    again = hashed.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1")
-    return hashed.join(again, ["h1", "h2"]).select("bucket", "content", "low", (F.col("low") + 1).alias("high"))
+def _met_ranges(packed: pd.DataFrame) -> pd.DataFrame:
+    """Windows of one part that several suffix arrays hold and none has found repeated."""
+    windows = np.concatenate([np.frombuffer(w, np.int64).reshape(6, -1) for w in packed["windows"]], axis=1)
+    windows = windows[:, np.lexsort(windows[:2])]
+    same = (windows[:2, 1:] == windows[:2, :-1]).all(axis=0)
+    again = (np.append(same, False) | np.insert(same, 0, False)) & (windows[5] == 0)
+    _, _, bucket, content, low, _ = windows[:, again]
+    return pd.DataFrame({"bucket": bucket, "content": content, "low": low, "high": low + 1})
 
 
 def _cut_out(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """The bytes of segments: bucket, content, text binary."""
+    """The bytes of segments: bucket, deal, content, text binary."""
     wanted = segments.groupBy("doc_id", "digest").agg(
-        F.collect_list(F.struct("start", "windows", "bucket", "content")).alias("wanted")
+        F.collect_list(F.struct("start", "windows", "bucket", "deal", "content")).alias("wanted")
     )
 
     def start():
         def cut(documents: list, wishes: list) -> dict[str, list]:
-            out: dict[str, list] = {"bucket": [], "content": [], "text": []}
+            out: dict[str, list] = {"bucket": [], "deal": [], "content": [], "text": []}
             for text, wished in zip(documents, wishes, strict=True):
                 raw = utf8(text)
                 for wish in wished:
-                    out["bucket"].append(wish["bucket"])
-                    out["content"].append(wish["content"])
+                    for name in ("bucket", "deal", "content"):
+                        out[name].append(wish[name])
                     out["text"].append(raw[wish["start"] : wish["start"] + wish["windows"] + length - 1])
             return out
 
         return cut
 
     found = _join_texts(texts, wanted, "inner").select("text", "wanted")
-    return map_chunks(found, start, "bucket long, content long, text binary")
+    return map_chunks(found, start, "bucket long, deal int, content long, text binary")
 
 
 def _join_texts(texts: DataFrame, other: DataFrame, how: str) -> DataFrame:
@@ -288,11 +295,15 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
         F.sum(1 + F.col("twice")).alias("kinds"), F.sum(F.col("one.windows") + length - 1).alias("bytes")
     )
     kinds = kinds.join(met.where("met > 1"), "bucket").checkpoint()
-    differing = kinds.where("kinds > 1").select("one.*", "bucket", "content", "bytes")
-    few = _cut_out(differing.where(F.col("bytes") <= SORTED_TOGETHER), texts, length)
-    many = _cut_out(differing.where(F.col("bytes") > SORTED_TOGETHER), texts, length)
-    by_key = few.repartition("bucket").sortWithinPartitions("bucket")
-    partly = by_key.mapInArrow(_sorted_ranges(length), RANGES).union(_counted_ranges(many, length))
+    # A key with much text is dealt to several suffix arrays by content.
+    arrays = F.ceil(F.col("bytes") / SORTED_TOGETHER)
+    deal = F.when(arrays > 1, F.pmod("content", arrays)).cast("int").alias("deal")
+    differing = kinds.where("kinds > 1").select("one.*", "bucket", deal, "content")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_key = _cut_out(differing, texts, length).repartition("bucket", "deal").sortWithinPartitions("bucket", "deal")
+    sorted_ranges = by_key.mapInArrow(_sorted_ranges(length, parts), f"{RANGES}, part int, windows binary").checkpoint()
+    met_ranges = sorted_ranges.where("part is not null").groupBy("part").applyInPandas(_met_ranges, RANGES)
+    partly = sorted_ranges.where("part is null").select("bucket", "content", "low", "high").union(met_ranges)
     wholly = kinds.where("n > 1").select("bucket", "content", F.lit(0).alias("low"), F.col("one.windows").alias("high"))
     repeated = wholly.union(partly.join(kinds.where("n > 1"), ["bucket", "content"], "left_anti"))
     return segments.join(repeated, ["bucket", "content"]).select(
