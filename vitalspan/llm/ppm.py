@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from vitalspan.llm.texts import map_chunks, utf8
 from vitalspan.session import run_folder
 
-ORDER = 5
+ORDER = 4
 #: UTF-8 bytes of text in a block, about.
 BLOCK = 16 << 20
 #: The token that ends a text; no word holds a line end.
@@ -103,6 +103,13 @@ def byte_costs(grams: np.ndarray, counts: np.ndarray, single: np.ndarray) -> np.
     return np.where(found, cost, cost - np.log10(max(1, 256 - int((single > 0).sum()))))
 
 
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    """The same rows, read from Parquet files in the shared work folder."""
+    folder = run_folder(frame.sparkSession, name)
+    frame.write.option("compression", "zstd").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _in_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """Stores the texts with the number of a block of about BLOCK bytes."""
 
@@ -121,9 +128,7 @@ def _in_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
         return tag
 
     schema = "doc_id long, held_out boolean, text string, block long"
-    folder = run_folder(docs.sparkSession, "text-blocks")
-    map_chunks(docs.select("doc_id", held_out.alias("held_out"), "text"), start, schema).write.parquet(folder)
-    return docs.sparkSession.read.schema(schema).parquet(folder)
+    return _stored(map_chunks(docs.select("doc_id", held_out.alias("held_out"), "text"), start, schema), "text-blocks")
 
 
 def _listed(blocks: DataFrame) -> DataFrame:
@@ -166,8 +171,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     equally likely.
     """
     blocks = _in_blocks(docs, F.coalesce(held_out, F.lit(False)))
-    listed = _listed(blocks).checkpoint()
-    learned = listed.groupBy("kind", "key").agg(F.sum("learned").alias("learned")).checkpoint()
+    listed = _stored(_listed(blocks), "block-contents")
+    learned = _stored(listed.groupBy("kind", "key").agg(F.sum("learned").alias("learned")), "learned-counts")
     tokens = learned.where((F.col("kind") == WORD) & (F.col("learned") > 0)).agg(
         F.coalesce(F.sum("learned"), F.lit(0)), F.count("*")
     ).first()
@@ -185,7 +190,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     values = grams.groupBy(before_last).applyInPandas(
         costs, "kind int, key long, value double"
     ).union(learned.where(F.col("kind") == WORD).select("kind", "key", F.col("learned").cast("double")))
-    answers = listed.select("block", "kind", "key").distinct().join(values, ["kind", "key"]).select("block", "kind", "key", "value")
+    answers = listed.join(values, ["kind", "key"]).select("block", "kind", "key", "value")
 
     total, kinds = tokens
 
