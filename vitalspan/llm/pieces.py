@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,10 @@ SPACE = "▁"
 REMEMBERED = 300_000
 
 
+_NONE: dict[str, bool] = {}
+_NEVER = float("-inf")
+
+
 class PieceVocabulary:
     """Pieces, scores and byte pieces of a SentencePiece `.model` file."""
 
@@ -46,20 +51,31 @@ class PieceVocabulary:
         self.raw = [bytes_of.get(i) or self.text[i].replace(SPACE, " ").encode() for i in ids]
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.longest = max(map(len, self.ids), default=1)
+        #: Lengths of the pieces that end in two given characters, longest first.
+        lengths: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 1:
+                lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self.lengths = {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
         #: For a piece: which pieces the merges leave standing next to it.
         self.beside: dict[str, dict[str, bool]] = {}
         self.known_pairs = 0
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours of a short text, best-scored piece first, until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max(scores)
-            if best == -np.inf:
+        score, parts = self.scores.get, list(text)
+        gains = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+        while gains:
+            best = max(gains)
+            if best == _NEVER:
                 break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            at = gains.index(best)
+            parts[at] += parts.pop(at + 1)
+            del gains[at]
+            if at:
+                gains[at - 1] = score(parts[at - 1] + parts[at], _NEVER)
+            if at < len(gains):
+                gains[at] = score(parts[at] + parts[at + 1], _NEVER)
         return parts
 
     def stay_apart(self, left: str, right: str) -> bool:
@@ -72,20 +88,24 @@ class PieceVocabulary:
         self.beside.setdefault(left, {})[right] = apart
         return apart
 
+    def last_piece(self, text: str, end: int, last: dict[int, str]) -> str:
+        """The last piece of the best path to `end`, given those to all boundaries before."""
+        for size in self.lengths.get(text[max(0, end - 2) : end], ()):
+            piece = text[end - size : end] if size <= end else ""
+            if piece in self.ids and end - size in last:
+                left = last[end - size]
+                apart = self.beside.get(left, _NONE).get(piece)
+                if apart or (apart is None and self.stay_apart(left, piece)):
+                    return piece
+        return text[end - 1]
+
     def segments(self, text: str) -> Iterator[str]:
         """Pieces of a text, each given out as soon as it is final."""
-        pieces, longest, none = self.ids, self.longest, {}
+        longest = self.longest
         last = {0: ""}  # boundary -> the piece that ends there on the best path
         done = 0
         for end in range(1, len(text) + 1):
-            for start in range(max(done, end - longest), end):
-                piece = text[start:end]
-                if piece in pieces or start + 1 == end:
-                    left = last[start]
-                    apart = self.beside.get(left, none).get(piece)
-                    if apart or (apart is None and self.stay_apart(left, piece)):
-                        last[end] = piece
-                        break
+            last[end] = self.last_piece(text, end, last)
             if end == len(text) or end - done >= 4 * longest:
                 # Only the last boundaries can grow; go back to where they meet.
                 alive = {end} if end == len(text) else set(range(end - longest + 1, end + 1))
@@ -110,14 +130,36 @@ class PieceVocabulary:
             return text.split(" ")
         return re.split(r"(?<=[^ ]) ", text)
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of a part of `words`."""
+    def _ids(self, segments: Iterable[str]) -> list[int]:
         ids: list[int] = []
-        for piece in self.segments(SPACE + word.replace(" ", SPACE)):
+        for piece in segments:
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
         return ids
 
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+        """Parts of `words` with their ids.
+
+        In sorted order a word mostly starts like the one before it, whose
+        paths up to there are used again. Long ones are searched by window.
+        """
+        before, last = "", {0: ""}
+        for word in sorted(words):
+            text = SPACE + word.replace(" ", SPACE)
+            if len(text) > 4 * self.longest:
+                yield word, self._ids(self.segments(text))
+                continue
+            shared = len(commonprefix((before, text)))
+            # Boundaries beyond `shared` are overwritten before they are read.
+            for end in range(shared + 1, len(text) + 1):
+                last[end] = self.last_piece(text, end, last)
+            path, at = [], len(text)
+            while at:
+                path.append(last[at])
+                at -= len(last[at])
+            yield word, self._ids(reversed(path))
+            before = text
+
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that is put before every text."""
         return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace")[1:]
@@ -137,15 +179,13 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def start():
         ids_of: dict[str, bytes] = {}
 
-        def word_ids(word: str) -> bytes:
-            if word not in ids_of:
-                ids_of[word] = array("i", vocabulary.encode_word(word)).tobytes()
-            return ids_of[word]
-
         def encode(ids: list, texts: list) -> dict[str, list]:
             if len(ids_of) > REMEMBERED:
                 ids_of.clear()
-            found = [np.frombuffer(b"".join(map(word_ids, vocabulary.words(t))) if t else b"", np.int32) for t in texts]
+            parts = [vocabulary.words(t) if t else [] for t in texts]
+            for word, found in vocabulary.encode_words(set().union(*parts) - ids_of.keys()):
+                ids_of[word] = array("i", found).tobytes()
+            found = [np.frombuffer(b"".join(map(ids_of.__getitem__, words)), np.int32) for words in parts]
             return {
                 "doc_id": ids,
                 "n_tokens": [len(x) for x in found],
