@@ -26,8 +26,9 @@ from vitalspan.llm.texts import map_chunks
 
 #: The sign that stands for a space in pieces.
 SPACE = "▁"
-#: Distinct words, and pairs of pieces, a task remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Distinct words, and pairs of pieces, a task remembers before it starts afresh
+#: (about 150 MB each).
+REMEMBERED = 600_000
 
 
 _NONE: dict[str, bool] = {}
