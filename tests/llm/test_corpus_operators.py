@@ -192,10 +192,10 @@ def test_quality_counts_and_verdicts(spark):
 
 def test_byte_costs_match_a_plain_trie():
     rng = random.Random(1)
-    learned = [bytes(rng.choices(b"abc", k=rng.randint(1, 6))) for _ in range(60)] + [ppm.END] * 3
+    learned = [bytes(rng.choices(b"abc ", k=rng.randint(0, 9))) + ppm.END for _ in range(60)]
     trie: dict[bytes, Counter] = {}
-    for word in learned:
-        path = bytes(ppm.ORDER) + (word if word == ppm.END else word + b" ")
+    for text in learned:
+        path = bytes(ppm.ORDER) + text
         for at in range(ppm.ORDER, len(path)):
             for order in range(ppm.ORDER + 1):
                 trie.setdefault(path[at - order : at], Counter())[path[at]] += 1
@@ -212,14 +212,24 @@ def test_byte_costs_match_a_plain_trie():
                 known |= set(left)
         return total - math.log10(256 - len(known))
 
-    assert sum(10 ** cost(b"\0\0ab", byte) for byte in range(256)) == pytest.approx(1)
-    grams = np.unique(ppm._grams(sorted({*learned, b"abd", b"xyz", b"cabbage"}))[0])
-    seen = Counter(ppm._grams(learned)[0].tolist())
-    single = np.bincount([g & 255 for g in seen.elements()], minlength=256).astype(float)
-    for byte in np.unique(grams >> 8 & 255):
-        own = grams[(grams >> 8 & 255) == byte]
-        got = ppm.byte_costs(own, np.array([seen[g] for g in own.tolist()]), single)
-        want = [cost((raw := g.to_bytes(ppm.ORDER + 1, "big"))[:-1], raw[-1]) for g in own.tolist()]
+    assert sum(10 ** cost(b"\0\0\0ab", byte) for byte in range(256)) == pytest.approx(1)
+    spelled = ppm._GramCounts()
+    for text in learned:
+        spelled.add(text, True)
+    for text in (b"abd\n", b"xyz\n", b"cab bage\n", learned[0]):
+        spelled.add(text, False)
+    grams, counts = spelled.total()
+    assert dict(zip(grams.tolist(), counts.tolist(), strict=True)) == {
+        int.from_bytes(path[at - ppm.ORDER : at + 1], "big"): trie.get(path[at - ppm.ORDER : at], {}).get(path[at], 0)
+        for text in (*learned, b"abd\n", b"xyz\n", b"cab bage\n")
+        for path in [bytes(ppm.ORDER) + text]
+        for at in range(ppm.ORDER, len(path))
+    }
+    pairs = np.bincount(grams & 0xFFFF, counts, 1 << 16).reshape(256, 256)
+    for pair in np.unique(grams >> 8 & 0xFFFF):
+        own = (grams >> 8 & 0xFFFF) == pair
+        got = ppm.byte_costs(grams[own], counts[own], pairs)
+        want = [cost((raw := g.to_bytes(ppm.ORDER + 1, "big"))[:-1], raw[-1]) for g in grams[own].tolist()]
         assert got == pytest.approx(want)
 
 

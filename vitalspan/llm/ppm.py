@@ -1,7 +1,7 @@
 """Language-model scoring by prediction by partial matching (PPM).
 
-The model is a trie of byte contexts inside words: up to ORDER bytes predict
-the next one. A byte that a context has not seen escapes to the next shorter
+The model is a trie of byte contexts, which run on from one word into the next:
+up to ORDER bytes predict the next one. A byte that a context has not seen escapes to the next shorter
 context, which then leaves out the bytes the longer one knows. A text's score
 is the sum of its code lengths. Each byte that a context has seen gives half a
 count to the escape.
@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from vitalspan.llm.texts import map_chunks, utf8
 from vitalspan.session import run_folder
 
-ORDER = 4
+ORDER = 5
 #: UTF-8 bytes of text in a block, about.
 BLOCK = 16 << 20
+#: UTF-8 bytes of text whose contexts a task holds at once, about.
+SLICE = 2 << 20
 #: The token that ends a text; no word holds a line end.
 END = b"\n"
 
@@ -38,19 +40,15 @@ def _words(text: str | None) -> list[bytes]:
     return [*utf8(text).lower().split(), END]
 
 
-def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each predicted byte behind its context, as a number, and the bytes per word.
-
-    A word is followed by a space; the end token is a single byte.
-    """
-    ended = [word if word == END else word + b" " for word in words]
-    sizes = np.fromiter(map(len, ended), np.int64, len(ended))
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte behind its context, as a number, and the bytes per text."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     start = bytes(ORDER)
-    raw = np.frombuffer(b"".join(part for word in ended for part in (start, word)), np.uint8).astype(np.int64)
+    raw = np.frombuffer(b"".join(part for text in texts for part in (start, text)), np.uint8).astype(np.int64)
     numbers = raw[: len(raw) - ORDER].copy()
     for i in range(1, ORDER + 1):
         numbers = numbers << 8 | raw[i : len(raw) - ORDER + i]
-    # Leave out the bytes that only start the next word.
+    # Leave out the bytes that only start the next text.
     ends = np.cumsum(sizes + ORDER) - ORDER
     wanted = np.ones(len(numbers), bool)
     for i in range(ORDER):
@@ -58,49 +56,83 @@ def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return numbers[wanted], sizes
 
 
+class _GramCounts:
+    """Distinct grams of the texts added, and how often each was learned."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting: dict[bool, list[bytes]] = {True: [], False: []}
+        self.size = {True: 0, False: 0}
+
+    def add(self, text: bytes, learn: bool) -> None:
+        self.waiting[learn].append(text)
+        self.size[learn] += len(text)
+        if self.size[learn] > SLICE:
+            self._count(learn)
+
+    def _count(self, learn: bool) -> None:
+        grams, counts = np.unique(_grams(self.waiting[learn])[0], return_counts=True)
+        self.parts.append((grams, counts * learn))
+        self.waiting[learn], self.size[learn] = [], 0
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        for learn, texts in self.waiting.items():
+            if texts:
+                self._count(learn)
+        grams, place = np.unique(np.concatenate([grams for grams, _ in self.parts]), return_inverse=True)
+        return grams, np.bincount(place, np.concatenate([counts for _, counts in self.parts])).astype(np.int64)
+
+
 def _hashes(words: list[bytes]) -> np.ndarray:
     import xxhash
 
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def byte_costs(grams: np.ndarray, counts: np.ndarray, single: np.ndarray) -> np.ndarray:
+def byte_costs(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """log10 probability of each gram's last byte after the bytes before it.
 
-    `grams` are distinct numbers of ORDER + 1 bytes with the same byte before
-    the last, all such grams of the corpus; `counts` says how often each was
-    learned, 0 if never; `single` counts every byte alone.
+    `grams` are distinct numbers of ORDER + 1 bytes with the same two bytes
+    before the last, all such grams of the corpus; `counts` says how often each
+    was learned, 0 if never; `pairs[a, b]` counts byte b after byte a.
     """
     last = grams & 0xFF
     cost, found = np.zeros(len(grams)), np.zeros(len(grams), bool)
+
+    def ask(seen, total, kinds) -> None:
+        """Charge a context's hits, and the escape of what it has not seen."""
+        nonlocal cost, found
+        asked = ~found & (total > 0)
+        hit = asked & (seen > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            cost = np.where(hit, cost + np.log10((seen - 0.5) / total), cost)
+            cost = np.where(asked & ~hit, cost + np.log10(kinds / (2 * total)), cost)
+        found |= hit
+
     longer = None  # the next longer context: its place, its distinct grams, their counts and kinds
-    for order in range(ORDER, -1, -1):
-        if order:
-            names, place = np.unique(grams & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
-            here = np.bincount(place, counts)
-            contexts, context = np.unique(names >> 8, return_inverse=True)
-            total = np.bincount(context, here)[context][place]
-            kinds = np.bincount(context, here > 0)[context][place]
-            seen = here[place]
-        else:
-            seen, total, kinds = single[last], np.full(len(grams), single.sum()), np.full(len(grams), (single > 0).sum())
-        left_total, left_kinds = total.astype(float), kinds.astype(float)
+    for order in range(ORDER, 1, -1):
+        names, place = np.unique(grams & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        here = np.bincount(place, counts)
+        contexts, context = np.unique(names >> 8, return_inverse=True)
+        total = np.bincount(context, here)[context][place]
+        kinds = np.bincount(context, here > 0)[context][place]
+        seen = here[place]
+        left_total, left_kinds = total, kinds
         if longer is not None:
             # Exclusion: take off what this context counts for bytes the longer one knows.
             context_of, first, longer_count, longer_kinds = longer
             known = np.bincount(context_of[first], seen[first] * (longer_count[first] > 0))
-            left_total = left_total - known[context_of]
-            left_kinds = left_kinds - longer_kinds
-        asked = ~found & (left_total > 0)
-        hit = asked & (seen > 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cost = np.where(hit, cost + np.log10((seen - 0.5) / left_total), cost)
-            cost = np.where(asked & ~hit, cost + np.log10(left_kinds / (2 * left_total)), cost)
-        found |= hit
-        if order:
-            first = np.unique(place, return_index=True)[1]
-            longer = context[place], first, seen, kinds
-    return np.where(found, cost, cost - np.log10(max(1, 256 - int((single > 0).sum()))))
+            left_total = total - known[context_of]
+            left_kinds = kinds - longer_kinds
+        ask(seen, left_total, left_kinds)
+        longer = context[place], np.unique(place, return_index=True)[1], seen, kinds
+    # All grams share the last two bytes of context, so one list of known bytes serves them.
+    known = np.bincount(last, counts, 256) > 0
+    for row in (pairs[grams[0] >> 8 & 0xFF], pairs.sum(axis=0)):
+        left = np.where(known, 0, row)
+        ask(left[last], left.sum(), (left > 0).sum())
+        known |= row > 0
+    return np.where(found, cost, cost - np.log10(max(1, 256 - known.sum())))
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -135,25 +167,28 @@ def _listed(blocks: DataFrame) -> DataFrame:
     """Distinct words and grams of each block: block, kind, key, learned."""
 
     def run(batches):
-        def flush(block: int, seen: dict[bytes, int]) -> pd.DataFrame:
-            words = list(seen)
+        def flush(block: int, seen: dict[bytes, int], spelled: _GramCounts) -> pd.DataFrame:
+            grams, counts = spelled.total()
             learned = np.fromiter(seen.values(), np.int64, len(seen))
-            numbers, sizes = _grams(words)
-            grams, place = np.unique(numbers, return_inverse=True)
-            kinds = np.repeat([WORD, GRAM], [len(words), len(grams)])
-            counts = np.concatenate([learned, np.bincount(place, np.repeat(learned, sizes)).astype(np.int64)])
-            return pd.DataFrame({"block": block, "kind": kinds, "key": np.concatenate([_hashes(words), grams]), "learned": counts})
-
-        block, learned, others = None, Counter(), set()
+            return pd.DataFrame({
+                "block": block,
+                "kind": np.repeat([WORD, GRAM], [len(seen), len(grams)]),
+                "key": np.concatenate([_hashes(list(seen)), grams]),
+                "learned": np.concatenate([learned, counts]),
+            })
+
+        block, learned, others, spelled = None, Counter(), set(), _GramCounts()
         for batch in batches:
             for number, held, text in zip(batch["block"], batch["held_out"], batch["text"], strict=True):
                 if number != block and block is not None:
-                    yield flush(block, dict.fromkeys(others, 0) | learned)
-                    learned, others = Counter(), set()
+                    yield flush(block, dict.fromkeys(others, 0) | learned, spelled)
+                    learned, others, spelled = Counter(), set(), _GramCounts()
                 block = number
-                (others if held else learned).update(_words(text))
+                words = _words(text)
+                (others if held else learned).update(words)
+                spelled.add(b" ".join(words), not held)
         if block is not None:
-            yield flush(block, dict.fromkeys(others, 0) | learned)
+            yield flush(block, dict.fromkeys(others, 0) | learned, spelled)
 
     return blocks.select("block", "held_out", "text").mapInPandas(run, "block long, kind int, key long, learned long")
 
@@ -176,17 +211,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     tokens = learned.where((F.col("kind") == WORD) & (F.col("learned") > 0)).agg(
         F.coalesce(F.sum("learned"), F.lit(0)), F.count("*")
     ).first()
-    single = np.zeros(256)
-    by_byte = learned.where(F.col("kind") == GRAM).groupBy(F.col("key").bitwiseAND(F.lit(255)).alias("byte"))
-    for row in by_byte.agg(F.sum("learned").alias("n")).collect():  # 256 rows at most
-        single[row["byte"]] = row["n"]
+    grams = learned.where(F.col("kind") == GRAM)
+    pairs = np.zeros(1 << 16)
+    by_pair = grams.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("pair"))
+    for row in by_pair.agg(F.sum("learned").alias("n")).collect():  # 65,536 rows at most
+        pairs[row["pair"]] = row["n"]
+    pairs = pairs.reshape(256, 256)
 
     def costs(group: pd.DataFrame) -> pd.DataFrame:
-        value = byte_costs(group["key"].to_numpy(), group["learned"].to_numpy(), single)
+        value = byte_costs(group["key"].to_numpy(), group["learned"].to_numpy(), pairs)
         return pd.DataFrame({"kind": GRAM, "key": group["key"], "value": value})
 
-    grams = learned.where(F.col("kind") == GRAM)
-    before_last = F.shiftright("key", 8).bitwiseAND(F.lit(255)).alias("byte")
+    before_last = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("pair")
     values = grams.groupBy(before_last).applyInPandas(
         costs, "kind int, key long, value double"
     ).union(learned.where(F.col("kind") == WORD).select("kind", "key", F.col("learned").cast("double")))
@@ -195,28 +231,40 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     total, kinds = tokens
 
     def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        counted = [Counter(_words(text)) for text in texts["text"]]
-        words = list(set().union(*counted))
         tables = []
         for kind in (WORD, GRAM):
             table = known[known["kind"] == kind].sort_values("key")
             tables.append((table["key"].to_numpy(), table["value"].to_numpy()))
-        count = tables[WORD][1][np.searchsorted(tables[WORD][0], _hashes(words))]
-        numbers, sizes = _grams(words)
-        cost = tables[GRAM][1][np.searchsorted(tables[GRAM][0], numbers)]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        cost = np.add.reduceat(cost, ends[:-1])
+        (word_keys, word_counts), (gram_keys, gram_costs) = tables
+
+        def priced(waiting: list[bytes]) -> np.ndarray:
+            numbers, sizes = _grams(waiting)
+            cost = gram_costs[np.searchsorted(gram_keys, numbers)]
+            return np.add.reduceat(cost, np.cumsum(sizes) - sizes)
+
+        counted, scores, waiting, size = [], [], [], 0
+        for text in texts["text"]:
+            words = _words(text)
+            counted.append(Counter(words))
+            waiting.append(b" ".join(words))
+            size += len(waiting[-1])
+            if size > SLICE:
+                scores.append(priced(waiting))
+                waiting, size = [], 0
+        if waiting:
+            scores.append(priced(waiting))
+        words = list(set().union(*counted))
+        count = word_counts[np.searchsorted(word_keys, _hashes(words))]
         base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
-        of = dict(zip(words, zip((count > 0).tolist(), base.tolist(), cost.tolist(), strict=True), strict=True))
+        of = dict(zip(words, zip((count > 0).tolist(), base.tolist(), strict=True), strict=True))
         rows = []
-        for freq in counted:
-            n_known = base_score = model_score = 0
+        for freq, model_score in zip(counted, np.concatenate(scores).tolist(), strict=True):
+            n_known = base_score = 0
             for word, n in freq.items():
-                known_word, base_cost, model_cost = of[word]
+                known_word, base_cost = of[word]
                 n_known += n * known_word
                 base_score += n * base_cost
-                model_score += n * model_cost
-            rows.append((sum(freq.values()), n_known, total, float(base_score), float(model_score)))
+            rows.append((sum(freq.values()), n_known, total, float(base_score), model_score))
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
         return pd.concat([texts[["doc_id", "held_out"]], pd.DataFrame(rows, columns=names, index=texts.index)], axis=1)
 
