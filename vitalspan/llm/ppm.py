@@ -233,13 +233,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         tables = []
         for kind in (WORD, GRAM):
-            table = known[known["kind"] == kind].sort_values("key")
-            tables.append((table["key"].to_numpy(), table["value"].to_numpy()))
+            table = known[known["kind"] == kind]
+            tables.append((pd.Index(table["key"]), table["value"].to_numpy()))
         (word_keys, word_counts), (gram_keys, gram_costs) = tables
 
         def priced(waiting: list[bytes]) -> np.ndarray:
             numbers, sizes = _grams(waiting)
-            cost = gram_costs[np.searchsorted(gram_keys, numbers)]
+            cost = gram_costs[gram_keys.get_indexer(numbers)]
             return np.add.reduceat(cost, np.cumsum(sizes) - sizes)
 
         counted, scores, waiting, size = [], [], [], 0
@@ -254,7 +254,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         if waiting:
             scores.append(priced(waiting))
         words = list(set().union(*counted))
-        count = word_counts[np.searchsorted(word_keys, _hashes(words))]
+        count = word_counts[word_keys.get_indexer(_hashes(words))]
         base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
         of = dict(zip(words, zip((count > 0).tolist(), base.tolist(), strict=True), strict=True))
         rows = []
