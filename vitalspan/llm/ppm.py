@@ -32,7 +32,8 @@ SLICE = 2 << 20
 #: The token that ends a text; no word holds a line end.
 END = b"\n"
 
-WORD, GRAM = 0, 1
+#: Holds for the keys of words, which are hashes; the other keys are grams.
+IS_WORD = "key < 0"
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -86,7 +87,8 @@ class _GramCounts:
 def _hashes(words: list[bytes]) -> np.ndarray:
     import xxhash
 
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return (hashes | np.uint64(1 << 63)).view(np.int64)
 
 
 def byte_costs(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -164,7 +166,7 @@ def _in_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _listed(blocks: DataFrame) -> DataFrame:
-    """Distinct words and grams of each block: block, kind, key, learned."""
+    """Distinct words and grams of each block: block, key, learned."""
 
     def run(batches):
         def flush(block: int, seen: dict[bytes, int], spelled: _GramCounts) -> pd.DataFrame:
@@ -172,7 +174,6 @@ def _listed(blocks: DataFrame) -> DataFrame:
             learned = np.fromiter(seen.values(), np.int64, len(seen))
             return pd.DataFrame({
                 "block": block,
-                "kind": np.repeat([WORD, GRAM], [len(seen), len(grams)]),
                 "key": np.concatenate([_hashes(list(seen)), grams]),
                 "learned": np.concatenate([learned, counts]),
             })
@@ -190,7 +191,7 @@ def _listed(blocks: DataFrame) -> DataFrame:
         if block is not None:
             yield flush(block, dict.fromkeys(others, 0) | learned, spelled)
 
-    return blocks.select("block", "held_out", "text").mapInPandas(run, "block long, kind int, key long, learned long")
+    return blocks.select("block", "held_out", "text").mapInPandas(run, "block long, key long, learned long")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -207,11 +208,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     blocks = _in_blocks(docs, F.coalesce(held_out, F.lit(False)))
     listed = _stored(_listed(blocks), "block-contents")
-    learned = _stored(listed.groupBy("kind", "key").agg(F.sum("learned").alias("learned")), "learned-counts")
-    tokens = learned.where((F.col("kind") == WORD) & (F.col("learned") > 0)).agg(
+    learned = _stored(listed.groupBy("key").agg(F.sum("learned").alias("learned")), "learned-counts")
+    tokens = learned.where(IS_WORD).where("learned > 0").agg(
         F.coalesce(F.sum("learned"), F.lit(0)), F.count("*")
     ).first()
-    grams = learned.where(F.col("kind") == GRAM)
+    grams = learned.where("key >= 0")
     pairs = np.zeros(1 << 16)
     by_pair = grams.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("pair"))
     for row in by_pair.agg(F.sum("learned").alias("n")).collect():  # 65,536 rows at most
@@ -220,20 +221,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def costs(group: pd.DataFrame) -> pd.DataFrame:
         value = byte_costs(group["key"].to_numpy(), group["learned"].to_numpy(), pairs)
-        return pd.DataFrame({"kind": GRAM, "key": group["key"], "value": value})
+        # Single precision is enough for one byte, and packs better.
+        return pd.DataFrame({"key": group["key"], "value": value.astype(np.float32).astype(float)})
 
     before_last = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("pair")
     values = grams.groupBy(before_last).applyInPandas(
-        costs, "kind int, key long, value double"
-    ).union(learned.where(F.col("kind") == WORD).select("kind", "key", F.col("learned").cast("double")))
-    answers = listed.join(values, ["kind", "key"]).select("block", "kind", "key", "value")
+        costs, "key long, value double"
+    ).union(learned.where(IS_WORD).select("key", F.col("learned").cast("double")))
+    answers = listed.join(values, "key").select("block", "key", "value")
 
     total, kinds = tokens
 
     def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         tables = []
-        for kind in (WORD, GRAM):
-            table = known[known["kind"] == kind]
+        for table in (known[known["key"] < 0], known[known["key"] >= 0]):
             tables.append((pd.Index(table["key"]), table["value"].to_numpy()))
         (word_keys, word_counts), (gram_keys, gram_costs) = tables
 
