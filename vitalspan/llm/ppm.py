@@ -29,6 +29,8 @@ ORDER = 5
 BLOCK = 16 << 20
 #: UTF-8 bytes of text whose contexts a task holds at once, about.
 SLICE = 2 << 20
+#: Costs of bytes are kept in steps of 1 / STEPS, which pack well.
+STEPS = 4096
 #: The token that ends a text; no word holds a line end.
 END = b"\n"
 
@@ -221,13 +223,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def costs(group: pd.DataFrame) -> pd.DataFrame:
         value = byte_costs(group["key"].to_numpy(), group["learned"].to_numpy(), pairs)
-        # Single precision is enough for one byte, and packs better.
-        return pd.DataFrame({"key": group["key"], "value": value.astype(np.float32).astype(float)})
+        return pd.DataFrame({"key": group["key"], "value": np.round(value * STEPS) / STEPS})
 
     before_last = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("pair")
     values = grams.groupBy(before_last).applyInPandas(
         costs, "key long, value double"
-    ).union(learned.where(IS_WORD).select("key", F.col("learned").cast("double")))
+    ).union(learned.where(IS_WORD).where("learned > 0").select("key", F.col("learned").cast("double")))
     answers = listed.join(values, "key").select("block", "key", "value")
 
     total, kinds = tokens
@@ -255,7 +256,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         if waiting:
             scores.append(priced(waiting))
         words = list(set().union(*counted))
-        count = word_counts[word_keys.get_indexer(_hashes(words))]
+        at = word_keys.get_indexer(_hashes(words))  # -1 for words that were not learned
+        count = np.append(word_counts, 0)[at]
         base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
         of = dict(zip(words, zip((count > 0).tolist(), base.tolist(), strict=True), strict=True))
         rows = []
