@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalspan.functions.values import numeric_id_key, plain_decimal_text, seconds_text
 from vitalspan.operators.ordering import positions
-from vitalspan.plans.pipeline import EXTREME_FIELDS, FirstDayPipeline
+from vitalspan.plans.pipeline import EXTREME_FIELDS, FirstDayPipeline, align_gas, gradients_of
 from vitalspan.plans.feed import plain_text_sql
 from vitalspan.plans.reference_ctes import FDE_CTES_SQL, FIRST_DAY_CTES_SQL, NUMERAL_REGEX_SQL
 from vitalspan.session import run_folder
@@ -104,6 +104,29 @@ def gas_extract_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _export(spark, gas_extract_lines(_tables(spark, tables_dir)), "gas_extract_export")
 
 
+def extract_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One project's record store from its extract files alone.
+
+    A record's last wide row counts, by file name and line; its gradients come
+    from the gas lines of all files (-99 without one). Files without a header
+    and rejected gas lines are written to a fresh run folder."""
+    files = _tables(spark, tables_dir).tables.extract_files
+    wide, gas = read_wide_extracts(files, EXTREME_FIELDS), read_gas_extracts(files)
+    out = run_folder(spark, "extract_feed")
+    wide.errors.unionByName(gas.errors).write.mode("errorifexists").parquet(f"{out}/errors")
+    gas.rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
+
+    fields = ["age", "icu_admit_at", *EXTREME_FIELDS]
+    last = F.max_by(F.struct(*fields), F.struct("file_name", "line_no"))
+    saved = wide.rows.filter("record_id <> ''").groupBy("record_id").agg(last.alias("row")).select("record_id", "row.*")
+    # The alignment reads the gas rows by type, so they are kept first.
+    one_project = F.lit(0).cast("bigint").alias("link_id")
+    series = gas.rows.select(one_project, "record_id", "type", "ts", "value").distinct().checkpoint()
+    found = gradients_of(align_gas(series)).groupBy("record_id").agg(
+        F.min("gradient").alias("aao2_min"), F.max("gradient").alias("aao2_max"))
+    return saved.join(found, "record_id", "left").fillna(-99.0, ["aao2_min", "aao2_max"])
+
+
 # ---- reference SQL (DuckDB), used by the tests ------------------------------
 
 _EXTRACT_LINES_SQL = r"""
@@ -180,3 +203,22 @@ SELECT link_id,
          AS line
 FROM gas
 """
+EXTRACT_FEED_SQL = f"""
+WITH saved AS (
+  SELECT * FROM ({WIDE_EXTRACT_INGEST_SQL}) WHERE record_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY file_name DESC, line_no DESC) = 1
+), gas AS (SELECT DISTINCT record_id, type, ts, value FROM ({GAS_EXTRACT_INGEST_SQL})
+), paired AS (
+  SELECT p.record_id, p.value AS pao2,
+    (SELECT f.value FROM gas f WHERE f.record_id = p.record_id AND f.type = 'FiO2' AND f.ts < p.ts
+     ORDER BY f.ts DESC, f.value DESC LIMIT 1) AS fio2,
+    (SELECT c.value FROM gas c WHERE c.record_id = p.record_id AND c.type = 'PaCO2' AND c.ts <= p.ts
+     ORDER BY c.ts DESC, c.value DESC LIMIT 1) AS paco2
+  FROM gas p WHERE p.type = 'PaO2'
+), found AS (
+  SELECT record_id, min(fio2 * 713.0 - paco2 / 0.8 - pao2) AS lo, max(fio2 * 713.0 - paco2 / 0.8 - pao2) AS hi
+  FROM paired GROUP BY record_id
+)
+SELECT s.* EXCLUDE (file_name, line_no), coalesce(f.lo, -99.0) AS aao2_min, coalesce(f.hi, -99.0) AS aao2_max
+FROM saved s LEFT JOIN found f ON f.record_id = s.record_id
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspan.operators import scoring as sc
-from vitalspan.plans.pipeline import KEYS, FirstDayPipeline
+from vitalspan.plans.first_day import FIRST_DAY_EXTREMES_SQL
+from vitalspan.plans.pipeline import EXTREME_FIELDS, KEYS, FirstDayPipeline
 from vitalspan.plans.reference_ctes import FDE_CTES_SQL, FIRST_DAY_CTES_SQL
 
 VITAL_BANDS = {"temp": sc.TEMP_BANDS, "map": sc.MAP_BANDS, "hr": sc.HR_BANDS, "rr": sc.RR_BANDS}
@@ -16,6 +17,8 @@ LAB_BANDS = {"pha": sc.PHA_BANDS, "na": sc.NA_BANDS, "k": sc.K_BANDS, "cr": sc.C
 SUBSCORES = ["age_score", "temp_score", "map_score", "hr_score", "rr_score", "gcs_score", "o2_score",
              "pha_score", "na_score", "k_score", "cr_score", "hct_score", "wbc_score"]
 
+BASELINE_VARIABLES = ["age", *EXTREME_FIELDS, "score"]
+
 
 class Scores:
     """Point columns over one pipeline's first-day extract."""
@@ -142,6 +145,20 @@ def severity_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scores(spark, tables_dir, shared=True).total()
 
 
+def cohort_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, quartiles and missing values of age, the first-day extremes and
+    the severity score in each study."""
+    scores = _scores(spark, tables_dir, shared=True)
+    rows = scores.ext.join(scores.total().select(*KEYS, "score"), KEYS, "left")
+    values = F.array(*[
+        F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value")) for v in BASELINE_VARIABLES])
+    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return rows.select("link_id", F.inline(values)).groupBy("link_id", "variable").agg(
+        F.count("value").alias("n"), F.count_if(F.col("value").isNull()).alias("missing"), quartiles.alias("_q"),
+    ).select("link_id", "variable", "n", "missing",
+             *[F.get("_q", F.lit(i)).alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+
+
 # ---- reference SQL (DuckDB), used by the tests ------------------------------
 
 def _points_sql(col: str, band: sc.Band) -> str:
@@ -200,3 +217,14 @@ SEVERITY_TOTAL_SQL = _BASE + (
     + " + ".join([*SUBSCORES, "immuno_score"]) + " AS INTEGER) AS score, CAST("
     + " + ".join(f"(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)" for c in [*SUBSCORES, "immuno_score"])
     + " AS INTEGER) AS n_missing FROM scores")
+COHORT_BASELINE_SQL = f"""
+WITH records AS (
+  SELECT e.*, s.score FROM ({FIRST_DAY_EXTREMES_SQL}) e LEFT JOIN ({SEVERITY_TOTAL_SQL}) s
+    ON s.link_id = e.link_id AND s.record_id = e.record_id
+), long AS (
+  {" UNION ALL ".join(f"SELECT link_id, '{v}' AS variable, CAST({v} AS DOUBLE) AS value FROM records" for v in BASELINE_VARIABLES)}
+)
+SELECT link_id, variable, count(value) AS n, count(*) - count(value) AS missing, quantile_cont(value, 0.25) AS q1,
+       quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+FROM long GROUP BY link_id, variable
+"""

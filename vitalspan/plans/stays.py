@@ -8,16 +8,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspan.functions.values import micros_between, to_second
+from vitalspan.functions.values import DECIMAL, micros_between, to_second
 from vitalspan.operators import cohort as co
+from vitalspan.operators.extremes import extreme_columns
 from vitalspan.operators.intervals import chain_intervals, episodes, overlapping_pairs, rolling_max_count
 from vitalspan.operators.readings import clean_flowsheet
-from vitalspan.plans.pipeline import FirstDayPipeline
-from vitalspan.plans.reference_ctes import FIRST_DAY_CTES_SQL
+from vitalspan.operators.vocabulary import EXTREME_LAB_CONCEPTS, VITAL_CONCEPTS
+from vitalspan.operators.windows import window_join
+from vitalspan.plans.pipeline import EXTREME_FIELDS, FIO2_CONCEPTS, WIDE_CONCEPTS, FirstDayPipeline
+from vitalspan.plans.reference_ctes import FIRST_DAY_CTES_SQL, WIDE_MINMAX_SQL
 
 # Stays that follow within this gap form one hospitalisation.
 CHAIN_GAP = timedelta(hours=6)
 ROLLING_SPAN = timedelta(hours=24)
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _pipe(spark: SparkSession, tables_dir: str) -> FirstDayPipeline:
@@ -91,6 +95,30 @@ def rolling_worst_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("patient_id", "ts", F.col("max_value").alias("max_24h"), F.col("n").alias("n_24h"))
 
 
+def icu_day_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest vitals and labs of each 24 hours from ICU admission
+    to discharge, for every eligible stay with intensive care, enrolled or not.
+
+    Day 1 always counts; a later day counts if it starts before discharge.
+    Days are closed at both ends, so a reading on a border is in two of them."""
+    p = FirstDayPipeline.open(spark, tables_dir)
+    stays = p.stays.join(co.first_icu_event(p.icu_events), "encounter_id").filter(F.col("t0").isNotNull())
+    later_days = F.floor((micros_between("t0", "discharged_at") - 1) / F.lit(MICROS_PER_DAY))
+    days = stays.select(
+        "encounter_id", "patient_id", "t0",
+        F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), later_days.cast("int")))).alias("_after"),
+    ).select(
+        "encounter_id", (F.col("_after") + 1).alias("day"), "patient_id", "t0",
+        (F.col("t0") + F.make_dt_interval(days=F.col("_after"))).alias("day_start"),
+    )
+    readings = p.readings(VITAL_CONCEPTS + FIO2_CONCEPTS, EXTREME_LAB_CONCEPTS).select(
+        "patient_id", "ts", "concept", "value")
+    keys = ["encounter_id", "day", "patient_id", "t0"]
+    with_min = [c for c in WIDE_CONCEPTS if c != "fio2"]
+    found = window_join(readings, days, start="day_start").groupBy(*keys).agg(*extreme_columns(WIDE_CONCEPTS, with_min))
+    return found.select(*keys, *[F.col(f).cast(DECIMAL).alias(f) for f in EXTREME_FIELDS])
+
+
 # ---- reference SQL (DuckDB), used by the tests ------------------------------
 
 STAY_CHAINS_SQL = FIRST_DAY_CTES_SQL + """
@@ -154,3 +182,18 @@ FROM (SELECT DISTINCT patient_id, ts FROM hr) p
 JOIN hr w ON w.patient_id = p.patient_id AND w.ts > p.ts - INTERVAL 24 HOUR AND w.ts <= p.ts
 GROUP BY p.patient_id, p.ts
 """
+ICU_DAY_EXTREMES_SQL = FIRST_DAY_CTES_SQL + f"""
+, icu_stays AS (
+  SELECT s.encounter_id, s.patient_id, s.discharged_at, min(e.ts) AS t0
+  FROM stays s JOIN icu_events e ON e.encounter_id = s.encounter_id
+  WHERE e.ts IS NOT NULL GROUP BY ALL
+), stay_days AS (
+  SELECT *, t0 + to_hours(24 * (day - 1)) AS day_start
+  FROM (SELECT *, unnest(range(1, greatest(2, date_diff('day', t0, discharged_at) + 3))) AS day FROM icu_stays)
+  WHERE day = 1 OR t0 + to_hours(24 * (day - 1)) < discharged_at
+)
+SELECT d.encounter_id, CAST(d.day AS INTEGER) AS day, d.patient_id, d.t0, {WIDE_MINMAX_SQL}
+FROM stay_days d JOIN readings r
+  ON r.patient_id = d.patient_id AND r.ts BETWEEN d.day_start AND d.day_start + INTERVAL 24 HOUR
+WHERE r.concept <> 'paco2' GROUP BY d.encounter_id, d.day, d.patient_id, d.t0
+"""
