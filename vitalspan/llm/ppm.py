@@ -13,6 +13,7 @@ back to the block, so no task has to hold the model.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -146,25 +147,36 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def _unpacked(rows: bytes) -> tuple[list, list, list]:
+    """Ids, held-out flags and texts of a packed run of rows."""
+    import zstandard
+
+    return pickle.loads(zstandard.decompress(rows))
+
+
 def _in_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Stores the texts with the number of a block of about BLOCK bytes."""
+    """Stores the texts in compressed runs of rows, each with the number of its
+    block of about BLOCK bytes."""
 
     def start():
+        import zstandard
+
         state = {"block": TaskContext.get().partitionId() << 32, "size": 0}
 
-        def tag(ids: list, held: list, texts: list) -> dict[str, list]:
-            blocks = []
-            for text in texts:
+        def pack(ids: list, held: list, texts: list) -> dict[str, list]:
+            runs: dict[int, tuple[list, list, list]] = {}
+            for row in zip(ids, held, texts, strict=True):
                 if state["size"] > BLOCK:
                     state.update(block=state["block"] + 1, size=0)
-                state["size"] += len(text or "")
-                blocks.append(state["block"])
-            return {"doc_id": ids, "held_out": held, "text": texts, "block": blocks}
+                state["size"] += len(row[2] or "")
+                for column, value in zip(runs.setdefault(state["block"], ([], [], [])), row, strict=True):
+                    column.append(value)
+            return {"block": list(runs), "rows": [zstandard.compress(pickle.dumps(run)) for run in runs.values()]}
 
-        return tag
+        return pack
 
-    schema = "doc_id long, held_out boolean, text string, block long"
-    return _stored(map_chunks(docs.select("doc_id", held_out.alias("held_out"), "text"), start, schema), "text-blocks")
+    packed = map_chunks(docs.select("doc_id", held_out.alias("held_out"), "text"), start, "block long, rows binary")
+    return _stored(packed, "text-blocks")
 
 
 def _listed(blocks: DataFrame) -> DataFrame:
@@ -182,18 +194,19 @@ def _listed(blocks: DataFrame) -> DataFrame:
 
         block, learned, others, spelled = None, Counter(), set(), _GramCounts()
         for batch in batches:
-            for number, held, text in zip(batch["block"], batch["held_out"], batch["text"], strict=True):
+            for number, rows in zip(batch["block"], batch["rows"], strict=True):
                 if number != block and block is not None:
                     yield flush(block, dict.fromkeys(others, 0) | learned, spelled)
                     learned, others, spelled = Counter(), set(), _GramCounts()
                 block = number
-                words = _words(text)
-                (others if held else learned).update(words)
-                spelled.add(b" ".join(words), not held)
+                for _, held, text in zip(*_unpacked(rows), strict=True):
+                    words = _words(text)
+                    (others if held else learned).update(words)
+                    spelled.add(b" ".join(words), not held)
         if block is not None:
             yield flush(block, dict.fromkeys(others, 0) | learned, spelled)
 
-    return blocks.select("block", "held_out", "text").mapInPandas(run, "block long, key long, learned long")
+    return blocks.mapInPandas(run, "block long, key long, learned long")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -233,7 +246,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     total, kinds = tokens
 
-    def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.drop_duplicates("key")  # two tasks may have listed parts of the block
         tables = []
         for table in (known[known["key"] < 0], known[known["key"] >= 0]):
             tables.append((pd.Index(table["key"]), table["value"].to_numpy()))
@@ -245,14 +259,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             return np.add.reduceat(cost, np.cumsum(sizes) - sizes)
 
         counted, scores, waiting, size = [], [], [], 0
-        for text in texts["text"]:
-            words = _words(text)
-            counted.append(Counter(words))
-            waiting.append(b" ".join(words))
-            size += len(waiting[-1])
-            if size > SLICE:
-                scores.append(priced(waiting))
-                waiting, size = [], 0
+        ids, flags = [], []
+        for run in block["rows"]:
+            run_ids, run_flags, texts = _unpacked(run)
+            ids += run_ids
+            flags += run_flags
+            for text in texts:
+                words = _words(text)
+                counted.append(Counter(words))
+                waiting.append(b" ".join(words))
+                size += len(waiting[-1])
+                if size > SLICE:
+                    scores.append(priced(waiting))
+                    waiting, size = [], 0
         if waiting:
             scores.append(priced(waiting))
         words = list(set().union(*counted))
@@ -268,8 +287,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 n_known += n * known_word
                 base_score += n * base_cost
             rows.append((sum(freq.values()), n_known, total, float(base_score), model_score))
-        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        return pd.concat([texts[["doc_id", "held_out"]], pd.DataFrame(rows, columns=names, index=texts.index)], axis=1)
+        result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        return result.assign(doc_id=pd.array(ids, "Int64"), held_out=flags)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score,
