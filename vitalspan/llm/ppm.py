@@ -13,6 +13,7 @@ back to the block, so no task has to hold the model.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections import Counter
 
@@ -30,7 +31,7 @@ ORDER = 5
 BLOCK = 16 << 20
 #: UTF-8 bytes of text whose contexts a task holds at once, about.
 SLICE = 2 << 20
-#: Costs of bytes are kept in steps of 1 / STEPS, which pack well.
+#: Costs of bytes are kept as whole steps of 1 / STEPS, which pack well.
 STEPS = 4096
 #: The token that ends a text; no word holds a line end.
 END = b"\n"
@@ -236,57 +237,50 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def costs(group: pd.DataFrame) -> pd.DataFrame:
         value = byte_costs(group["key"].to_numpy(), group["learned"].to_numpy(), pairs)
-        return pd.DataFrame({"key": group["key"], "value": np.round(value * STEPS) / STEPS})
+        return pd.DataFrame({"key": group["key"], "value": np.round(-value * STEPS).astype(np.int64)})
 
     before_last = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("pair")
     values = grams.groupBy(before_last).applyInPandas(
-        costs, "key long, value double"
-    ).union(learned.where(IS_WORD).where("learned > 0").select("key", F.col("learned").cast("double")))
+        costs, "key long, value long"
+    ).union(learned.where(IS_WORD).where("learned > 0").select("key", "learned"))
     answers = listed.join(values, "key").select("block", "key", "value")
 
     total, kinds = tokens
 
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.drop_duplicates("key")  # two tasks may have listed parts of the block
-        tables = []
-        for table in (known[known["key"] < 0], known[known["key"] >= 0]):
-            tables.append((pd.Index(table["key"]), table["value"].to_numpy()))
-        (word_keys, word_counts), (gram_keys, gram_costs) = tables
-
-        def priced(waiting: list[bytes]) -> np.ndarray:
-            numbers, sizes = _grams(waiting)
-            cost = gram_costs[gram_keys.get_indexer(numbers)]
-            return np.add.reduceat(cost, np.cumsum(sizes) - sizes)
-
-        counted, scores, waiting, size = [], [], [], 0
-        ids, flags = [], []
+        keys = pd.Index(known["key"])
+        if not keys.is_unique:  # two tasks may have listed parts of the block
+            known = known.drop_duplicates("key")
+            keys = pd.Index(known["key"])
+        # The last value answers for keys not found: words that were not learned.
+        values = np.append(known["value"].to_numpy(), 0)
+        del known
+
+        def scored(texts: list[list[bytes]]) -> None:
+            """Adds the rows of texts, given as their words."""
+            numbers, sizes = _grams([b" ".join(words) for words in texts])
+            steps = np.add.reduceat(values[keys.get_indexer(numbers)], np.cumsum(sizes) - sizes)
+            words = list(set().union(*texts))
+            count = values[keys.get_indexer(_hashes(words))]
+            base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
+            of = dict(zip(words, zip((count > 0).tolist(), base.tolist(), strict=True), strict=True))
+            for tokens, cost in zip(texts, steps.tolist(), strict=True):
+                known_words, base_costs = zip(*map(of.__getitem__, tokens), strict=True)
+                rows.append((len(tokens), sum(known_words), total, math.fsum(base_costs), -cost / STEPS))
+
+        ids, flags, rows, waiting, size = [], [], [], [], 0
         for run in block["rows"]:
             run_ids, run_flags, texts = _unpacked(run)
             ids += run_ids
             flags += run_flags
             for text in texts:
-                words = _words(text)
-                counted.append(Counter(words))
-                waiting.append(b" ".join(words))
-                size += len(waiting[-1])
+                waiting.append(_words(text))
+                size += len(text or "")
                 if size > SLICE:
-                    scores.append(priced(waiting))
+                    scored(waiting)
                     waiting, size = [], 0
         if waiting:
-            scores.append(priced(waiting))
-        words = list(set().union(*counted))
-        at = word_keys.get_indexer(_hashes(words))  # -1 for words that were not learned
-        count = np.append(word_counts, 0)[at]
-        base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
-        of = dict(zip(words, zip((count > 0).tolist(), base.tolist(), strict=True), strict=True))
-        rows = []
-        for freq, model_score in zip(counted, np.concatenate(scores).tolist(), strict=True):
-            n_known = base_score = 0
-            for word, n in freq.items():
-                known_word, base_cost = of[word]
-                n_known += n * known_word
-                base_score += n * base_cost
-            rows.append((sum(freq.values()), n_known, total, float(base_score), model_score))
+            scored(waiting)
         result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
         return result.assign(doc_id=pd.array(ids, "Int64"), held_out=flags)
 
