@@ -190,6 +190,23 @@ def test_quality_counts_and_verdicts(spark):
     assert (rows[300].n_words, rows[300].word_chars, rows[300].base_failed) == (0, 0, True)
 
 
+def in_language(rng: random.Random, lang: str, n: int) -> str:
+    """Made-up prose: common words of a language between words with its letters."""
+    own = {"en": "river copper lantern signal", "fr": "été forêt lumière château", "es": "niño corazón montaña señal"}[lang].split()
+    common = quality.COMMON_WORDS[lang].split()
+    return " ".join(rng.choice(common if rng.random() < 0.6 else own) for _ in range(n)).capitalize() + "."
+
+
+@pytest.mark.parametrize("labelled", [True, False])
+def test_quality_of_texts_without_a_language(spark, labelled):
+    rng = random.Random(9)
+    rows = [(1000 * k + i, lang if labelled else None, in_language(rng, lang, 120)) for k, lang in enumerate(("en", "fr", "es")) for i in range(60 - 20 * k)]
+    clean = [(5000 + i, None, in_language(rng, lang, 120)) for i, lang in enumerate(["en"] * 6 + ["fr", "es"])]
+    loud = [(6000 + i, None, in_language(rng, lang, 120).upper() + "!!") for i, lang in enumerate(("en", "fr", "es"))]
+    frame = spark.createDataFrame(rows + clean + loud, "doc_id long, lang string, text string")
+    assert {r.doc_id for r in quality.judge_quality(frame).where("not kept").collect()} == {6000, 6001, 6002}
+
+
 def test_byte_costs_match_a_plain_trie():
     rng = random.Random(1)
     learned = [bytes(rng.choices(b"abc ", k=rng.randint(0, 9))) + ppm.END for _ in range(60)]

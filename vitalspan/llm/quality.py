@@ -45,7 +45,7 @@ WORDS_FOR_WORD_RULE = 40
 MAX_CHAR_DISTANCE = 0.35
 
 PROFILE = (
-    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "doc_id long, lang string, likely string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "chars array<int>, words array<int>"
 )
 
@@ -79,16 +79,23 @@ def _profiler():
     for i, members in enumerate(CHAR_CLASSES.values()):
         classes[list(members), i] = 1
 
+    def likely(freq: Counter) -> str | None:
+        """The language whose common words occur most often, if any does."""
+        found = {name: sum(freq[w] for w in words) for name, words in languages.items()}
+        best = max(found, key=found.get)
+        return best if found[best] else None
+
     def profile(ids: list, langs: list, texts: list) -> dict[str, list]:
         out: dict[str, list] = {c.split()[0]: [] for c in PROFILE.split(", ")}
-        out["doc_id"], out["lang"] = ids, langs
-        for text in texts:
+        out["doc_id"], out["lang"] = ids, [lang or None for lang in langs]
+        for lang, text in zip(langs, texts):
             raw = utf8(text)
             words = raw.split()  # bytes split at ASCII white space only
             seen = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
             lines = Counter(line for line in raw.split(b"\n") if line.split()) if b"\n" in raw else {}
             freq = Counter(raw.lower().split())
             common = [freq[w] for w in known]
+            out["likely"].append(None if lang else likely(freq))
             out["n_words"].append(len(words))
             out["word_chars"].append(len(text or "") - int(seen[list(SPACES)].sum()))
             out["n_symbols"].append(int(seen[list(SYMBOLS)].sum()))
@@ -107,7 +114,7 @@ def _shares(counts: str):
     return F.transform(counts, lambda x: F.when(total > 0, x / total).otherwise(0.0))
 
 
-def _distance(p: str, q: str):
+def _distance(p, q):
     """Jensen-Shannon distance (base 2) of two columns of shares."""
 
     def part(x, middle):
@@ -128,8 +135,10 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30)
     `base_failed`: fewer than `min_words` words, or more than `max_repeated`
     percent of them in repeated 8-word windows. A text that passes is kept if
     its character histogram, and from WORDS_FOR_WORD_RULE words on its
-    common-word histogram too, lies near the mean of its language, taken over
-    all passing texts of equal `lang` (null is a group of its own).
+    common-word histogram too, lies near the median of its language, taken over
+    all passing texts of equal `lang`. A text with a null or empty `lang` may be
+    in any language, so the nearest median decides. Where no text has a `lang`,
+    the common words tell which texts make up a language.
 
     One row per input row, repeated rows included. Null and empty texts have
     no words and fail; null ids stay null; other columns are ignored.
@@ -143,20 +152,32 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30)
     n_known = len({w for words in COMMON_WORDS.values() for w in words.split()})
     references = (
         shares.where("not base_failed")
-        .groupBy(F.coalesce("lang", F.lit("")).alias("language"))
+        .groupBy("lang", "likely")
         .agg(
-            _usual_histogram("chars", len(CHAR_CLASSES)).alias("usual_chars"),
-            _usual_histogram("words", n_known + 1).alias("usual_words"),
+            _usual_histogram("chars", len(CHAR_CLASSES)).alias("chars"),
+            _usual_histogram("words", n_known + 1).alias("words"),
         )
+        .select("lang", F.col("lang").isNotNull().alias("rank"), _shares("chars").alias("chars"), _shares("words").alias("words"))
+    )
+    # One row with a few numbers for each language, so every task can have it.
+    references = references.agg(F.collect_list(F.struct("*")).alias("all"), F.max("rank").alias("top")).select(
+        F.filter("all", lambda r: r["rank"] == F.col("top")).alias("references")
     )
-    references = references.withColumns({c: _shares(c) for c in ("usual_chars", "usual_words")})
-    judged = shares.join(references, F.coalesce("lang", F.lit("")) == F.col("language"), "left").withColumns(
-        {"char_distance": _distance("chars", "usual_chars"), "word_distance": _distance("words", "usual_words")}
+    own = F.filter("references", lambda r: r["lang"] == F.col("lang"))
+    by_words = F.col("n_words") >= WORDS_FOR_WORD_RULE
+
+    def compare(reference):
+        chars, words = _distance("chars", reference["chars"]), _distance("words", reference["words"])
+        return F.struct(F.when(by_words, chars + words / 2).otherwise(chars).alias("far"), chars.alias("chars"), words.alias("words"))
+
+    judged = (
+        shares.crossJoin(F.broadcast(references))
+        .withColumn("references", F.when(F.col("lang").isNull(), F.col("references")).otherwise(own))
+        .withColumn("nearest", F.array_min(F.transform("references", compare)))
     )
-    prose = F.when(
-        F.col("n_words") >= WORDS_FOR_WORD_RULE, F.col("char_distance") + F.col("word_distance") / 2 <= MAX_DISTANCE
-    ).otherwise(F.col("char_distance") <= MAX_CHAR_DISTANCE)
+    prose = F.col("nearest.far") <= F.when(by_words, MAX_DISTANCE).otherwise(MAX_CHAR_DISTANCE)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & prose).alias("kept"), "char_distance", "word_distance",
+        (~F.col("base_failed") & prose).alias("kept"),
+        F.col("nearest.chars").alias("char_distance"), F.col("nearest.words").alias("word_distance"),
     )
