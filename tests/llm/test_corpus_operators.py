@@ -207,6 +207,17 @@ def test_quality_of_texts_without_a_language(spark, labelled):
     assert {r.doc_id for r in quality.judge_quality(frame).where("not kept").collect()} == {6000, 6001, 6002}
 
 
+def test_quality_reference_counts_each_text_once(spark):
+    rng = random.Random(10)
+    clean = [(i, lang, in_language(rng, lang, 120)) for i, lang in enumerate(["en"] * 30 + ["fr"] * 20)]
+    shout = in_language(rng, "fr", 120).upper() + "!!"
+    copies = [(100 + i, "fr", shout) for i in range(40)]
+    # Languages with one or two texts: the shouting ones are made up as junk.
+    rare = [(50, "es", in_language(rng, "es", 120)), (200, "es", in_language(rng, "es", 120).upper()), (201, "xx", shout)]
+    frame = spark.createDataFrame(clean + copies + rare, "doc_id long, lang string, text string")
+    assert {r.doc_id for r in quality.judge_quality(frame).where("kept").collect()} == set(range(51))
+
+
 def test_byte_costs_match_a_plain_trie():
     rng = random.Random(1)
     learned = [bytes(rng.choices(b"abc ", k=rng.randint(0, 9))) + ppm.END for _ in range(60)]

@@ -8,6 +8,7 @@ word lists and other junk.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -44,9 +45,15 @@ MAX_DISTANCE = 0.3
 WORDS_FOR_WORD_RULE = 40
 MAX_CHAR_DISTANCE = 0.35
 
+#: Distinct texts that make a language's median reliable.
+TEXTS_FOR_REFERENCE = 10
+#: Texts of a language with fewer are compared with other languages, which share
+#: their mix of characters but not their words.
+MAX_FOREIGN_CHAR_DISTANCE = 0.2
+
 PROFILE = (
-    "doc_id long, lang string, likely string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "chars array<int>, words array<int>"
+    "doc_id long, lang string, likely string, text_key binary, n_words long, word_chars long, n_symbols long, "
+    "n_dup_lines long, n_repeat_words long, chars array<int>, words array<int>"
 )
 
 
@@ -96,6 +103,7 @@ def _profiler():
             freq = Counter(raw.lower().split())
             common = [freq[w] for w in known]
             out["likely"].append(None if lang else likely(freq))
+            out["text_key"].append(hashlib.sha256(raw).digest())
             out["n_words"].append(len(words))
             out["word_chars"].append(len(text or "") - int(seen[list(SPACES)].sum()))
             out["n_symbols"].append(int(seen[list(SYMBOLS)].sum()))
@@ -136,9 +144,12 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30)
     percent of them in repeated 8-word windows. A text that passes is kept if
     its character histogram, and from WORDS_FOR_WORD_RULE words on its
     common-word histogram too, lies near the median of its language, taken over
-    all passing texts of equal `lang`. A text with a null or empty `lang` may be
-    in any language, so the nearest median decides. Where no text has a `lang`,
-    the common words tell which texts make up a language.
+    all distinct passing texts of equal `lang`, however often each occurs.
+
+    A text with a null or empty `lang` may be in any language, so the nearest
+    median decides. So it does, by characters alone, for a language with fewer
+    than TEXTS_FOR_REFERENCE distinct texts. Where no language with a `lang` has
+    enough texts, the common words tell which texts without one belong together.
 
     One row per input row, repeated rows included. Null and empty texts have
     no words and fail; null ids stay null; other columns are ignored.
@@ -150,21 +161,27 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30)
     profiles = profiles.checkpoint()
     shares = profiles.withColumns({"chars": _shares("chars"), "words": _shares("words")})
     n_known = len({w for words in COMMON_WORDS.values() for w in words.split()})
+    distinct = profiles.where("not base_failed").select("lang", "likely", "text_key", "chars", "words").distinct()
     references = (
-        shares.where("not base_failed")
+        distinct.withColumns({"chars": _shares("chars"), "words": _shares("words")})
         .groupBy("lang", "likely")
         .agg(
+            F.least(F.count("*"), F.lit(TEXTS_FOR_REFERENCE)).alias("n_texts"),
             _usual_histogram("chars", len(CHAR_CLASSES)).alias("chars"),
             _usual_histogram("words", n_known + 1).alias("words"),
         )
-        .select("lang", F.col("lang").isNotNull().alias("rank"), _shares("chars").alias("chars"), _shares("words").alias("words"))
+        .select(
+            "lang", F.struct("n_texts", F.col("lang").isNotNull().alias("named")).alias("rank"),
+            _shares("chars").alias("chars"), _shares("words").alias("words"),
+        )
     )
     # One row with a few numbers for each language, so every task can have it.
     references = references.agg(F.collect_list(F.struct("*")).alias("all"), F.max("rank").alias("top")).select(
         F.filter("all", lambda r: r["rank"] == F.col("top")).alias("references")
     )
     own = F.filter("references", lambda r: r["lang"] == F.col("lang"))
-    by_words = F.col("n_words") >= WORDS_FOR_WORD_RULE
+    foreign = F.col("lang").isNotNull() & (F.size(own) == 0)
+    by_words = (F.col("n_words") >= WORDS_FOR_WORD_RULE) & ~F.col("foreign")
 
     def compare(reference):
         chars, words = _distance("chars", reference["chars"]), _distance("words", reference["words"])
@@ -172,12 +189,13 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30)
 
     judged = (
         shares.crossJoin(F.broadcast(references))
-        .withColumn("references", F.when(F.col("lang").isNull(), F.col("references")).otherwise(own))
+        .withColumn("foreign", foreign)
+        .withColumn("references", F.when(F.col("lang").isNull() | F.col("foreign"), F.col("references")).otherwise(own))
         .withColumn("nearest", F.array_min(F.transform("references", compare)))
     )
-    prose = F.col("nearest.far") <= F.when(by_words, MAX_DISTANCE).otherwise(MAX_CHAR_DISTANCE)
+    limit = F.when(by_words, MAX_DISTANCE).when(F.col("foreign"), MAX_FOREIGN_CHAR_DISTANCE).otherwise(MAX_CHAR_DISTANCE)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & prose).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(F.col("nearest.far") <= limit, F.lit(False))).alias("kept"),
         F.col("nearest.chars").alias("char_distance"), F.col("nearest.words").alias("word_distance"),
     )
