@@ -306,6 +306,14 @@ def test_fingerprints_locate_edits(spark, docs):
         assert marks.setdefault(r.text or "", r.mark) == r.mark
 
 
+def test_next_rows_of_keys_beyond_double_precision(spark):
+    rng = random.Random(11)
+    keys = sorted({rng.randrange(-(2**63), 2**63) for _ in range(400)} | {2**63 - 1 - i for i in range(50)}, reverse=True)
+    frame = spark.createDataFrame([(k, str(k)) for k in keys], "id long, name string").repartition(3)
+    got = {r.id: r.next_name for r in merkle.with_next(frame, "id", ["name"], 16).collect()}
+    assert got == {k: str(keys[(at + 1) % len(keys)]) for at, k in enumerate(keys)}
+
+
 def test_chats_keep_the_longest_snapshots(spark):
     turns = ["hi", "hello", "how", "fine", "bye"]
 

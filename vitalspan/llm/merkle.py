@@ -82,6 +82,17 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
     )
 
 
+def _range_of(key: str, heads: list[int]) -> Column:
+    """Position of the last of the descending `heads` at or above the key, by binary search."""
+    steps = [2**i for i in reversed(range(len(heads).bit_length()))]
+    firsts = F.array(*map(F.lit, heads))
+    return F.aggregate(
+        F.array(*map(F.lit, steps)),
+        F.lit(0),
+        lambda low, step: F.when(F.get(firsts, low + step) >= F.col(key), low + step).otherwise(low),
+    )
+
+
 def with_next(frame: DataFrame, key: str, columns: list[str], buckets: int) -> DataFrame:
     """Adds `next_<column>` from the row after, by descending `key`, first after last.
 
@@ -94,15 +105,12 @@ def with_next(frame: DataFrame, key: str, columns: list[str], buckets: int) -> D
     top = ranked.agg(F.max("_at")).first()[0]
     shares = [i / buckets for i in range(1, buckets)]
     cuts = ranked.approxQuantile("_at", shares, 0.2 / buckets) if top is not None and shares else []
-    heads = sorted({top if top is not None else 0, *(int(c) for c in cuts)}, reverse=True)
-    steps = [2**i for i in reversed(range(len(heads).bit_length()))]
-    firsts = F.array(*map(F.lit, heads))
-    # Binary search: the last head at or above the key.
-    bucket = F.aggregate(
-        F.array(*map(F.lit, steps)),
-        F.lit(0),
-        lambda low, step: F.when(F.get(firsts, low + step) >= F.col("_at"), low + step).otherwise(low),
-    )
+    heads = sorted({top if top is not None else 0, *(min(int(c), top) for c in cuts)}, reverse=True)
+    if cuts:
+        # Cuts are doubles, which miss large keys: the greatest key of each range is exact.
+        greatest = ranked.groupBy(_range_of("_at", heads).alias("range")).agg(F.max("_at").alias("head"))
+        heads = sorted((row["head"] for row in greatest.collect()), reverse=True)
+    firsts, bucket = F.array(*map(F.lit, heads)), _range_of("_at", heads)
     here = F.struct(F.col("_bucket").alias("bucket"), F.lit(0).alias("copy"))
     before = F.struct(
         F.when(F.col("_bucket") > 0, F.col("_bucket") - 1).otherwise(len(heads) - 1).alias("bucket"), F.lit(1).alias("copy")
