@@ -82,6 +82,30 @@ def test_token_counts_equal_the_library(docs, name):
     assert got == Counter((i, len((t or "").encode()), len(encode(t)) if t else 0) for i, t in odd_texts())
 
 
+def test_each_distinct_pre_token_is_counted_once(spark, tmp_path, monkeypatch):
+    log = str(tmp_path / "counted")
+
+    class Logged(tokens.TokenizerFile):
+        def part_encoders(self):
+            def logged(encode, mark):
+                def run(part):
+                    with open(log, "a") as out:
+                        out.write(f"{mark}{part}\n")
+                    return encode(part)
+
+                return run
+
+            first, rest = super().part_encoders()
+            return logged(first, "^"), logged(rest, " ")
+
+    monkeypatch.setattr(tokens, "TokenizerFile", Logged)
+    texts = [" ".join(WORDS[i % 3 :]) for i in range(40)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert len(tokens.count_tokens(frame, tokenizer("byte_bpe_50k.json"), 1024).collect()) == len(texts)
+    with open(log) as lines:
+        assert sorted(lines.read().splitlines()) == sorted({f"^{w}" for w in WORDS[:3]} | {f" {w}" for w in WORDS[1:]})
+
+
 def test_packing_places_every_piece_once_without_gaps(docs):
     rows = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), size=256).collect()
     counts = {(r.doc_id, r.n_tokens) for r in tokens.count_tokens(docs, tokenizer("byte_bpe_50k.json"), 256).collect()}

@@ -2,24 +2,33 @@
 
 For counting, a text is cut into pre-tokens at places no token can cross (a
 space that follows a visible character). Corpora repeat their pre-tokens, so
-each task counts the pieces of a distinct pre-token once and joins that to
-the pre-token frequencies of its documents.
+the pieces of each distinct pre-token of the corpus are counted once, and the
+counts are joined to the pre-tokens of the documents. Documents go in blocks
+that list a pre-token once, which keeps that join small.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
 import re
-from collections import Counter
+import zlib
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspan.llm.texts import map_chunks, utf8
+from vitalspan.llm.texts import ROWS_AT_ONCE, utf8
+from vitalspan.session import run_folder
 
-#: Distinct pre-tokens a task remembers before it starts afresh (about 100 MB).
-REMEMBERED = 400_000
+#: Characters of text in a block, about.
+BLOCK = 16 << 20
+#: Groups of pre-tokens, by hash, that are counted apart.
+GROUPS = 512
 
 # Split pattern of byte-level BPE with `use_regex`.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -113,48 +122,118 @@ def _byte_level_encoder(spec: dict):
     return encode
 
 
-class _Remembered(dict):
-    """Values by pre-token, each worked out when first asked for."""
+class _Places(dict):
+    """Places of a block's distinct pre-tokens: GROUPS * place in the group + group."""
 
-    def __init__(self, work_out):
+    def __init__(self) -> None:
         super().__init__()
-        self.work_out = work_out
+        self.groups: list[list[str]] = [[] for _ in range(GROUPS)]
 
-    def __missing__(self, part: str):
-        value = self[part] = self.work_out(part)
-        return value
+    def __missing__(self, part: str) -> int:
+        group = zlib.crc32(part.encode()) % GROUPS
+        place = self[part] = GROUPS * len(self.groups[group]) + group
+        self.groups[group].append(part)
+        return place
 
-    def trim(self) -> None:
-        if len(self) > REMEMBERED:
-            self.clear()
 
+def _packed(value) -> bytes:
+    import zstandard
 
-def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
-    """Token count of every text: doc_id, n_bytes, n_tokens, over_limit.
+    return zstandard.compress(pickle.dumps(value))
+
+
+def _unpacked(value: bytes):
+    import zstandard
+
+    return pickle.loads(zstandard.decompress(value))
+
+
+def _in_blocks(docs: DataFrame, file: TokenizerFile) -> DataFrame:
+    """Documents as places of their pre-tokens, and the pre-tokens: block, group, content.
 
-    Pieces are counted once per distinct pre-token of a task and joined to
-    each document's pre-token frequencies; token ids are never kept. One row
-    per input row, repeated rows included; a null or empty text has 0 tokens;
-    a null id stays null; other columns are ignored.
+    Rows without a group hold ids, bytes, pre-tokens per document and places;
+    the others hold the distinct pre-tokens of a block and group, in order. A
+    pre-token starts with "^" at the start of a text and with its space elsewhere.
     """
-    file = TokenizerFile(tokenizer)
 
-    def start():
-        first, rest = file.part_encoders()
-        pieces = _Remembered(lambda part: len(rest(part)))
+    def run(batches):
+        def rows(groups: list, contents: list) -> pa.RecordBatch:
+            columns = [pa.array([block] * len(groups), pa.int64()), pa.array(groups, pa.int32()), pa.array(contents, pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["block", "group", "content"])
+
+        def lists() -> pa.RecordBatch:
+            filled = [group for group in range(GROUPS) if places.groups[group]]
+            return rows(filled, [_packed(places.groups[group]) for group in filled])
+
+        block, places, size = TaskContext.get().partitionId() << 32, _Places(), 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                ids, texts = (column.to_pylist() for column in batch.slice(at, ROWS_AT_ONCE).columns)
+                found, ends = [], []
+                for text in texts:
+                    if text:
+                        head, rest = file.pre_tokens(text)
+                        found += sorted([places["^" + head], *(places[" " + part] for part in rest)])
+                        size += len(text)
+                    ends.append(len(found))
+                # Sorted places pack best as steps, all low bytes first.
+                spread = np.diff(np.array(found, np.int32), prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+                yield rows([None], [_packed((ids, [len(utf8(t)) for t in texts], ends, spread))])
+                if size > BLOCK:
+                    yield lists()
+                    block, places, size = block + 1, _Places(), 0
+        yield lists()
+
+    return docs.select("doc_id", "text").mapInArrow(run, "block long, group int, content binary")
 
-        def count(text: str | None) -> int:
-            if not text:
-                return 0
-            head, parts = file.pre_tokens(text)
-            pieces.trim()
-            return len(first(head)) + sum(n * pieces[part] for part, n in Counter(parts).items())
 
-        return lambda ids, texts: {
-            "doc_id": ids,
-            "n_bytes": [len(utf8(t)) for t in texts],
-            "n_tokens": [count(t) for t in texts],
-        }
+def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
+    """Token count of every text: doc_id, n_bytes, n_tokens, over_limit.
 
-    counted = map_chunks(docs.select("doc_id", "text"), start, "doc_id long, n_bytes long, n_tokens long")
+    Pieces are counted once per distinct pre-token and joined to the
+    pre-tokens of each document; token ids are never kept. One row per input
+    row, repeated rows included; a null or empty text has 0 tokens; a null id
+    stays null; other columns are ignored.
+    """
+    file = TokenizerFile(tokenizer)
+    packed, folder = _in_blocks(docs, file), run_folder(docs.sparkSession, "token-blocks")
+    packed.write.option("compression", "none").parquet(folder)
+    blocks = docs.sparkSession.read.schema(packed.schema).parquet(folder)
+    encoders = []  # made once per task
+
+    def count_pieces(lists: pd.DataFrame) -> pd.DataFrame:
+        if not encoders:
+            encoders.extend(file.part_encoders())
+        first, rest = encoders
+        pieces: dict[str, int] = {}
+        answers = []
+        for content in lists["content"]:
+            parts = _unpacked(content)
+            for part in parts:
+                if part not in pieces:
+                    pieces[part] = len((first if part[0] == "^" else rest)(part[1:]))
+            answers.append(_packed(np.array([pieces[part] for part in parts], np.int64)))
+        return pd.DataFrame({"of": lists["block"], "group": lists["group"], "pieces": answers})
+
+    def count(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        answers = {group: _unpacked(pieces) for group, pieces in zip(known["group"], known["pieces"], strict=True)}
+        pieces = np.zeros((max(map(len, answers.values()), default=0), GROUPS), np.int64)
+        for group, counts in answers.items():
+            pieces[: len(counts), group] = counts
+        pieces, counted = pieces.ravel(), []
+        for content in block["content"]:
+            ids, n_bytes, ends, spread = _unpacked(content)
+            places = np.cumsum(np.frombuffer(spread, np.uint8).reshape(4, -1).T.copy().view(np.int32))
+            sums = np.append(0, np.cumsum(pieces[places]))[ends]
+            counted.append(pd.DataFrame({
+                "doc_id": pd.array(ids, "Int64"), "n_bytes": n_bytes, "n_tokens": np.diff(sums, prepend=0),
+            }))
+        return pd.concat(counted)
+
+    answers = blocks.where("group is not null").groupBy("group").applyInPandas(
+        count_pieces, "of long, group int, pieces binary"
+    )
+    counted = blocks.where("group is null").groupBy("block").cogroup(answers.groupBy("of")).applyInPandas(
+        count, "doc_id long, n_bytes long, n_tokens long"
+    )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
