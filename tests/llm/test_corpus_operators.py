@@ -106,6 +106,12 @@ def test_each_distinct_pre_token_is_counted_once(spark, tmp_path, monkeypatch):
         assert sorted(lines.read().splitlines()) == sorted({f"^{w}" for w in WORDS[:3]} | {f" {w}" for w in WORDS[1:]})
 
 
+def test_bytes_that_are_nearly_sure_still_cost(spark):
+    frame = spark.createDataFrame([(1, "a" * 50_000), (2, "a" * 10_000), (3, "a" * 20_000)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in ppm.score_texts(frame, F.col("doc_id") > 1).collect()}
+    assert score[3] - score[2] == pytest.approx(10_000 * math.log10((49_995 - 0.5) / 49_996), rel=1e-3)
+
+
 def test_packing_places_every_piece_once_without_gaps(docs):
     rows = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), size=256).collect()
     counts = {(r.doc_id, r.n_tokens) for r in tokens.count_tokens(docs, tokenizer("byte_bpe_50k.json"), 256).collect()}

@@ -31,8 +31,6 @@ ORDER = 5
 BLOCK = 16 << 20
 #: UTF-8 bytes of text whose contexts a task holds at once, about.
 SLICE = 2 << 20
-#: Costs of bytes are kept as whole steps of 1 / STEPS, which pack well.
-STEPS = 4096
 #: The token that ends a text; no word holds a line end.
 END = b"\n"
 
@@ -237,12 +235,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def costs(group: pd.DataFrame) -> pd.DataFrame:
         value = byte_costs(group["key"].to_numpy(), group["learned"].to_numpy(), pairs)
-        return pd.DataFrame({"key": group["key"], "value": np.round(-value * STEPS).astype(np.int64)})
+        # Single precision packs better; doubles also hold the counts of words.
+        return pd.DataFrame({"key": group["key"], "value": value.astype(np.float32).astype(float)})
 
     before_last = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("pair")
     values = grams.groupBy(before_last).applyInPandas(
-        costs, "key long, value long"
-    ).union(learned.where(IS_WORD).where("learned > 0").select("key", "learned"))
+        costs, "key long, value double"
+    ).union(learned.where(IS_WORD).where("learned > 0").select("key", F.col("learned").cast("double")))
     answers = listed.join(values, "key").select("block", "key", "value")
 
     total, kinds = tokens
@@ -259,14 +258,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         def scored(texts: list[list[bytes]]) -> None:
             """Adds the rows of texts, given as their words."""
             numbers, sizes = _grams([b" ".join(words) for words in texts])
-            steps = np.add.reduceat(values[keys.get_indexer(numbers)], np.cumsum(sizes) - sizes)
+            costs = np.add.reduceat(values[keys.get_indexer(numbers)], np.cumsum(sizes) - sizes)
             words = list(set().union(*texts))
             count = values[keys.get_indexer(_hashes(words))]
             base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
             of = dict(zip(words, zip((count > 0).tolist(), base.tolist(), strict=True), strict=True))
-            for tokens, cost in zip(texts, steps.tolist(), strict=True):
+            for tokens, cost in zip(texts, costs.tolist(), strict=True):
                 known_words, base_costs = zip(*map(of.__getitem__, tokens), strict=True)
-                rows.append((len(tokens), sum(known_words), total, math.fsum(base_costs), -cost / STEPS))
+                rows.append((len(tokens), sum(known_words), total, math.fsum(base_costs), cost))
 
         ids, flags, rows, waiting, size = [], [], [], [], 0
         for run in block["rows"]:
