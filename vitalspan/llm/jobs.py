@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspan.llm import chat, merkle, packing, pieces, ppm, quality, simhash, suffixes, tokens
+from vitalspan.llm import chat, exactdup, merkle, packing, pieces, ppm, quality, simhash, suffixes, tokens
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +53,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, tables_dir), shingle=3, max_bits=3)
 
 
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document whose texts are equal but for white space, and the one to keep."""
+    return exactdup.exact_duplicates(_documents(spark, tables_dir))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every byte of a 400-byte string that occurs twice in the corpus."""
     return suffixes.remove_repeated_passages(_documents(spark, tables_dir), length=400).drop("text")
