@@ -57,22 +57,21 @@ def _contract(active: DataFrame, bit: int) -> tuple[DataFrame, DataFrame, DataFr
     `up_leaves` and `up_saved` hold what was taken out between a node and its
     present parent.
     """
-    kids = active.where("parent is not null").groupBy("parent").agg(F.count("*").alias("n_kids"))
+    kids = active.where("parent is not null").groupBy("parent").agg(F.count("*").alias("n_kids"), F.min("node").alias("kid"))
     counted = active.join(kids.withColumnRenamed("parent", "node"), "node", "left").checkpoint()
     leaves = counted.where("n_kids is null")
     inner = counted.where("n_kids is not null")
     # Of a node and its child, never both leave: the child could leave only if its own bit is set.
     leaving = f"n_kids = 1 and parent is not null and (shiftright(depth, {bit}) & 1) = 1"
     chained = inner.where(leaving).select(
-        F.col("node").alias("above"), F.col("parent").alias("grand"), "leaves", "saved",
+        F.col("node").alias("above"), F.col("kid").alias("node"), F.col("parent").alias("grand"), "leaves", "saved",
         F.col("up_leaves").alias("above_leaves"), F.col("up_saved").alias("above_saved"),
     )
     taken = chained.join(
         inner.where(f"not ({leaving})").select(
-            "node", F.col("parent").alias("above"), F.col("up_leaves").alias("between_leaves"),
-            F.col("up_saved").alias("between_saved"),
+            "node", F.col("up_leaves").alias("between_leaves"), F.col("up_saved").alias("between_saved")
         ),
-        "above",
+        "node",
     ).checkpoint()
 
     none, zero = F.lit(None).cast("long"), F.lit(0).cast("long")
