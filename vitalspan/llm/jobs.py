@@ -60,7 +60,7 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every byte of a 400-byte string that occurs twice in the corpus."""
-    return suffixes.remove_repeated_passages(_documents(spark, tables_dir), length=400).drop("text")
+    return suffixes.remove_repeated_passages(_documents(spark, tables_dir), length=400)
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ BLOCK = 1 << 20
 #: Bytes of text that one suffix array holds. The text of a larger key is dealt
 #: to several; one window of each kind they find then meets those of the others.
 SORTED_TOGETHER = 1 << 19
+#: Windows of such dealt texts that one task compares, at 48 bytes each.
+WINDOWS_TOGETHER = 1 << 22
 #: Never a byte of UTF-8 text, so no window that holds it equals a real one.
 GAP = 0xFF
 
@@ -299,7 +301,8 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     arrays = F.ceil(F.col("bytes") / SORTED_TOGETHER)
     deal = F.when(arrays > 1, F.pmod("content", arrays)).cast("int").alias("deal")
     differing = kinds.where("kinds > 1").select("one.*", "bucket", deal, "content")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = kinds.where("kinds > 1").where(F.col("bytes") > SORTED_TOGETHER).agg(F.sum("one.windows")).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-dealt // WINDOWS_TOGETHER))
     by_key = _cut_out(differing, texts, length).repartition("bucket", "deal").sortWithinPartitions("bucket", "deal")
     sorted_ranges = by_key.mapInArrow(_sorted_ranges(length, parts), f"{RANGES}, part int, windows binary").checkpoint()
     met_ranges = sorted_ranges.where("part is not null").groupBy("part").applyInPandas(_met_ranges, RANGES)
