@@ -39,15 +39,19 @@ def window_join(readings: DataFrame, anchors: DataFrame, start: str = "t0",
 
     `broadcast_anchors` ships the anchor side to every task, so the reading
     side is never shuffled; callers set it only after checking the anchor
-    count against a bound. Otherwise the join shuffles on (key, day) and
-    adaptive execution may still pick a broadcast from runtime sizes."""
+    count against a bound. Otherwise the join shuffles on (key, day), where
+    readings from a `ReadingStore` stay in their buckets, and adaptive
+    execution may still pick a broadcast from runtime sizes. A `day` column of
+    the readings must be the day of `time_col`."""
     bounded = window_bounds(anchors, start, length)
     anchor_days = bounded.withColumn(
         "_day", F.explode(F.sequence(F.to_date(start), F.to_date("window_end")))
     )
     if broadcast_anchors:
         anchor_days = F.broadcast(anchor_days)
-    r = readings.withColumn("_day", F.to_date(time_col))
+    # Stored readings already have their day, by which they are bucketed.
+    stored = "day" in readings.columns
+    r = readings.withColumnRenamed("day", "_day") if stored else readings.withColumn("_day", F.to_date(time_col))
     joined = r.join(anchor_days, [key, "_day"]).filter(
         (F.col(time_col) >= F.col(start)) & (F.col(time_col) <= F.col("window_end"))
     )

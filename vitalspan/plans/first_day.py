@@ -69,8 +69,7 @@ def gradient_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_paco2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PaCO2 in force at each PaO2 reading (same time allowed)."""
-    a = _pipe(spark, tables_dir).aligned_gas
-    return a.select(*KEYS, "ts", "pao2", "paco2_ts", "paco2")
+    return _pipe(spark, tables_dir).latest_paco2
 
 
 def prior_fio2(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def touched_records(p: FirstDayPipeline, since: dt.datetime | None) -> DataFrame
     of their first-day windows. Readings can share the time of the last one
     processed and land later, so that time counts as new again; without a
     time, all readings are new."""
-    fresh = p.readings()
+    fresh = p.readings(in_windows=True)
     if since is not None:
         fresh = fresh.filter(F.col("arrival") >= F.lit(since).cast("timestamp_ntz"))
     return p.windowed(fresh).select(*KEYS).distinct()

@@ -7,9 +7,10 @@ in [t0, t0 + 24 h] -> extremes, gas series, as-of aligned gradients.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspan.functions.values import DECIMAL
@@ -18,7 +19,7 @@ from vitalspan.operators.asof import Lookup, asof_join
 from vitalspan.operators.extremes import extreme_columns
 from vitalspan.operators.readings import valid_readings
 from vitalspan.operators.vocabulary import EXTREME_LAB_CONCEPTS, VITAL_CONCEPTS, Vocabulary
-from vitalspan.operators.windows import window_join
+from vitalspan.operators.windows import FIRST_DAY, window_join
 from vitalspan.session import configured_work_dir
 from vitalspan.sources.tables import ClinicalTables
 
@@ -83,12 +84,15 @@ class FirstDayPipeline:
 
     `records`, when given, restricts the anchors (and so every feature) to
     the (link_id, record_id) pairs it holds, for incremental refreshes.
+    `stored`, when given, holds the valid readings of the tables, which are
+    then not read themselves.
     """
 
-    def __init__(self, tables: ClinicalTables, records: DataFrame | None = None):
+    def __init__(self, tables: ClinicalTables, records: DataFrame | None = None, stored: DataFrame | None = None):
         self.tables = tables
         self.spark = tables.spark
         self.records = records
+        self.stored = stored
         self._shared_windows: DataFrame | None = None
 
     @classmethod
@@ -97,7 +101,7 @@ class FirstDayPipeline:
 
     def restricted_to(self, records: DataFrame) -> "FirstDayPipeline":
         """The same pipeline computing only the given records' features."""
-        return FirstDayPipeline(self.tables, records)
+        return FirstDayPipeline(self.tables, records, self.stored)
 
     # ---- cohort and anchors -------------------------------------------
     @cached_property
@@ -136,10 +140,10 @@ class FirstDayPipeline:
             anchors = anchors.join(self.records.select(*KEYS).distinct(), KEYS, "left_semi")
         if configured_work_dir(self.spark) is not None:
             # Cohort-sized: materialised once in the shared checkpoint folder,
-            # reused by every branch of the job, and counted for the
-            # broadcast decision.
+            # reused by every branch of the job, counted for the broadcast
+            # decision, and its range of times bounds the reading scans.
             anchors = anchors.checkpoint(eager=True)
-            self._anchor_rows = anchors.count()
+            self._anchor_rows, *self._anchor_times = anchors.agg(F.count(F.lit(1)), F.min("t0"), F.max("t0")).first()
         return anchors
 
     @property
@@ -163,12 +167,43 @@ class FirstDayPipeline:
 
     # ---- readings in the first-day windows -----------------------------
     def readings(self, flowsheet_concepts=None, lab_concepts=None,
-                 include_flowsheet: bool = True, include_labs: bool = True) -> DataFrame:
+                 include_flowsheet: bool = True, include_labs: bool = True, in_windows: bool = False) -> DataFrame:
+        """Valid readings of the given concepts. With `in_windows`, the scans
+        leave out times before the first window and after the last."""
+        within = self.in_any_window("ts") if in_windows else F.lit(True)
+        if self.stored is not None:
+            keep = self._chosen(flowsheet_concepts, lab_concepts, include_flowsheet, include_labs)
+            return self.stored.filter(within & keep)
         return valid_readings(
-            self.tables.flowsheet, self.tables.lab_results, self.vocab,
+            self.tables.flowsheet.filter(within) if include_flowsheet else None,
+            self.tables.lab_results.filter(within) if include_labs else None, self.vocab,
             flowsheet_concepts, lab_concepts, include_flowsheet, include_labs,
         )
 
+    def in_any_window(self, time_col: str) -> Column:
+        """True from the first anchor to a day after the last, as literals that
+        reach the scan. Readings count by whole seconds, so one a fraction after
+        the last window's end still counts."""
+        _ = self.anchors
+        times = getattr(self, "_anchor_times", None)
+        if times is None:
+            return F.lit(True)
+        if times[0] is None:
+            return F.lit(False)
+        first, last = times[0], times[1] + FIRST_DAY + timedelta(seconds=1)
+        return F.col(time_col).between(*(F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (first, last)))
+
+    @staticmethod
+    def _chosen(flowsheet_concepts, lab_concepts, include_flowsheet: bool, include_labs: bool) -> Column:
+        """True for rows of valid readings that come from a given source and concept."""
+        keep = F.lit(False)
+        for wanted, source, concepts in ((include_flowsheet, "flowsheet", flowsheet_concepts),
+                                         (include_labs, "lab", lab_concepts)):
+            if wanted:
+                own = F.col("source") == source
+                keep = keep | (own & F.col("concept").isin(list(concepts)) if concepts else own)
+        return keep
+
     def windowed(self, readings: DataFrame) -> DataFrame:
         """Readings paired with every anchor whose 24-hour window holds them."""
         return window_join(readings, self.anchors.select(*KEYS, "patient_id", "encounter_id", "t0"),
@@ -176,7 +211,7 @@ class FirstDayPipeline:
 
     @cached_property
     def first_day_readings(self) -> DataFrame:
-        return self.windowed(self.readings())
+        return self.windowed(self.readings(in_windows=True))
 
     def share_windows(self) -> "FirstDayPipeline":
         """Computes the first-day readings of all concepts once, writes them
@@ -189,16 +224,10 @@ class FirstDayPipeline:
     def windowed_readings(self, flowsheet_concepts=None, lab_concepts=None,
                           include_flowsheet: bool = True, include_labs: bool = True) -> DataFrame:
         """Valid readings of the given concepts inside the first-day windows."""
+        chosen = (flowsheet_concepts, lab_concepts, include_flowsheet, include_labs)
         if self._shared_windows is None:
-            return self.windowed(self.readings(flowsheet_concepts, lab_concepts, include_flowsheet, include_labs))
-        keep = F.lit(False)
-        if include_flowsheet:
-            fs = F.col("source") == "flowsheet"
-            keep = keep | (fs & F.col("concept").isin(list(flowsheet_concepts)) if flowsheet_concepts else fs)
-        if include_labs:
-            lab = F.col("source") == "lab"
-            keep = keep | (lab & F.col("concept").isin(list(lab_concepts)) if lab_concepts else lab)
-        return self._shared_windows.filter(keep)
+            return self.windowed(self.readings(*chosen, in_windows=True))
+        return self._shared_windows.filter(self._chosen(*chosen))
 
     # ---- features ------------------------------------------------------
     def extremes_of(self, windowed: DataFrame, concepts, with_min=None) -> DataFrame:
@@ -266,6 +295,12 @@ class FirstDayPipeline:
         the reading tables are scanned once."""
         return align_gas(self.gas_series.checkpoint())
 
+    @cached_property
+    def latest_paco2(self) -> DataFrame:
+        """Each PaO2 row with the PaCO2 in force, from the lab results alone."""
+        gas = self.gas_rows_of(self.windowed_readings(lab_concepts=GAS_LAB_CONCEPTS, include_flowsheet=False))
+        return align_gas(gas.distinct().checkpoint()).select(*KEYS, "ts", "pao2", "paco2_ts", "paco2")
+
     @cached_property
     def aligned_gradients(self) -> DataFrame:
         return gradients_of(self.aligned_gas)
