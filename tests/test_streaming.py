@@ -105,3 +105,15 @@ def test_late_alerts_exactly_once(spark, split_dirs):
         .distinct()
     )
     assert spark_rows(alerts) == spark_rows(want)
+
+
+def test_streamed_gradients_of_an_empty_cohort(spark, split_dirs, tmp_path):
+    """Without anchors no reading counts, and the result is an empty table."""
+    src = split_dirs[0]
+    tables = str(tmp_path / "tables")
+    _split_tables(src, tables, PARTS, set())
+    cohort = os.path.join(tables, "cohort_records.parquet")
+    pq.write_table(pq.read_table(os.path.join(src, "cohort_records.parquet")).slice(0, 0), cohort)
+    result = jobs.gradients_stream(spark, tables, jobs.StreamRun(str(tmp_path / "run")))
+    assert result.columns == first_day.aligned_gradients(spark, src).columns
+    assert result.count() == 0

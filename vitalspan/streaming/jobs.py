@@ -23,11 +23,11 @@ from vitalspan.plans.pipeline import (
     GAS_LAB_CONCEPTS,
     KEYS,
     FirstDayPipeline,
-    align_gas,
     gradients_of,
 )
 from vitalspan.plans.reference_ctes import FIRST_DAY_CTES_SQL
 from vitalspan.session import run_folder
+from vitalspan.streaming.gas_state import aligned_gas_stream
 from vitalspan.streaming.sinks import BatchPartitionedTable, KeyedResultTable
 from vitalspan.streaming.sources import stream_table
 
@@ -55,6 +55,14 @@ def _run_until_consumed(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _keep_result(changes: DataFrame, keys: list[str], run: StreamRun) -> DataFrame:
+    """Consumes a stream of changed rows into a table, where they replace rows
+    with the same keys, and returns the table."""
+    table = KeyedResultTable(changes.sparkSession, run.output("result"), keys, changes.schema)
+    _run_until_consumed(changes.writeStream.outputMode("update").foreachBatch(table.merge), run.checkpoint)
+    return table.current()
+
+
 def stream_extremes(p: FirstDayPipeline, readings: DataFrame, concepts, run: StreamRun,
                     with_min=None) -> DataFrame:
     """Keeps per-record extremes of streamed readings current in a keyed
@@ -62,10 +70,7 @@ def stream_extremes(p: FirstDayPipeline, readings: DataFrame, concepts, run: Str
     concepts = list(concepts)
     agg = p.windowed(readings).groupBy(*KEYS).agg(*extreme_columns(concepts, with_min))
     agg = agg.select(*KEYS, *[F.col(c).cast(DECIMAL).alias(c) for c in agg.columns[2:]])
-    table = KeyedResultTable(p.spark, run.output("result"), KEYS)
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid))
-    _run_until_consumed(writer, run.checkpoint)
-    return table.current()
+    return _keep_result(agg, KEYS, run)
 
 
 def vital_extremes_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> DataFrame:
@@ -92,17 +97,12 @@ def icu_anchors_stream(spark: SparkSession, tables_dir: str, run: StreamRun) ->
     stays = p.record_stays.select("link_id", "record_id", "patient_id", "encounter_id")
     agg = events.join(stays, "encounter_id").groupBy("link_id", "record_id", "patient_id", "encounter_id").agg(
         F.min("ts").alias("t0"))
-    table = KeyedResultTable(spark, run.output("result"), ["link_id", "record_id", "encounter_id"])
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid))
-    _run_until_consumed(writer, run.checkpoint)
-    return table.current().select("link_id", "record_id", "patient_id", "encounter_id", "t0")
+    return _keep_result(agg, ["link_id", "record_id", "encounter_id"], run)
 
 
 def gradients_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> DataFrame:
     """Aligned gradients kept current as oxygen and blood-gas readings
-    stream in, in any order. Each batch appends its windowed gas rows and
-    re-aligns only the records it touched, so a late FiO2 or PaCO2 re-pairs
-    earlier PaO2 readings of its record."""
+    stream in, in any order."""
     p = FirstDayPipeline.open(spark, tables_dir)
     fs = stream_table(spark, tables_dir, "flowsheet", run.max_files_per_trigger)
     labs = stream_table(spark, tables_dir, "lab_results", run.max_files_per_trigger)
@@ -110,25 +110,7 @@ def gradients_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> Da
     gases = valid_readings(None, labs, p.vocab, lab_concepts=GAS_LAB_CONCEPTS, include_flowsheet=False)
     cols = ["patient_id", "concept", "ts", "value"]
     gas_rows = p.gas_rows(fio2.select(*cols).unionByName(gases.select(*cols)))
-
-    gas_table = BatchPartitionedTable(spark, run.output("gas_series"), bucket_by=KEYS)
-    result = KeyedResultTable(spark, run.output("result"), [*KEYS, "ts", "pao2"], replace_on=KEYS)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():  # no file would be written to read back
-            return
-        # The batch is computed once, into its own folder; the rest reads it back.
-        gas_table.write(batch.distinct(), batch_id)
-        written = gas_table.read_batch(batch_id)
-        touched = written.select(*KEYS).distinct()
-        # At most `buckets` values: prunes the re-read to the touched buckets.
-        buckets = [r[0] for r in written.select("bucket").distinct().collect()]
-        stored = gas_table.read().filter(F.col("bucket").isin(buckets))
-        gas = stored.select(*KEYS, "type", "ts", "value").join(touched, KEYS, "left_semi").distinct()
-        result.merge(gradients_of(align_gas(gas)), batch_id)
-
-    _run_until_consumed(gas_rows.writeStream.foreachBatch(on_batch), run.checkpoint)
-    return result.current().select(*KEYS, "ts", "pao2", "fio2", "paco2", "gradient")
+    return _keep_result(gradients_of(aligned_gas_stream(gas_rows)), KEYS, run)
 
 
 def late_alerts_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> DataFrame:

@@ -1,18 +1,17 @@
 """Idempotent micro-batch sinks over Parquet folders.
 
 Spark's Parquet sink only appends. For result tables that change (the
-latest extremes of a record), each micro-batch writes a complete new
-snapshot named by its batch id: a batch replayed after a restart rewrites
-its own snapshot instead of adding rows, and readers take the newest
-committed one.
+latest extremes of a record), each micro-batch writes a new version named by
+its batch id: a batch replayed after a restart rewrites its own version
+instead of adding rows, and readers take the newest committed one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vitalspan.operators.store import committed, latest_snapshot
+from vitalspan.operators.keyed_store import KeyedStore
 
 
 def batch_snapshot_name(batch_id: int) -> str:
@@ -20,70 +19,36 @@ def batch_snapshot_name(batch_id: int) -> str:
 
 
 class KeyedResultTable:
-    """A table of rows keyed by `keys`; a batch replaces the rows whose
-    `replace_on` columns (default: the keys) appear in the batch."""
+    """A result table of rows of `schema`; a batch replaces the rows whose
+    `keys` appear in it, and rewrites only the buckets that hold them."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], replace_on: list[str] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.replace_on = replace_on or keys
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType):
+        self.store = KeyedStore(spark, root, keys, schema)
 
-    def current(self) -> DataFrame | None:
-        path = latest_snapshot(self.spark, self.root)
-        return self.spark.read.parquet(path) if path else None
+    def current(self) -> DataFrame:
+        return self.store.current()
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        name = batch_snapshot_name(batch_id)
-        target = f"{self.root}/{name}"
-        if committed(self.spark, target):
-            return
-        previous = latest_snapshot(self.spark, self.root, before=name)
-        if not previous:
-            batch.write.mode("overwrite").parquet(target)
-            return
-        # The batch is read twice (its keys and its rows); persisting it runs
-        # the stateful step that produced it once per micro-batch.
-        batch = batch.persist()
-        try:
-            old = self.spark.read.parquet(previous)
-            touched = batch.select(*self.replace_on).distinct()
-            merged = old.join(touched, self.replace_on, "left_anti").unionByName(batch)
-            merged.write.mode("overwrite").parquet(target)
-        finally:
-            batch.unpersist()
+        self.store.upsert(batch, self.store.new_version(batch_snapshot_name(batch_id)))
 
 
 class BatchPartitionedTable:
     """An append-only table whose rows are written per batch id into
-    `batch_id=<n>` folders; a replayed batch overwrites its own folder.
-    With `bucket_by`, rows are further split into `bucket=<b>` folders by a
-    hash of those columns, so a reader can prune to the buckets it needs."""
+    `batch_id=<n>` folders; a replayed batch overwrites its own folder."""
 
-    def __init__(self, spark: SparkSession, root: str, bucket_by: list[str] | None = None,
-                 buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bucket_by = bucket_by
-        self.buckets = buckets
-
-    def bucket_of(self, *cols) -> "F.Column":
-        return F.pmod(F.hash(*cols), F.lit(self.buckets))
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        target = self.batch_path(batch_id)
-        if self.bucket_by:
-            rows.withColumn("bucket", self.bucket_of(*self.bucket_by)).write.mode("overwrite").partitionBy(
-                "bucket").parquet(target)
-        else:
-            rows.write.mode("overwrite").parquet(target)
+        rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows one batch wrote (with `bucket` when bucketed): jobs that
-        need a batch again read this copy instead of recomputing it."""
+        """The rows one batch wrote: jobs that need a batch again read this
+        copy instead of recomputing it."""
         return self.spark.read.parquet(self.batch_path(batch_id))
 
     def read(self, schema: str | None = None) -> DataFrame:
