@@ -17,6 +17,11 @@ _FED_TEXT_FIELDS = [
     "aao2_max", "arf", "immuno_score",
 ]
 
+_SCORE_TEXT_FIELDS = [
+    "age_score", "temp_score", "map_score", "hr_score", "rr_score", "gcs_score", "o2_score", "pha_score",
+    "na_score", "k_score", "cr_score", "hct_score", "wbc_score", "score",
+]
+
 # Schema of each input table. Reading with a declared schema skips schema
 # inference (a pass over file footers) and fixes the types the jobs rely on.
 TABLE_SCHEMAS: dict[str, str] = {
@@ -44,6 +49,11 @@ TABLE_SCHEMAS: dict[str, str] = {
     "extract_files": "file_name string, body string",
     "vocabulary": "source string, label string, base string, panels array<string>, concept string",
     "project_fields": "project_id bigint, field_name string",
+    "record_entries": (
+        "record_id string, link_id bigint, mrn string, enrolled_at timestamp_ntz, "
+        + ", ".join(f"{f} string" for f in _SCORE_TEXT_FIELDS)
+    ),
+    "project_dictionary": "project_id bigint, field_name string, field_type string",
 }
 
 # Columns of each input table, in the order the library expects them.
