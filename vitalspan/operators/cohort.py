@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspan.operators.vocabulary import Vocabulary
+from vitalspan.operators.vocabulary import Vocabulary, tag_icu_locations
 
 # Encounter kinds a first-day ICU feature may come from.
 STAY_TYPE = "Hospital Stay"
@@ -97,10 +97,8 @@ def enrolment_encounter(linked: DataFrame, stays: DataFrame) -> DataFrame:
 
 def classify_care_level(located: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Located transfer events with level '8' (ICU) or '99' (other)."""
-    icu = vocab.is_icu(F.col("department"), F.col("service"), F.col("level_name"))
-    return located.withColumn(
-        "level", F.when(icu, F.lit(ICU_LEVEL)).otherwise(F.lit(OTHER_LEVEL))
-    )
+    level = F.when(F.col("in_icu"), F.lit(ICU_LEVEL)).otherwise(F.lit(OTHER_LEVEL))
+    return tag_icu_locations(located, vocab).withColumn("level", level).drop("in_icu")
 
 
 def care_events(coded: DataFrame, located: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -117,9 +115,7 @@ def care_events(coded: DataFrame, located: DataFrame, vocab: Vocabulary) -> Data
 def icu_events(coded: DataFrame, located: DataFrame, vocab: Vocabulary) -> DataFrame:
     """ICU transfer events of either log, before de-duplication."""
     c = coded.filter(F.col("level_code") == ICU_LEVEL).select("encounter_id", "ts")
-    loc = located.filter(
-        vocab.is_icu(F.col("department"), F.col("service"), F.col("level_name"))
-    ).select("encounter_id", "ts")
+    loc = tag_icu_locations(located, vocab).filter("in_icu").select("encounter_id", "ts")
     return c.unionByName(loc)
 
 

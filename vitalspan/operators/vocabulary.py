@@ -1,10 +1,11 @@
 """Label rules that map source labels to clinical concepts.
 
-The vocabulary is a small reference table (one row per label rule). It is
-read once, with a hard size bound, and turned into literal maps and `isin`
-lists. That keeps the mapping inside whole-stage codegen, pushes the label
-filter down into the Parquet scan of the large reading tables, and avoids a
-join against the vocabulary for every reading.
+The vocabulary has one row per label rule. The usual few dozen rules are read
+once and turned into literal maps and `isin` lists: the mapping stays inside
+whole-stage codegen and the label filter reaches the Parquet scan. A larger
+vocabulary is joined on the label instead. Spark sends it to every task if its
+size allows; otherwise it filters the scanned labels by a Bloom filter that it
+derives from the rules at run time, before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest vocabulary accepted; larger rule sets belong in a broadcast join.
-MAX_RULES = 20000
+from vitalspan.session import configured_work_dir, run_folder
+
+# Vocabularies of more rules than this are joined; each literal map is searched
+# from its start for every reading.
+MAX_LITERAL_RULES = 1000
 
 VITAL_CONCEPTS = ("temp", "map", "hr", "rr", "gcs")
 LAB_CONCEPTS = ("na", "k", "cr", "hct", "pha", "pao2", "paco2", "wbc")
@@ -33,15 +37,18 @@ class Rule:
 
 @dataclass
 class Vocabulary:
-    """Rules per source: 'flowsheet', 'lab', 'department', 'service', 'level'."""
+    """Rules per source: 'flowsheet', 'lab', 'department', 'service', 'level'.
+
+    `table` holds the rules instead where they are many."""
 
     rules: dict[str, list[Rule]] = field(default_factory=dict)
+    table: DataFrame | None = None
 
     @classmethod
     def from_frame(cls, vocabulary: DataFrame) -> "Vocabulary":
-        rows = vocabulary.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"vocabulary holds more than {MAX_RULES} rules")
+        rows = vocabulary.limit(MAX_LITERAL_RULES + 1).collect()
+        if len(rows) > MAX_LITERAL_RULES:
+            return cls(table=_distinct_rules(vocabulary))
         rules: dict[str, list[Rule]] = {}
         seen: dict[tuple[str, str], Rule] = {}
         for r in rows:
@@ -60,6 +67,13 @@ class Vocabulary:
             rules.setdefault(r["source"], []).append(rule)
         return cls(rules)
 
+    def joined(self, source: str, concepts: tuple[str, ...] | None = None) -> DataFrame:
+        """The table's rules of one source: (_label, _base, _panels, concept)."""
+        rules = self.table.filter(F.col("source") == source)
+        if concepts is not None:
+            rules = rules.filter(F.col("concept").isin(list(concepts)))
+        return rules.select(*[F.col(c).alias(f"_{c}") for c in ("label", "base", "panels")], "concept")
+
     def labels(self, source: str, concepts: tuple[str, ...] | None = None) -> list[str]:
         return sorted(
             r.label for r in self.rules.get(source, []) if concepts is None or r.concept in concepts
@@ -116,10 +130,68 @@ class Vocabulary:
         return out
 
 
+def _distinct_rules(vocabulary: DataFrame) -> DataFrame:
+    """Complete rules without repeats; fails if two rules differ for one label.
+
+    They are kept as a table in the work folder, if there is one: Spark derives
+    its filters from tables only.
+    """
+    rules = vocabulary.select("source", "label", "base", "panels", "concept").dropna(
+        subset=["source", "label", "concept"]).distinct()
+    clash = rules.groupBy("source", "label").count().filter("count > 1").first()
+    if clash:
+        raise ValueError(f"conflicting rules for {clash['source']!r} label {clash['label']!r}")
+    spark = vocabulary.sparkSession
+    if configured_work_dir(spark) is None:
+        return rules
+    folder = run_folder(spark, "vocabulary")
+    rules.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _qualified(base: Column, panel: Column) -> Column:
+    """True where a joined lab rule's base and panels accept the row's."""
+    base_ok = F.col("_base").isNull() | (base == F.col("_base"))
+    panel_ok = F.col("_panels").isNull() | F.coalesce(F.array_contains("_panels", panel), F.lit(False))
+    return F.coalesce(base_ok & panel_ok, F.lit(False))
+
+
+def tag_flowsheet_labels(flowsheet: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """All flowsheet rows with the concept of their label, NULL when no rule names it."""
+    if vocab.table is None:
+        return flowsheet.withColumn("concept", vocab.concept_of("flowsheet", F.col("label")))
+    rules = vocab.joined("flowsheet")
+    return flowsheet.join(rules, F.col("label") == F.col("_label"), "left").select(*flowsheet.columns, "concept")
+
+
+def tag_lab_labels(labs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """All lab rows with the concept of the rule that accepts them, or NULL."""
+    if vocab.table is None:
+        return labs.withColumn("concept", vocab.lab_concept(F.col("label"), F.col("base"), F.col("panel")))
+    concept = F.when(_qualified(F.col("base"), F.col("panel")), F.col("concept")).alias("concept")
+    return labs.join(vocab.joined("lab"), F.col("label") == F.col("_label"), "left").select(*labs.columns, concept)
+
+
+def tag_icu_locations(located: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Transfer events with `in_icu`: whether a location field names an ICU."""
+    fields = ("department", "service", "level_name")
+    if vocab.table is None:
+        return located.withColumn("in_icu", vocab.is_icu(*map(F.col, fields)))
+    found = located
+    for source, name in zip(ICU_SOURCES, fields):
+        labels = vocab.joined(source, ("icu",)).select(F.col("_label").alias(f"_{name}"))
+        found = found.join(labels, F.col(name) == F.col(f"_{name}"), "left")
+    named = F.coalesce(*[F.col(f"_{name}") for name in fields]).isNotNull()
+    return found.select(*located.columns, named.alias("in_icu"))
+
+
 def map_flowsheet_labels(flowsheet: DataFrame, vocab: Vocabulary,
                          concepts: tuple[str, ...] | None = None) -> DataFrame:
     """Flowsheet rows tagged with the concept their label names; the rest
-    are dropped. The `isin` prefilter reaches the Parquet scan."""
+    are dropped at the scan."""
+    if vocab.table is not None:
+        rules = vocab.joined("flowsheet", concepts)
+        return flowsheet.join(rules, F.col("label") == F.col("_label")).select(*flowsheet.columns, "concept")
     labels = vocab.labels("flowsheet", concepts)
     return (
         flowsheet.filter(F.col("label").isin(labels))
@@ -131,6 +203,9 @@ def map_flowsheet_labels(flowsheet: DataFrame, vocab: Vocabulary,
 def map_lab_labels(labs: DataFrame, vocab: Vocabulary,
                    concepts: tuple[str, ...] | None = None) -> DataFrame:
     """Lab rows tagged by test name, component and panel rules."""
+    if vocab.table is not None:
+        accepted = labs.join(vocab.joined("lab", concepts), F.col("label") == F.col("_label"))
+        return accepted.filter(_qualified(F.col("base"), F.col("panel"))).select(*labs.columns, "concept")
     labels = vocab.labels("lab", concepts)
     return (
         labs.filter(F.col("label").isin(labels))

@@ -13,6 +13,8 @@ from vitalspan.operators.vocabulary import (
     VITAL_CONCEPTS,
     map_flowsheet_labels,
     map_lab_labels,
+    tag_flowsheet_labels,
+    tag_lab_labels,
 )
 from vitalspan.plans.pipeline import FirstDayPipeline
 from vitalspan.plans.reference_ctes import FIRST_DAY_CTES_SQL, NUMERAL_REGEX_SQL
@@ -144,10 +146,8 @@ def unmapped_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels no rule maps, by volume, with a near match in the vocabulary
     after lower-casing and collapsing runs of spaces."""
     p = _pipe(spark, tables_dir)
-    fs = p.tables.flowsheet.withColumn("concept", p.vocab.concept_of("flowsheet", F.col("label")))
-    lb = p.tables.lab_results.withColumn(
-        "concept", p.vocab.lab_concept(F.col("label"), F.col("base"), F.col("panel"))
-    )
+    fs = tag_flowsheet_labels(p.tables.flowsheet, p.vocab)
+    lb = tag_lab_labels(p.tables.lab_results, p.vocab)
     rows = (
         fs.filter(F.col("concept").isNull()).select(F.lit("flowsheet").alias("source"), "label", "patient_id")
         .unionByName(lb.filter(F.col("concept").isNull()).select(F.lit("lab").alias("source"), "label", "patient_id"))
