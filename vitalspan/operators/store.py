@@ -51,7 +51,9 @@ def changed_cells(old: DataFrame, new: DataFrame, keys: list[str], fields: list[
     A row only in `new` counts its non-NULL fields."""
     o = old.select(*keys, *[F.col(f).alias(f"_old_{f}") for f in fields], F.lit(True).alias("_in_old"))
     n = new.select(*keys, *[F.col(f).alias(f"_new_{f}") for f in fields])
-    both = o.join(n, keys, "full")
+    # Only records that differ are taken apart into cells.
+    was, now = (F.array(*[F.col(f"{side}_{f}").cast("string") for f in fields]) for side in ("_old", "_new"))
+    both = o.join(n, keys, "full").filter(~was.eqNullSafe(now))
     cells = F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f"_old_{f}").cast("string").alias("old_value"),
                  F.col(f"_new_{f}").cast("string").alias("new_value"))

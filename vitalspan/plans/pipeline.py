@@ -132,10 +132,14 @@ class FirstDayPipeline:
     def icu_events(self) -> DataFrame:
         return co.icu_events(self.tables.care_events_coded, self.tables.care_events_located, self.vocab)
 
+    def found_anchors(self) -> DataFrame:
+        """The anchors before they are kept: the first ICU event of each record's stays."""
+        return co.icu_anchors(self.record_stays, co.first_icu_event(self.icu_events))
+
     @cached_property
     def anchors(self) -> DataFrame:
         """(link_id, record_id, patient_id, encounter_id, t0)."""
-        anchors = co.icu_anchors(self.record_stays, co.first_icu_event(self.icu_events))
+        anchors = self.found_anchors()
         if self.records is not None:
             anchors = anchors.join(self.records.select(*KEYS).distinct(), KEYS, "left_semi")
         if configured_work_dir(self.spark) is not None:
