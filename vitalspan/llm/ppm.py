@@ -31,6 +31,8 @@ ORDER = 5
 BLOCK = 16 << 20
 #: UTF-8 bytes of text whose contexts a task holds at once, about.
 SLICE = 2 << 20
+#: Values that a task packs at once on their way back to the blocks.
+ANSWERS = 2_000_000
 #: The token that ends a text; no word holds a line end.
 END = b"\n"
 
@@ -208,6 +210,56 @@ def _listed(blocks: DataFrame) -> DataFrame:
     return blocks.mapInPandas(run, "block long, key long, learned long")
 
 
+def _packed_answers(answers: DataFrame) -> DataFrame:
+    """Values in runs of up to ANSWERS, packed for each block: (block, packed).
+
+    Keys are in order and stored as steps, bytes of one weight side by side,
+    which compresses to half of what the rows take.
+    """
+
+    def pack(blocks: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
+        import zstandard
+
+        order = np.lexsort((keys, blocks))
+        numbers, starts = np.unique(blocks[order], return_index=True)
+        runs = []
+        for part in np.split(order, starts[1:]):
+            key, value = keys[part], values[part]
+            words = int(np.searchsorted(key, 0))  # counts of words need double precision
+            columns = np.diff(key, prepend=0), value[:words], value[words:].astype(np.float32)
+            planes = [c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns]
+            runs.append(zstandard.compress(pickle.dumps((len(key), words, b"".join(planes)))))
+        return pd.DataFrame({"block": numbers, "packed": runs})
+
+    def run(batches):
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append([batch[name].to_numpy() for name in ("block", "key", "value")])
+            size += len(batch)
+            if size >= ANSWERS:
+                yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
+                waiting, size = [], 0
+        if size:
+            yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
+
+    return answers.mapInPandas(run, "block long, packed binary")
+
+
+def _unpacked_answers(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of a packed run."""
+    import zstandard
+
+    n, words, raw = pickle.loads(zstandard.decompress(packed))
+
+    def column(start: int, count: int, kind: type) -> np.ndarray:
+        size = np.dtype(kind).itemsize
+        planes = np.frombuffer(raw, np.uint8, count * size, start).reshape(size, count)
+        return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+    counts = column(8 * n, words, np.float64)
+    return np.cumsum(column(0, n, np.int64)), np.append(counts, column(8 * (n + words), n - words, np.float32))
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """log10 probability of every text, learned from those not `held_out`.
 
@@ -242,18 +294,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     values = grams.groupBy(before_last).applyInPandas(
         costs, "key long, value double"
     ).union(learned.where(IS_WORD).where("learned > 0").select("key", F.col("learned").cast("double")))
-    answers = listed.join(values, "key").select("block", "key", "value")
+    answers = _packed_answers(listed.join(values, "key").select("block", "key", "value"))
 
     total, kinds = tokens
 
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        keys = pd.Index(known["key"])
+        runs = [_unpacked_answers(packed) for packed in known["packed"]]
+        found, values = map(np.concatenate, zip(*runs, strict=True)) if runs else (np.zeros(0, np.int64), np.zeros(0))
+        del known, runs
+        keys = pd.Index(found)
         if not keys.is_unique:  # two tasks may have listed parts of the block
-            known = known.drop_duplicates("key")
-            keys = pd.Index(known["key"])
+            found, first = np.unique(found, return_index=True)
+            keys, values = pd.Index(found), values[first]
         # The last value answers for keys not found: words that were not learned.
-        values = np.append(known["value"].to_numpy(), 0)
-        del known
+        values = np.append(values, 0)
 
         def scored(texts: list[list[bytes]]) -> None:
             """Adds the rows of texts, given as their words."""
