@@ -69,6 +69,7 @@ CASES = {
     "severity_total": (scores.severity_total, scores.SEVERITY_TOTAL_SQL),
     "cohort_baseline": (scores.cohort_baseline, scores.COHORT_BASELINE_SQL),
     "icu_day_extremes": (stays.icu_day_extremes, stays.ICU_DAY_EXTREMES_SQL),
+    "icu_day_rollup": (stays.icu_day_rollup, stays.ICU_DAY_EXTREMES_SQL),
     "extract_feed": (extracts.extract_feed, extracts.EXTRACT_FEED_SQL),
     "stay_chains": (stays.stay_chains, stays.STAY_CHAINS_SQL),
     "overlapping_encounters": (stays.overlapping_encounters, stays.OVERLAPPING_ENCOUNTERS_SQL),

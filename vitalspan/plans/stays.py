@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from vitalspan.functions.values import DECIMAL, micros_between, to_second
 from vitalspan.operators import cohort as co
 from vitalspan.operators.extremes import extreme_columns
+from vitalspan.operators.hourly import hourly_extremes, windowed_extremes
 from vitalspan.operators.intervals import chain_intervals, episodes, overlapping_pairs, rolling_max_count
 from vitalspan.operators.readings import clean_flowsheet
 from vitalspan.operators.vocabulary import EXTREME_LAB_CONCEPTS, VITAL_CONCEPTS
 from vitalspan.operators.windows import window_join
 from vitalspan.plans.pipeline import EXTREME_FIELDS, FIO2_CONCEPTS, WIDE_CONCEPTS, FirstDayPipeline
 from vitalspan.plans.reference_ctes import FIRST_DAY_CTES_SQL, WIDE_MINMAX_SQL
+from vitalspan.session import run_folder
 
 # Stays that follow within this gap form one hospitalisation.
 CHAIN_GAP = timedelta(hours=6)
@@ -95,30 +97,50 @@ def rolling_worst_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("patient_id", "ts", F.col("max_value").alias("max_24h"), F.col("n").alias("n_24h"))
 
 
-def icu_day_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lowest and highest vitals and labs of each 24 hours from ICU admission
-    to discharge, for every eligible stay with intensive care, enrolled or not.
+def icu_days(p: FirstDayPipeline) -> DataFrame:
+    """Each 24 hours from ICU admission to discharge of every eligible stay with
+    intensive care, enrolled or not: (encounter_id, day, patient_id, t0, day_start).
 
-    Day 1 always counts; a later day counts if it starts before discharge.
-    Days are closed at both ends, so a reading on a border is in two of them."""
-    p = FirstDayPipeline.open(spark, tables_dir)
+    Day 1 always counts; a later day counts if it starts before discharge."""
     stays = p.stays.join(co.first_icu_event(p.icu_events), "encounter_id").filter(F.col("t0").isNotNull())
     later_days = F.floor((micros_between("t0", "discharged_at") - 1) / F.lit(MICROS_PER_DAY))
-    days = stays.select(
+    return stays.select(
         "encounter_id", "patient_id", "t0",
         F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), later_days.cast("int")))).alias("_after"),
     ).select(
         "encounter_id", (F.col("_after") + 1).alias("day"), "patient_id", "t0",
         (F.col("t0") + F.make_dt_interval(days=F.col("_after"))).alias("day_start"),
     )
-    readings = p.readings(VITAL_CONCEPTS + FIO2_CONCEPTS, EXTREME_LAB_CONCEPTS).select(
-        "patient_id", "ts", "concept", "value")
+
+
+def _extremes_by_day(values: DataFrame) -> DataFrame:
     keys = ["encounter_id", "day", "patient_id", "t0"]
     with_min = [c for c in WIDE_CONCEPTS if c != "fio2"]
-    found = window_join(readings, days, start="day_start").groupBy(*keys).agg(*extreme_columns(WIDE_CONCEPTS, with_min))
+    found = values.groupBy(*keys).agg(*extreme_columns(WIDE_CONCEPTS, with_min))
     return found.select(*keys, *[F.col(f).cast(DECIMAL).alias(f) for f in EXTREME_FIELDS])
 
 
+def _extreme_readings(p: FirstDayPipeline) -> DataFrame:
+    return p.readings(VITAL_CONCEPTS + FIO2_CONCEPTS, EXTREME_LAB_CONCEPTS).select("patient_id", "ts", "concept", "value")
+
+
+def icu_day_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest vitals and labs of each 24 hours in intensive care.
+
+    Days are closed at both ends, so a reading on a border is in two of them."""
+    p = FirstDayPipeline.open(spark, tables_dir)
+    return _extremes_by_day(window_join(_extreme_readings(p), icu_days(p), start="day_start"))
+
+
+def icu_day_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same extremes from a stored table of hourly ones, as a ward display
+    that refreshes often would get them; long stays then cost a few rows a day."""
+    p = FirstDayPipeline.open(spark, tables_dir)
+    readings, folder = _extreme_readings(p), run_folder(spark, "hourly_extremes")
+    hourly_extremes(readings).write.parquet(folder)
+    return _extremes_by_day(windowed_extremes(spark.read.parquet(folder), readings, icu_days(p), start="day_start"))
+
+
 # ---- reference SQL (DuckDB), used by the tests ------------------------------
 
 STAY_CHAINS_SQL = FIRST_DAY_CTES_SQL + """
