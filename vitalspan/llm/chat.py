@@ -53,11 +53,13 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     """Training text of every maximal conversation: conv_id, n_turns, n_copies, text.
 
     A turn becomes `<|role|>`, a line end, its text and a line end; a null
-    role or text counts as empty. `n_copies` counts equal conversations.
+    role or text counts as empty. `<|` within a role or text becomes `< |`, so
+    that no user can write a turn of another role. `n_copies` counts equal conversations.
     """
     kept = maximal_conversations(conversations)
     turns = conversations.select("conv_id", "turn", "role", "text").distinct().join(kept, "conv_id")
-    said = F.concat(F.lit("<|"), F.coalesce("role", F.lit("")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("\n"))
+    role, text = (F.replace(F.coalesce(c, F.lit("")), F.lit("<|"), F.lit("< |")) for c in ("role", "text"))
+    said = F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n"))
     in_order = F.array_sort(F.collect_list(F.struct("turn", "role", "text", said.alias("said"))))
     return turns.groupBy("conv_id", "n_turns", "n_copies").agg(
         F.array_join(F.transform(in_order, lambda t: t["said"]), "").alias("text")

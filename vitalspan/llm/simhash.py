@@ -18,9 +18,9 @@ from vitalspan.llm.components import connected_components
 from vitalspan.llm.texts import map_chunks, utf8
 
 BITS = 64
-#: Blocks beyond the differing bits. Two more than needed leave about 25 shared
-#: bits to meet on, so that unrelated fingerprints seldom do.
-SPARE_BLOCKS = 2
+#: Unrelated fingerprints that may share a key on average. The more fingerprints
+#: there are, the more bits a key has to have.
+MET_BY_CHANCE = 64
 #: Fingerprints compared with each other in one place. Where more share a key,
 #: as in a large group of near copies, FINE_BLOCKS keep any group bounded.
 MAX_TOGETHER = 512
@@ -67,6 +67,20 @@ def _block_masks(blocks: int, shared: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def _shared_blocks(fingerprints: int, max_bits: int) -> int:
+    """How many blocks close pairs are to share, for keys with enough bits.
+
+    At least two, which leaves about 25 of 64 bits if three may differ; four
+    leave 36, and so on, with more keys for each fingerprint.
+    """
+    shared = 2
+    while BITS * shared // (max_bits + shared) < BITS // 2 + 16 and fingerprints > MET_BY_CHANCE << (
+        BITS * shared // (max_bits + shared)
+    ):
+        shared += 1
+    return shared
+
+
 def _keyed(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
     """Each fingerprint under every key: which blocks, and their bits."""
     keys = F.array(*(F.struct(F.lit(i).alias("k"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)))
@@ -111,7 +125,8 @@ def close_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
 
     Not every close pair is listed, but each is connected by links.
     """
-    keyed = _keyed(fingerprints, _block_masks(max_bits + SPARE_BLOCKS, SPARE_BLOCKS))
+    shared = _shared_blocks(fingerprints.count(), max_bits)
+    keyed = _keyed(fingerprints, _block_masks(max_bits + shared, shared))
     sizes = keyed.groupBy("k", "bits").agg(F.count("*").alias("n")).where("n > 1")
     met = keyed.join(sizes, ["k", "bits"]).select("fp", "k", "bits", "n").checkpoint()
     members = F.collect_list("fp").alias("members")
