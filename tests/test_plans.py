@@ -45,10 +45,15 @@ def test_no_forbidden_operators(spark, name):
 
 
 def test_reading_scans_are_filtered_and_pruned(spark):
-    plan = _plan(first_day.first_day_extremes(spark, data_dir("sf0.01")))
+    shown = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # all filters of a scan
+    try:
+        plan = _plan(first_day.first_day_extremes(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", shown)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line
              and ("flowsheet" in line or "lab_results" in line)]
     assert scans
     for line in scans:
-        assert "PushedFilters: [" in line and "In(label" in line
+        assert "PushedFilters: [" in line and "In(label" in line and "GreaterThanOrEqual(ts" in line
         assert "recorded_at" not in line and "resulted_at" not in line

@@ -9,7 +9,7 @@ from vitalspan.plans import feed, replay
 
 def test_replayed_runs_build_on_each_other(spark, monkeypatch, tmp_path):
     tables = data_dir("sf0.001")
-    monkeypatch.setattr(replay, "run_folder", lambda *_: str(tmp_path / "replay"))
+    monkeypatch.setattr(replay, "run_folder", lambda _, job: str(tmp_path / job))
     rows = replay.feed_replay(spark, tables, [dt.datetime(2024, 1, 1), None, None, None]).collect()
     blocked = {r.link_id for r in feed.blocked_links(spark.read.parquet(f"{tables}/project_fields.parquet")).collect()}
     assert {r.run_no for r in rows} == {1, 2, 3, 4}
@@ -17,7 +17,7 @@ def test_replayed_runs_build_on_each_other(spark, monkeypatch, tmp_path):
     assert sum(r.changed_cells for r in rows if r.run_no == 2) > 0
     # Records added by the second run get their gradients in the third; then nothing is new.
     assert sum(r.changed_cells for r in rows if r.run_no == 4) == 0
-    last = spark.read.parquet(latest_snapshot(spark, str(tmp_path / "replay")))
+    last = spark.read.parquet(latest_snapshot(spark, str(tmp_path / "feed_replay")))
     known = spark.read.parquet(f"{tables}/record_store.parquet").select(feed.KEYS).distinct()
     columns = [*feed.KEYS, *feed.EXTRACT_FIELDS]
     full = feed.full_feed(spark, tables)

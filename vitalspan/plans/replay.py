@@ -13,6 +13,7 @@ from vitalspan.operators.store import latest_snapshot
 from vitalspan.plans.feed import blocked_links, change_summary_of, run_feed
 from vitalspan.plans.pipeline import KEYS, FirstDayPipeline
 from vitalspan.session import run_folder
+from vitalspan.sources.reading_store import ReadingStore
 from vitalspan.sources.tables import ClinicalTables
 
 # The column that tells when a row of each table became known.
@@ -38,14 +39,22 @@ def known_at(tables: ClinicalTables, time: dt.datetime | None) -> ClinicalTables
 def feed_replay(spark: SparkSession, tables_dir: str,
                 times: Sequence[dt.datetime | None] = (*HALF_YEARS, None)) -> DataFrame:
     """Changed cells and outcome per link of feeds run at `times`, each from the
-    store that the one before left. Every run writes one store snapshot."""
+    store that the one before left. Every run writes one store snapshot.
+
+    The readings are cleaned once and kept in buckets, from which each run takes
+    those that had arrived."""
     tables = ClinicalTables(spark, tables_dir)
     folder = run_folder(spark, "feed_replay")
     blocked = blocked_links(tables.project_fields).withColumn("_blocked", F.lit(True))
     store = tables.record_store.dropDuplicates(KEYS)
+    kept = ReadingStore(spark, run_folder(spark, "feed_replay_readings"),
+                        int(spark.conf.get("spark.sql.shuffle.partitions")))
+    kept.append(FirstDayPipeline(tables).readings())
     reports = []
     for number, time in enumerate(times, start=1):
-        run_feed(FirstDayPipeline(known_at(tables, time).with_tables(record_store=store)), folder)
+        arrived = F.lit(True) if time is None else F.col("arrival") <= F.lit(time).cast("timestamp_ntz")
+        known = known_at(tables, time).with_tables(record_store=store)
+        run_feed(FirstDayPipeline(known, stored=kept.readings().filter(arrived)), folder)
         new = spark.read.parquet(latest_snapshot(spark, folder))
         report = change_summary_of(store, new).join(blocked, "link_id", "left")
         reports.append(report.select(
