@@ -5,6 +5,7 @@ All texts, chats and URLs here are made up for the tests.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -248,9 +249,8 @@ def test_quality_reference_counts_each_text_once(spark):
     assert {r.doc_id for r in quality.judge_quality(frame).where("kept").collect()} == set(range(51))
 
 
-def test_byte_costs_match_a_plain_trie():
-    rng = random.Random(1)
-    learned = [bytes(rng.choices(b"abc ", k=rng.randint(0, 9))) + ppm.END for _ in range(60)]
+def plain_trie(learned: list[bytes]):
+    """The trie of the learned texts, and what a byte costs after a context by it."""
     trie: dict[bytes, Counter] = {}
     for text in learned:
         path = bytes(ppm.ORDER) + text
@@ -258,6 +258,7 @@ def test_byte_costs_match_a_plain_trie():
             for order in range(ppm.ORDER + 1):
                 trie.setdefault(path[at - order : at], Counter())[path[at]] += 1
 
+    @functools.cache
     def cost(context: bytes, byte: int) -> float:
         known, total = set(), 0.0
         for order in range(ppm.ORDER, -1, -1):
@@ -270,6 +271,13 @@ def test_byte_costs_match_a_plain_trie():
                 known |= set(left)
         return total - math.log10(256 - len(known))
 
+    return trie, cost
+
+
+def test_byte_costs_match_a_plain_trie():
+    rng = random.Random(1)
+    learned = [bytes(rng.choices(b"abc ", k=rng.randint(0, 9))) + ppm.END for _ in range(60)]
+    trie, cost = plain_trie(learned)
     assert sum(10 ** cost(b"\0\0\0ab", byte) for byte in range(256)) == pytest.approx(1)
     spelled = ppm._GramCounts()
     for text in learned:
@@ -283,10 +291,11 @@ def test_byte_costs_match_a_plain_trie():
         for path in [bytes(ppm.ORDER) + text]
         for at in range(ppm.ORDER, len(path))
     }
-    pairs = np.bincount(grams & 0xFFFF, counts, 1 << 16).reshape(256, 256)
-    for pair in np.unique(grams >> 8 & 0xFFFF):
-        own = (grams >> 8 & 0xFFFF) == pair
-        got = ppm.byte_costs(grams[own], counts[own], pairs)
+    runs, place = np.unique(grams & 0xFFFFFF, return_inverse=True)
+    short = ppm.ShortContexts(runs, np.bincount(place, counts).astype(np.int64))
+    for part in range(3):
+        own = (grams >> 8 & 0xFFFFFF) % 3 == part
+        got = ppm.byte_costs(grams[own], counts[own], short)
         want = [cost((raw := g.to_bytes(ppm.ORDER + 1, "big"))[:-1], raw[-1]) for g in grams[own].tolist()]
         assert got == pytest.approx(want)
 
@@ -308,6 +317,20 @@ def test_language_scores(docs):
     assert all(r.score < 0 for r in rows)
 
 
+def test_scores_of_whole_texts_match_a_plain_trie(docs, monkeypatch):
+    monkeypatch.setattr(ppm, "GROUP", 500)
+    spelled = [(i, b" ".join(ppm._words(text))) for i, text in odd_texts()]
+    _, cost = plain_trie([text for i, text in spelled if (i or 0) % 4 != 1])
+    want = []
+    for i, text in spelled:
+        path = bytes(ppm.ORDER) + text
+        want.append((i or 0, sum(cost(path[at - ppm.ORDER : at], path[at]) for at in range(ppm.ORDER, len(path)))))
+    rows = ppm.score_texts(docs, F.coalesce(F.col("doc_id"), F.lit(0)) % 4 == 1).collect()
+    got = sorted((r.doc_id or 0, r.score) for r in rows)
+    assert [i for i, _ in got] == [i for i, _ in sorted(want)]
+    assert [score for _, score in got] == pytest.approx([score for _, score in sorted(want)], rel=1e-5)
+
+
 def test_piece_ids_equal_the_library_and_decode(docs):
     import sentencepiece
 

@@ -31,6 +31,8 @@ ORDER = 5
 BLOCK = 16 << 20
 #: UTF-8 bytes of text whose contexts a task holds at once, about.
 SLICE = 2 << 20
+#: Grams whose costs are worked out together, about.
+GROUP = 250_000
 #: Values that a task packs at once on their way back to the blocks.
 ANSWERS = 2_000_000
 #: The token that ends a text; no word holds a line end.
@@ -95,14 +97,46 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return (hashes | np.uint64(1 << 63)).view(np.int64)
 
 
-def byte_costs(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+class ShortContexts:
+    """What contexts of up to two bytes have seen, from the counts of all runs of three.
+
+    There are at most 2^24 such runs, however large the corpus, so every task
+    can have them; in prose far fewer occur.
+    """
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray):
+        order = np.argsort(runs)
+        order = order[counts[order] > 0]
+        self.runs, self.counts = runs[order], counts[order]
+        context, pair = self.runs >> 8, self.runs & 0xFFFF
+        pairs = np.bincount(pair, self.counts, 1 << 16)
+        self.pairs, singles = pairs, pairs.reshape(256, 256).sum(axis=0)
+        # Total count and number of the bytes seen after two, one and no bytes. The
+        # shorter ones leave out what the next longer context knows.
+        self.two = np.bincount(context, self.counts, 1 << 16), np.bincount(context, minlength=1 << 16)
+        after, seen = np.arange(1 << 16) & 0xFF, pairs.reshape(256, 256) > 0
+        self.one = (
+            pairs.reshape(256, 256).sum(axis=1)[after] - np.bincount(context, pairs[pair], 1 << 16),
+            seen.sum(axis=1)[after] - self.two[1],
+        )
+        self.none = singles.sum() - seen @ singles, (singles > 0).sum() - seen.sum(axis=1)
+        self.singles, self.new = singles, max(1, 256 - int((singles > 0).sum()))
+
+    def seen(self, runs: np.ndarray) -> np.ndarray:
+        """Counts of runs of three bytes."""
+        if not len(self.runs):
+            return np.zeros(len(runs))
+        place = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
+        return np.where(self.runs[place] == runs, self.counts[place], 0)
+
+
+def byte_costs(grams: np.ndarray, counts: np.ndarray, short: ShortContexts) -> np.ndarray:
     """log10 probability of each gram's last byte after the bytes before it.
 
-    `grams` are distinct numbers of ORDER + 1 bytes with the same two bytes
-    before the last, all such grams of the corpus; `counts` says how often each
-    was learned, 0 if never; `pairs[a, b]` counts byte b after byte a.
+    `grams` are distinct numbers of ORDER + 1 bytes. Of those that share the
+    three bytes before the last, all of the corpus must be there. `counts` says
+    how often each was learned, 0 if never.
     """
-    last = grams & 0xFF
     cost, found = np.zeros(len(grams)), np.zeros(len(grams), bool)
 
     def ask(seen, total, kinds) -> None:
@@ -118,11 +152,14 @@ def byte_costs(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.n
     longer = None  # the next longer context: its place, its distinct grams, their counts and kinds
     for order in range(ORDER, 1, -1):
         names, place = np.unique(grams & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
-        here = np.bincount(place, counts)
-        contexts, context = np.unique(names >> 8, return_inverse=True)
-        total = np.bincount(context, here)[context][place]
-        kinds = np.bincount(context, here > 0)[context][place]
-        seen = here[place]
+        if order > 2:
+            here = np.bincount(place, counts)
+            context = np.unique(names >> 8, return_inverse=True)[1]
+            total, kinds = np.bincount(context, here)[context], np.bincount(context, here > 0)[context]
+        else:
+            here, context = short.seen(names), names >> 8
+            total, kinds = (of[context] for of in short.two)
+        seen, total, kinds = here[place], total[place], kinds[place]
         left_total, left_kinds = total, kinds
         if longer is not None:
             # Exclusion: take off what this context counts for bytes the longer one knows.
@@ -132,13 +169,10 @@ def byte_costs(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.n
             left_kinds = kinds - longer_kinds
         ask(seen, left_total, left_kinds)
         longer = context[place], np.unique(place, return_index=True)[1], seen, kinds
-    # All grams share the last two bytes of context, so one list of known bytes serves them.
-    known = np.bincount(last, counts, 256) > 0
-    for row in (pairs[grams[0] >> 8 & 0xFF], pairs.sum(axis=0)):
-        left = np.where(known, 0, row)
-        ask(left[last], left.sum(), (left > 0).sum())
-        known |= row > 0
-    return np.where(found, cost, cost - np.log10(max(1, 256 - known.sum())))
+    before, last = grams >> 8 & 0xFFFF, grams & 0xFF
+    ask(short.pairs[grams & 0xFFFF], *(of[before] for of in short.one))
+    ask(short.singles[last], *(of[before & 0xFF] for of in short.none))
+    return np.where(found, cost, cost - np.log10(short.new))
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -279,19 +313,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         F.coalesce(F.sum("learned"), F.lit(0)), F.count("*")
     ).first()
     grams = learned.where("key >= 0")
-    pairs = np.zeros(1 << 16)
-    by_pair = grams.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("pair"))
-    for row in by_pair.agg(F.sum("learned").alias("n")).collect():  # 65,536 rows at most
-        pairs[row["pair"]] = row["n"]
-    pairs = pairs.reshape(256, 256)
+    by_run = grams.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFF)).alias("run"))
+    runs = by_run.agg(F.sum("learned").alias("learned"), F.count("*").alias("grams")).toArrow()  # 2^24 rows at most
+    run, count, together = (runs[name].to_numpy() for name in ("run", "learned", "grams"))
+    short, n_groups = ShortContexts(run, count), max(1, -(-int(together.sum()) // GROUP))
 
     def costs(group: pd.DataFrame) -> pd.DataFrame:
-        value = byte_costs(group["key"].to_numpy(), group["learned"].to_numpy(), pairs)
+        value = byte_costs(group["key"].to_numpy(), group["learned"].to_numpy(), short)
         # Single precision packs better; doubles also hold the counts of words.
         return pd.DataFrame({"key": group["key"], "value": value.astype(np.float32).astype(float)})
 
-    before_last = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("pair")
-    values = grams.groupBy(before_last).applyInPandas(
+    before_last = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFFFF))
+    values = grams.groupBy(F.pmod(F.xxhash64(before_last), F.lit(n_groups)).alias("group")).applyInPandas(
         costs, "key long, value double"
     ).union(learned.where(IS_WORD).where("learned > 0").select("key", F.col("learned").cast("double")))
     answers = _packed_answers(listed.join(values, "key").select("block", "key", "value"))
