@@ -113,6 +113,13 @@ def test_bytes_that_are_nearly_sure_still_cost(spark):
     assert score[3] - score[2] == pytest.approx(10_000 * math.log10((49_995 - 0.5) / 49_996), rel=1e-3)
 
 
+def test_more_groups_of_pre_tokens_give_equal_counts(docs, monkeypatch):
+    want = Counter(tokens.count_tokens(docs, tokenizer("byte_bpe_50k.json"), 1024).collect())
+    monkeypatch.setattr(tokens, "GROUPS", 3)
+    monkeypatch.setattr(tokens, "CORPUS", 10_000)
+    assert Counter(tokens.count_tokens(docs, tokenizer("byte_bpe_50k.json"), 1024).collect()) == want
+
+
 def test_packing_places_every_piece_once_without_gaps(docs):
     rows = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), size=256).collect()
     counts = {(r.doc_id, r.n_tokens) for r in tokens.count_tokens(docs, tokenizer("byte_bpe_50k.json"), 256).collect()}

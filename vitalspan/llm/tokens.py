@@ -10,9 +10,11 @@ that list a pre-token once, which keeps that join small.
 from __future__ import annotations
 
 import json
+import math
 import pickle
 import re
 import zlib
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +29,10 @@ from vitalspan.session import run_folder
 
 #: Characters of text in a block, about.
 BLOCK = 16 << 20
-#: Groups of pre-tokens, by hash, that are counted apart.
+#: Groups of pre-tokens, by hash, that are counted apart; their number grows with
+#: the root of the corpus, faster than new words come up, from CORPUS characters on.
 GROUPS = 512
+CORPUS = 32 << 30
 
 # Split pattern of byte-level BPE with `use_regex`.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -123,15 +127,15 @@ def _byte_level_encoder(spec: dict):
 
 
 class _Places(dict):
-    """Places of a block's distinct pre-tokens: GROUPS * place in the group + group."""
+    """Places of a block's distinct pre-tokens: number of groups * place in the group + group."""
 
-    def __init__(self) -> None:
+    def __init__(self, n_groups: int) -> None:
         super().__init__()
-        self.groups: list[list[str]] = [[] for _ in range(GROUPS)]
+        self.groups: list[list[str]] = [[] for _ in range(n_groups)]
 
     def __missing__(self, part: str) -> int:
-        group = zlib.crc32(part.encode()) % GROUPS
-        place = self[part] = GROUPS * len(self.groups[group]) + group
+        group = zlib.crc32(part.encode()) % len(self.groups)
+        place = self[part] = len(self.groups) * len(self.groups[group]) + group
         self.groups[group].append(part)
         return place
 
@@ -148,7 +152,7 @@ def _unpacked(value: bytes):
     return pickle.loads(zstandard.decompress(value))
 
 
-def _in_blocks(docs: DataFrame, file: TokenizerFile) -> DataFrame:
+def _in_blocks(docs: DataFrame, file: TokenizerFile, n_groups: int) -> DataFrame:
     """Documents as places of their pre-tokens, and the pre-tokens: block, group, content.
 
     Rows without a group hold ids, bytes, pre-tokens per document and places;
@@ -162,10 +166,10 @@ def _in_blocks(docs: DataFrame, file: TokenizerFile) -> DataFrame:
             return pa.RecordBatch.from_arrays(columns, ["block", "group", "content"])
 
         def lists() -> pa.RecordBatch:
-            filled = [group for group in range(GROUPS) if places.groups[group]]
+            filled = [group for group in range(n_groups) if places.groups[group]]
             return rows(filled, [_packed(places.groups[group]) for group in filled])
 
-        block, places, size = TaskContext.get().partitionId() << 32, _Places(), 0
+        block, places, size = TaskContext.get().partitionId() << 32, _Places(n_groups), 0
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 ids, texts = (column.to_pylist() for column in batch.slice(at, ROWS_AT_ONCE).columns)
@@ -181,7 +185,7 @@ def _in_blocks(docs: DataFrame, file: TokenizerFile) -> DataFrame:
                 yield rows([None], [_packed((ids, [len(utf8(t)) for t in texts], ends, spread))])
                 if size > BLOCK:
                     yield lists()
-                    block, places, size = block + 1, _Places(), 0
+                    block, places, size = block + 1, _Places(n_groups), 0
         yield lists()
 
     return docs.select("doc_id", "text").mapInArrow(run, "block long, group int, content binary")
@@ -196,28 +200,32 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     stays null; other columns are ignored.
     """
     file = TokenizerFile(tokenizer)
-    packed, folder = _in_blocks(docs, file), run_folder(docs.sparkSession, "token-blocks")
+    size = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    n_groups = int(GROUPS * math.sqrt(1 + size / CORPUS))
+    packed, folder = _in_blocks(docs, file, n_groups), run_folder(docs.sparkSession, "token-blocks")
     packed.write.option("compression", "none").parquet(folder)
     blocks = docs.sparkSession.read.schema(packed.schema).parquet(folder)
     encoders = []  # made once per task
 
-    def count_pieces(lists: pd.DataFrame) -> pd.DataFrame:
+    def count_pieces(runs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The lists of one group pass by; only its distinct pre-tokens are kept."""
         if not encoders:
             encoders.extend(file.part_encoders())
         first, rest = encoders
         pieces: dict[str, int] = {}
-        answers = []
-        for content in lists["content"]:
-            parts = _unpacked(content)
-            for part in parts:
-                if part not in pieces:
-                    pieces[part] = len((first if part[0] == "^" else rest)(part[1:]))
-            answers.append(_packed(np.array([pieces[part] for part in parts], np.int64)))
-        return pd.DataFrame({"of": lists["block"], "group": lists["group"], "pieces": answers})
+        for lists in runs:
+            answers = []
+            for content in lists["content"]:
+                parts = _unpacked(content)
+                for part in parts:
+                    if part not in pieces:
+                        pieces[part] = len((first if part[0] == "^" else rest)(part[1:]))
+                answers.append(_packed(np.array([pieces[part] for part in parts], np.int64)))
+            yield pd.DataFrame({"of": lists["block"], "group": lists["group"], "pieces": answers})
 
     def count(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         answers = {group: _unpacked(pieces) for group, pieces in zip(known["group"], known["pieces"], strict=True)}
-        pieces = np.zeros((max(map(len, answers.values()), default=0), GROUPS), np.int64)
+        pieces = np.zeros((max(map(len, answers.values()), default=0), n_groups), np.int64)
         for group, counts in answers.items():
             pieces[: len(counts), group] = counts
         pieces, counted = pieces.ravel(), []
