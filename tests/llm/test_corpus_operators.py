@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -133,6 +134,21 @@ def test_packing_places_every_piece_once_without_gaps(docs):
     assert len(filled) <= 1.1 * sum(filled.values()) / 256 + 1
 
 
+def test_pieces_equal_cuts_of_the_library_ids(docs):
+    from tokenizers import Tokenizer
+
+    library, size = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), 256
+    want = Counter()
+    for i, text in odd_texts():
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        first = len(ids) % size or size
+        cuts = [0, *range(first, len(ids) + 1, size)]
+        for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            want[i, piece, start, end - start, zlib.crc32(np.array(ids[start:end], "<u4").tobytes())] += 1
+    rows = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), size=size).collect()
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == want
+
+
 def test_packing_plan_uses_the_histogram_up():
     rng = np.random.default_rng(3)
     for lengths in (rng.integers(1, 1025, 20_000), rng.integers(1, 30, 5_000), np.full(999, 513), np.array([1024])):
@@ -366,6 +382,26 @@ def test_fingerprints_locate_edits(spark, docs):
         assert marks.setdefault(r.text or "", r.mark) == r.mark
 
 
+@pytest.mark.parametrize(
+    ("before", "after", "places"),
+    [
+        ("a\nb\nc\n\nd", "a\nnew\nb\nc\n\nd", ["0.1"]),
+        ("a\nb\nc\n\nd", "a\nc\n\nd", ["0.1"]),
+        ("a\nb\n\nc\n\nd", "a\nb\n\nnew\nlines\n\nc\n\nd", ["1.0", "1.1"]),
+        ("a\nb\nc\nd\n\ne", "x\nb\nc\ny\n\nz", ["0.0", "0.3", "1.0"]),
+        ("a\na\na", "a\na\na\na", ["0.3"]),
+        ("", "a\nb", ["0.0", "0.1"]),
+        ("a\nb", "", ["0.0"]),
+        (None, "", []),
+    ],
+)
+def test_inserted_paragraphs_mark_no_others(spark, before, after, places):
+    marks = spark.createDataFrame([(before, after)], "a string, b string").select(
+        *(merkle.fingerprint(F.col(c)).alias(c) for c in "ab")
+    )
+    assert marks.select(merkle.edited_paragraphs(F.col("a"), F.col("b"))).first()[0] == places
+
+
 def test_next_rows_of_keys_beyond_double_precision(spark):
     rng = random.Random(11)
     keys = sorted({rng.randrange(-(2**63), 2**63) for _ in range(400)} | {2**63 - 1 - i for i in range(50)}, reverse=True)
@@ -389,6 +425,24 @@ def test_chats_keep_the_longest_snapshots(spark):
     assert chat.format_chats(frame.where("false")).count() == 0
 
 
+def test_maximal_chats_equal_brute_force(spark):
+    rng = random.Random(8)
+    logs = {i: [(rng.choice("ua"), rng.choice(["x", "y"])) for _ in range(rng.randint(1, 6))] for i in range(150)}
+    frame = spark.createDataFrame(
+        [(i, k, *turn) for i, said in logs.items() for k, turn in enumerate(said)],
+        "conv_id long, turn long, role string, text string",
+    )
+    copies: dict[tuple, list[int]] = {}
+    for i, said in logs.items():
+        copies.setdefault(tuple(said), []).append(i)
+    begun = {said[:n] for said in copies for n in range(len(said))}
+    want = {
+        (min(ids), len(said), len(ids), "".join(f"<|{role}|>\n{text}\n" for role, text in said))
+        for said, ids in copies.items() if said not in begun
+    }
+    assert {(r.conv_id, r.n_turns, r.n_copies, r.text) for r in chat.format_chats(frame).collect()} == want
+
+
 def test_url_rules_and_held_out_accuracy(spark):
     rng = random.Random(8)
 

@@ -62,26 +62,45 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.substring(a, 1, 32) == F.substring(b, 1, 32), 1.0).otherwise(common)
 
 
-def edited_paragraphs(a: Column, b: Column) -> Column:
-    """Places "section.paragraph" (from 0) where two fingerprints differ."""
+def _changed_places(old: Column, new: Column) -> Column:
+    """Places of `new` that differ from `old`, apart from their common start and end.
 
-    def differing(x: Column, y: Column) -> Column:
-        """Positions at which two arrays differ, missing entries included."""
-        places = F.sequence(F.lit(0), F.greatest(F.size(x), F.size(y)) - 1)
-        return F.filter(places, lambda i: ~F.get(x, i).eqNullSafe(F.get(y, i)))
+    Between these, entries are compared one by one if both arrays have equally
+    many, and all are changed otherwise. Where entries are only missing, it is
+    the place at which they stood.
+    """
 
-    s, t = (F.split(F.substring(mark, 34, 2**31 - 34), "/", -1) for mark in (a, b))
-    return F.flatten(
-        F.transform(
-            differing(s, t),
-            lambda i: F.transform(
-                differing(*(F.split(F.coalesce(F.get(x, i), F.lit("")), r"\.", -1) for x in (s, t))),
-                lambda j: F.concat(i.cast("string"), F.lit("."), j.cast("string")),
-            ),
-        )
+    def alike(x: Column, y: Column) -> Column:
+        """Number of equal entries at the start."""
+        shorter = F.least(F.size(x), F.size(y))
+        other = F.filter(F.sequence(F.lit(0), shorter), lambda i: (i == shorter) | (F.get(x, i) != F.get(y, i)))
+        return F.get(other, F.lit(0))
+
+    start = alike(old, new)
+    end = F.least(alike(F.reverse(old), F.reverse(new)), F.least(F.size(old), F.size(new)) - start)
+    last = F.greatest(F.size(new) - end - 1, start)
+    one_by_one = F.size(old) == F.size(new)
+    return F.when(old == new, F.array().cast("array<int>")).otherwise(
+        F.filter(F.sequence(start, last), lambda i: ~one_by_one | (F.get(old, i) != F.get(new, i)))
     )
 
 
+def edited_paragraphs(a: Column, b: Column) -> Column:
+    """Places "section.paragraph" (from 0) of the text of `b` that were edited since `a`.
+
+    Sections are compared first, and paragraphs within those that differ. An
+    inserted or deleted one does not mark those after it.
+    """
+    s, t = (F.split(F.substring(mark, 34, 2**31 - 34), "/", -1) for mark in (a, b))
+
+    def within(i: Column) -> Column:
+        old, new = (F.split(F.coalesce(F.get(x, i), F.lit("")), r"\.", -1) for x in (s, t))
+        places = F.when(F.size(s) == F.size(t), _changed_places(old, new)).otherwise(F.sequence(F.lit(0), F.size(new) - 1))
+        return F.transform(places, lambda j: F.concat(i.cast("string"), F.lit("."), j.cast("string")))
+
+    return F.flatten(F.transform(_changed_places(s, t), within))
+
+
 def _range_of(key: str, heads: list[int]) -> Column:
     """Position of the last of the descending `heads` at or above the key, by binary search."""
     steps = [2**i for i in reversed(range(len(heads).bit_length()))]
