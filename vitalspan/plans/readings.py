@@ -3,7 +3,7 @@ load audits that keep the vocabulary and the cleaning rules honest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspan.functions.values import DECIMAL, is_numeral, parse_number
@@ -95,13 +95,11 @@ def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings, equal after normalisation collapsed, with the number of
     distinct values at the same (patient, concept, ts).
 
-    The count is an aggregate joined back rather than a window: a window
-    would sort every value of one (patient, concept, ts) in one task, while
-    the join lets adaptive execution split a hot key across tasks."""
+    Repeated rows are gone before the window, so each of its groups holds only
+    the different values charted at one time."""
     keys = ["patient_id", "concept", "ts"]
     rows = _distinct_valid(_pipe(spark, tables_dir))
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
-    return rows.join(counts, keys).select(*keys, "value", "n_values")
+    return rows.select(*keys, "value", F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("n_values"))
 
 
 def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
