@@ -20,6 +20,8 @@ from vitalspan.operators.vocabulary import (
 
 # Sentinel ceiling: values at or above it are placeholders, not readings.
 SENTINEL = 9999999
+# Readings that one task compares or counts.
+READINGS_PER_TASK = 250_000
 
 
 def _dec(x) -> Column:
@@ -96,6 +98,13 @@ def valid_readings(flowsheet: DataFrame | None, labs: DataFrame | None, vocab: V
     return out
 
 
+def dealt_by(readings: DataFrame, keys: list[str], number: int) -> DataFrame:
+    """Readings dealt to tasks by `keys`, to more tasks the greater their `number`,
+    so that the share of each stays the same size. Grouping by these keys, or by
+    them and others, then moves no reading again."""
+    return readings.repartition(max(1, -(-number // READINGS_PER_TASK)), *keys)
+
+
 def typed_rows(flowsheet: DataFrame, labs: DataFrame) -> DataFrame:
     """Every row of both tables with its value parsed (no range rule) and
     ts cut to seconds: (source, patient_id, ts, label, raw_value, value)."""

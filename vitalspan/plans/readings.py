@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalspan.functions.values import DECIMAL, is_numeral, parse_number
 from vitalspan.operators.asof import latest_per_key
-from vitalspan.operators.readings import clean_flowsheet, clean_labs, typed_rows
+from vitalspan.operators.readings import clean_flowsheet, clean_labs, dealt_by, typed_rows
 from vitalspan.operators.vocabulary import (
     VITAL_CONCEPTS,
     map_flowsheet_labels,
@@ -87,8 +87,15 @@ def normalize_fio2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counted(rows.withColumnRenamed("value", "fio2"), ["patient_id", "ts", "fio2"])
 
 
+def _charted(p: FirstDayPipeline) -> int:
+    """Rows of both reading tables, which Spark takes from the file footers."""
+    return p.tables.flowsheet.count() + p.tables.lab_results.count()
+
+
 def _distinct_valid(p: FirstDayPipeline) -> DataFrame:
-    return p.readings().select("patient_id", "concept", "ts", "value").distinct()
+    """Different valid readings; those of one patient, concept and time lie together."""
+    rows = p.readings().select("patient_id", "concept", "ts", "value")
+    return dealt_by(rows, ["patient_id", "concept", "ts"], _charted(p)).distinct()
 
 
 def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,8 +129,8 @@ def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_reading_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both tables with typed values and second-cut times, counted per row."""
     p = _pipe(spark, tables_dir)
-    rows = typed_rows(p.tables.flowsheet, p.tables.lab_results)
     keys = ["source", "patient_id", "ts", "label", "raw_value"]
+    rows = dealt_by(typed_rows(p.tables.flowsheet, p.tables.lab_results), keys, _charted(p))
     # value is a function of raw_value, so grouping by it adds no split.
     return rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("row_count")).select(
         *keys, "value", "row_count")
