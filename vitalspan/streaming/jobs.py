@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitalspan.functions.values import DECIMAL
 from vitalspan.operators import cohort as co
 from vitalspan.operators.extremes import extreme_columns
-from vitalspan.operators.readings import typed_rows, valid_readings
+from vitalspan.operators.readings import dealt_by, typed_rows, valid_readings
 from vitalspan.operators.vocabulary import EXTREME_LAB_CONCEPTS, VITAL_CONCEPTS
 from vitalspan.plans.pipeline import (
     FIO2_CONCEPTS,
@@ -144,7 +144,7 @@ def reading_quarantine_stream(spark: SparkSession, tables_dir: str, run: StreamR
     quarantine = BatchPartitionedTable(spark, run.output("quarantine"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("row_count"))
+        counted = dealt_by(batch, keys, batch.count()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("row_count"))
         typed.write(counted, batch_id)
         # The quarantine is cut from the written copy, not a second pass over the batch.
         quarantine.write(typed.read_batch(batch_id).filter(F.col("value").isNull()), batch_id)
@@ -152,7 +152,8 @@ def reading_quarantine_stream(spark: SparkSession, tables_dir: str, run: StreamR
     _run_until_consumed(rows.writeStream.foreachBatch(on_batch), run.checkpoint)
 
     def total(t: BatchPartitionedTable) -> DataFrame:
-        return t.read().groupBy(*keys, "value").agg(F.sum("row_count").cast("bigint").alias("row_count")).select(
+        rows = t.read()
+        return dealt_by(rows, keys, rows.count()).groupBy(*keys, "value").agg(F.sum("row_count").cast("bigint").alias("row_count")).select(
             *keys, "value", "row_count")
 
     return total(typed), total(quarantine)
