@@ -4,6 +4,7 @@ study jobs and brute force."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal, InvalidOperation
 
 import pytest
@@ -97,6 +98,31 @@ def test_controls_equal_brute_force(spark, scored, number, years):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_many_like_controls_are_compared_by_time(spark):
+    """Cases with many controls of their own age and physiology meet few of them."""
+    draw, start = random.Random(5), dt.datetime(2024, 1, 1)
+    stays_of = "encounter_id bigint, patient_id bigint, t0 timestamp_ntz, age bigint, physiology int"
+    # Patients return, and several stays begin at one time.
+    controls = [(i, draw.randrange(250), start + dt.timedelta(hours=draw.randrange(900)), 60 + i % 2, 7) for i in range(800)]
+    cases = [(1000 + i, None, start + dt.timedelta(hours=draw.randrange(900)), 60 + i % 2, 7) for i in range(200)]
+    want = set()
+    for case, _, t0, age, _ in cases:
+        best = {}
+        for control, patient, t, other_age, _ in controls:
+            rank = (abs(other_age - age), abs(t - t0), control, other_age - age)
+            best[patient] = min(best.get(patient, (9,)), rank)
+        want |= {(case, place, case, control, 0, gap) for place, (_, _, control, gap) in enumerate(sorted(best.values())[:3], 1)}
+    seekers = spark.createDataFrame(cases, stays_of).withColumn("case_no", F.col("encounter_id"))
+    pool = spark.createDataFrame(controls, stays_of)
+    got = severity.nearest_controls(seekers, pool, ["case_no"], 3, 5).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    side = pool.select(F.col("age").alias("at_age"), F.col("physiology").alias("at_physiology"), "patient_id",
+                       F.col("encounter_id").alias("control_encounter_id"), F.col("t0").alias("control_t0"))
+    left = seekers.select("case_no", F.col("encounter_id").alias("case_encounter_id"), "t0", "age", "physiology")
+    alike = severity.beside_in_time(left, side, ["case_no"], 3)
+    assert alike.select("case_no").distinct().count() > 180
+
+
 def number_of(text):
     try:
         return Decimal(text) if text is not None and text.isascii() and text.strip() == text else None

@@ -24,6 +24,8 @@ SCORE_FIELDS = [*SUBSCORES, "score"]
 #: Differences in physiology up to which controls are sought, in turn, before
 #: those of any physiology are.
 RINGS = (1, 6)
+# Cases and controls that one task compares in order of time.
+STAYS_PER_TASK = 10_000
 
 
 def subscores_of(value, renal_failure: Column) -> dict[str, Column]:
@@ -79,14 +81,57 @@ def icu_period_severity(spark: SparkSession, tables_dir: str, start: dt.datetime
     return StayPipeline(ClinicalTables(spark, tables_dir), start, end).severity()
 
 
+def beside_in_time(cases: DataFrame, side: DataFrame, keys: list[str], number: int) -> DataFrame:
+    """The best controls of cases that find enough patients of their own age
+    and physiology close to them in time: (*keys, control_no, ..).
+
+    Each case sees the 2 * `number` nearest controls on either side of its time, of
+    equal times those with the least encounter_id. It is left out if one that it
+    does not see may be better than its last."""
+    reach = 2 * number
+    alike = ["at_age", "at_physiology"]
+    controls = side.select(*alike, F.col("control_t0").alias("at"), "control_encounter_id",
+                           F.struct("control_t0", "control_encounter_id", "patient_id").alias("control"))
+    seekers = cases.distinct().select(
+        F.col("age").alias("at_age"), F.col("physiology").alias("at_physiology"), F.col("t0").alias("at"),
+        F.struct(*keys, "case_encounter_id").alias("case"))
+    stays = controls.unionByName(seekers, allowMissingColumns=True)
+    group, is_case = Window.partitionBy(*alike), F.col("case").isNotNull()
+    # Controls are numbered by time, of equal times the least encounter_id last
+    # for the cases after them and first for those before them.
+    numbers = {"no_before": F.desc("control_encounter_id"), "no_after": F.asc("control_encounter_id")}
+    numbered = stays.repartition(1 + stays.count() // STAYS_PER_TASK, *alike).withColumns({
+        name: F.count("control").over(group.orderBy("at", is_case, order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)) for name, order in numbers.items()})
+    seen = numbered.withColumns({
+        "before": F.collect_list("control").over(group.orderBy("no_before").rangeBetween(1 - reach, 0)),
+        "after": F.collect_list("control").over(group.orderBy("no_after").rangeBetween(1, reach)),
+    }).filter(is_case)
+    ranked = seen.withColumns({where: F.transform(where, lambda c: F.struct(
+        F.abs(micros_between(F.col("at"), c["control_t0"])).alias("time"), c["control_encounter_id"],
+        F.struct(c["patient_id"]).alias("patient"))) for where in ("before", "after")})
+    near = ranked.withColumn("near", F.array_sort(F.concat("before", "after")))
+    # The nearest stay of each patient.
+    best = near.withColumn("best", F.slice(F.filter("near", lambda c, i: F.array_position(
+        F.col("near.patient"), c["patient"]) == i + 1), 1, number))
+    last = F.get("best", F.lit(number - 1))
+    settled = best.filter(last.isNotNull())
+    for where in ("before", "after"):
+        settled = settled.filter((F.size(where) < reach) | (last <= F.array_max(where)))
+    return settled.select("case.*", F.posexplode("best").alias("place", "control")).select(
+        *keys, (F.col("place") + 1).alias("control_no"), "case_encounter_id", "control.control_encounter_id",
+        F.lit(0).alias("physiology_gap"), F.lit(0).alias("age_gap"))
+
+
 def nearest_controls(cases: DataFrame, controls: DataFrame, keys: list[str], number: int, years: int) -> DataFrame:
     """The best `number` control patients of every case: (*keys, control_no, ..).
 
     Both sides have encounter_id, t0, age and physiology; controls also have
     patient_id. Ages differ by at most `years`; the nearest physiology comes
     first, then age, time and the least encounter_id. Cases meet the controls of
-    their own age and physiology first. Only those that find too few patients
-    there go on to a wider ring, so few pairs are formed.
+    their own age and physiology first, and of these only the nearest in time.
+    Only those that find too few patients there go on to a wider ring, so few
+    pairs are formed, however many controls are alike.
     """
     side = controls.filter("age is not null").select(
         F.col("age").alias("at_age"), F.col("physiology").alias("at_physiology"), "patient_id",
@@ -99,6 +144,8 @@ def nearest_controls(cases: DataFrame, controls: DataFrame, keys: list[str], num
         "control_encounter_id", F.struct(*[gap.alias(name) for name, gap in gaps.items()]).alias("gaps"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("best"))
     found = []
+    alike = beside_in_time(left, side, keys, number).checkpoint()
+    left = left.join(alike.select(*keys), keys, "left_anti").checkpoint()
     for ring in (*RINGS, None):
         around = left.withColumn("at_age", F.explode(F.sequence(F.col("age") - years, F.col("age") + years)))
         if ring is not None:
@@ -115,7 +162,7 @@ def nearest_controls(cases: DataFrame, controls: DataFrame, keys: list[str], num
         found.append(ranked.join(done, keys, "left_semi"))
         left = left.join(done, keys, "left_anti").checkpoint()
     return reduce(DataFrame.unionByName, found).select(
-        *keys, "control_no", "case_encounter_id", "best.control_encounter_id", "best.gaps.*")
+        *keys, "control_no", "case_encounter_id", "best.control_encounter_id", "best.gaps.*").unionByName(alike)
 
 
 def matched_controls(spark: SparkSession, tables_dir: str, controls: int = 3, years: int = 5) -> DataFrame:
