@@ -88,3 +88,13 @@ def test_no_reading_is_lost_at_either_end(spark):
 def test_latest_paco2_reads_lab_results_only(spark):
     tables = ClinicalTables(spark, data_dir("sf0.001")).with_tables(flowsheet=None)
     assert FirstDayPipeline(tables).latest_paco2.count() > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_readings_of_window_days_serve_all_windows(spark, scale):
+    plain = FirstDayPipeline.open(spark, data_dir(scale))
+    kept = plain.readings_of_window_days()
+    assert kept.count() < plain.readings().count()
+    stored = FirstDayPipeline(plain.tables, stored=kept)
+    assert spark_rows(stored.first_day_extremes) == spark_rows(plain.first_day_extremes)
+    assert spark_rows(stored.gradient_feed) == spark_rows(plain.gradient_feed)

@@ -30,6 +30,12 @@ def window_bounds(anchors: DataFrame, start: str = "t0", length: timedelta = FIR
     )
 
 
+def window_days(anchors: DataFrame, start: str = "t0", length: timedelta = FIRST_DAY) -> DataFrame:
+    """Anchors with their `window_end`, once for each `_day` that the window touches."""
+    return window_bounds(anchors, start, length).withColumn(
+        "_day", F.explode(F.sequence(F.to_date(start), F.to_date("window_end"))))
+
+
 def window_join(readings: DataFrame, anchors: DataFrame, start: str = "t0",
                 length: timedelta = FIRST_DAY, time_col: str = "ts",
                 key: str = "patient_id", broadcast_anchors: bool = False) -> DataFrame:
@@ -43,10 +49,7 @@ def window_join(readings: DataFrame, anchors: DataFrame, start: str = "t0",
     readings from a `ReadingStore` stay in their buckets, and adaptive
     execution may still pick a broadcast from runtime sizes. A `day` column of
     the readings must be the day of `time_col`."""
-    bounded = window_bounds(anchors, start, length)
-    anchor_days = bounded.withColumn(
-        "_day", F.explode(F.sequence(F.to_date(start), F.to_date("window_end")))
-    )
+    anchor_days = window_days(anchors, start, length)
     if broadcast_anchors:
         anchor_days = F.broadcast(anchor_days)
     # Stored readings already have their day, by which they are bucketed.

@@ -19,7 +19,7 @@ from vitalspan.operators.asof import Lookup, asof_join
 from vitalspan.operators.extremes import extreme_columns
 from vitalspan.operators.readings import valid_readings
 from vitalspan.operators.vocabulary import EXTREME_LAB_CONCEPTS, VITAL_CONCEPTS, Vocabulary
-from vitalspan.operators.windows import FIRST_DAY, window_join
+from vitalspan.operators.windows import FIRST_DAY, window_days, window_join
 from vitalspan.session import configured_work_dir
 from vitalspan.sources.tables import ClinicalTables
 
@@ -213,6 +213,14 @@ class FirstDayPipeline:
         return window_join(readings, self.anchors.select(*KEYS, "patient_id", "encounter_id", "t0"),
                            broadcast_anchors=self.broadcast_anchors)
 
+    def readings_of_window_days(self) -> DataFrame:
+        """Valid readings of the patients and days that first-day windows touch."""
+        days = window_days(self.anchors).select("patient_id", "_day").distinct()
+        if self.broadcast_anchors:
+            days = F.broadcast(days)
+        readings = self.readings(in_windows=True).withColumn("_day", F.to_date("ts"))
+        return readings.join(days, ["patient_id", "_day"], "left_semi").drop("_day")
+
     @cached_property
     def first_day_readings(self) -> DataFrame:
         return self.windowed(self.readings(in_windows=True))

@@ -42,14 +42,15 @@ def feed_replay(spark: SparkSession, tables_dir: str,
     store that the one before left. Every run writes one store snapshot.
 
     The readings are cleaned once and kept in buckets, from which each run takes
-    those that had arrived."""
+    those that had arrived. Only days of first-day windows are kept: a window of
+    an earlier time is also one of the whole tables."""
     tables = ClinicalTables(spark, tables_dir)
     folder = run_folder(spark, "feed_replay")
     blocked = blocked_links(tables.project_fields).withColumn("_blocked", F.lit(True))
     store = tables.record_store.dropDuplicates(KEYS)
     kept = ReadingStore(spark, run_folder(spark, "feed_replay_readings"),
                         int(spark.conf.get("spark.sql.shuffle.partitions")))
-    kept.append(FirstDayPipeline(tables).readings())
+    kept.append(FirstDayPipeline(tables).readings_of_window_days())
     reports = []
     for number, time in enumerate(times, start=1):
         arrived = F.lit(True) if time is None else F.col("arrival") <= F.lit(time).cast("timestamp_ntz")
