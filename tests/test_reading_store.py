@@ -12,7 +12,7 @@ import pytest
 from tests.conftest import data_dir, spark_rows
 from vitalspan.operators import windows
 from vitalspan.plans import pipeline
-from vitalspan.plans.pipeline import FirstDayPipeline
+from vitalspan.plans.pipeline import KEYS, FirstDayPipeline
 from vitalspan.session import run_folder
 from vitalspan.sources.reading_store import ReadingStore
 from vitalspan.sources.tables import ClinicalTables
@@ -83,6 +83,29 @@ def test_no_reading_is_lost_at_either_end(spark):
     p._anchor_rows, p._anchor_times = 2, [start, last]
     got = {(r.concept, r.source_ts) for r in p.first_day_readings.collect()}
     assert got == {(c, t) for c in ("hr", "na") for t, counts in times.items() if counts}
+    inside = [(r.concept, r.ts) for r in p.charted_in_windows().collect()]
+    assert sorted(inside) == sorted((c, t.replace(microsecond=0)) for c, t in got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_only_rows_inside_windows_are_parsed(spark, scale):
+    p = FirstDayPipeline.open(spark, data_dir(scale))
+    charted = p.charted_in_windows()
+    # A filter on the text would run in the scan, on every row.
+    conditions = [line for line in plan_of(charted).splitlines() if line.startswith("Condition")]
+    assert conditions and not any("RLIKE" in line for line in conditions)
+    columns = [*KEYS, "source", "arrival", "concept", "ts", "value"]
+    assert spark_rows(charted.filter("value is not null").select(*columns)) == spark_rows(
+        p.first_day_readings.select(*columns))
+
+
+def test_shared_readings_come_from_rows_inside_windows(spark, monkeypatch):
+    """Sharing the windows never asks for the parsed readings of whole tables."""
+    p = FirstDayPipeline.open(spark, data_dir("sf0.001"))
+    expected = spark_rows(p.first_day_extremes)
+    shared = FirstDayPipeline.open(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(shared, "readings", None)
+    assert spark_rows(shared.share_windows().first_day_extremes) == expected
 
 
 def test_latest_paco2_reads_lab_results_only(spark):

@@ -15,6 +15,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalspan.functions.values import to_second
+
 FIRST_DAY = timedelta(hours=24)
 
 
@@ -38,7 +40,7 @@ def window_days(anchors: DataFrame, start: str = "t0", length: timedelta = FIRST
 
 def window_join(readings: DataFrame, anchors: DataFrame, start: str = "t0",
                 length: timedelta = FIRST_DAY, time_col: str = "ts",
-                key: str = "patient_id", broadcast_anchors: bool = False) -> DataFrame:
+                key: str = "patient_id", broadcast_anchors: bool = False, whole_seconds: bool = False) -> DataFrame:
     """Readings inside [start, start + length], both ends inclusive, paired
     with every anchor whose window holds them (a reading can serve several
     records or stays).
@@ -48,14 +50,14 @@ def window_join(readings: DataFrame, anchors: DataFrame, start: str = "t0",
     count against a bound. Otherwise the join shuffles on (key, day), where
     readings from a `ReadingStore` stay in their buckets, and adaptive
     execution may still pick a broadcast from runtime sizes. A `day` column of
-    the readings must be the day of `time_col`."""
+    the readings must be the day of `time_col`. With `whole_seconds`, times
+    count without their fraction, which is cut only on days that match."""
     anchor_days = window_days(anchors, start, length)
     if broadcast_anchors:
         anchor_days = F.broadcast(anchor_days)
     # Stored readings already have their day, by which they are bucketed.
     stored = "day" in readings.columns
     r = readings.withColumnRenamed("day", "_day") if stored else readings.withColumn("_day", F.to_date(time_col))
-    joined = r.join(anchor_days, [key, "_day"]).filter(
-        (F.col(time_col) >= F.col(start)) & (F.col(time_col) <= F.col("window_end"))
-    )
+    time = to_second(time_col) if whole_seconds else F.col(time_col)
+    joined = r.join(anchor_days, [key, "_day"]).filter((time >= F.col(start)) & (time <= F.col("window_end")))
     return joined.drop("_day")

@@ -45,10 +45,10 @@ def with_new_readings(p: FirstDayPipeline, since: dt.datetime | None) -> DataFra
     of their first-day windows. Readings can share the time of the last one
     processed and land later, so that time counts as new again; without a
     time, all readings are new."""
-    fresh = p.readings(in_windows=True)
+    fresh = p.charted_in_windows()
     if since is not None:
         fresh = fresh.filter(F.col("arrival") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz"))
-    return p.windowed(fresh).select(*KEYS).distinct()
+    return fresh.groupBy(*KEYS).agg(F.count("value").alias("valid")).filter("valid > 0").select(*KEYS)
 
 
 def with_changed_anchors(before: DataFrame, now: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def _beside(version: str, what: str) -> str:
 def _keep_state(p: FirstDayPipeline, version: str, watermark: dt.datetime | None) -> None:
     """Writes what the next run has to know, beside a version still to be written."""
     p.anchors.select(*ANCHOR_COLUMNS).write.parquet(_beside(version, "anchors"))
-    p.spark.createDataFrame([(watermark,)], "watermark timestamp_ntz").coalesce(1).write.parquet(
-        _beside(version, "watermark"))
+    latest = F.lit(watermark and watermark.isoformat(sep=" ")).cast("timestamp_ntz")
+    p.spark.range(1).coalesce(1).select(latest.alias("watermark")).write.parquet(_beside(version, "watermark"))
 
 
 def read_watermark(spark: SparkSession, version: str) -> dt.datetime | None:

@@ -13,11 +13,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspan.functions.values import DECIMAL
+from vitalspan.functions.values import DECIMAL, to_second
 from vitalspan.operators import cohort as co
 from vitalspan.operators.asof import Lookup, asof_join
 from vitalspan.operators.extremes import extreme_columns
-from vitalspan.operators.readings import valid_readings
+from vitalspan.operators.readings import clean_flowsheet, clean_labs, valid_readings
 from vitalspan.operators.vocabulary import EXTREME_LAB_CONCEPTS, VITAL_CONCEPTS, Vocabulary
 from vitalspan.operators.windows import FIRST_DAY, window_days, window_join
 from vitalspan.session import configured_work_dir
@@ -94,6 +94,7 @@ class FirstDayPipeline:
         self.records = records
         self.stored = stored
         self._shared_windows: DataFrame | None = None
+        self._known_anchors: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str) -> "FirstDayPipeline":
@@ -101,7 +102,9 @@ class FirstDayPipeline:
 
     def restricted_to(self, records: DataFrame) -> "FirstDayPipeline":
         """The same pipeline computing only the given records' features."""
-        return FirstDayPipeline(self.tables, records, self.stored)
+        restricted = FirstDayPipeline(self.tables, records, self.stored)
+        restricted._known_anchors = self.anchors
+        return restricted
 
     # ---- cohort and anchors -------------------------------------------
     @cached_property
@@ -139,7 +142,7 @@ class FirstDayPipeline:
     @cached_property
     def anchors(self) -> DataFrame:
         """(link_id, record_id, patient_id, encounter_id, t0)."""
-        anchors = self.found_anchors()
+        anchors = self.found_anchors() if self._known_anchors is None else self._known_anchors
         if self.records is not None:
             anchors = anchors.join(self.records.select(*KEYS).distinct(), KEYS, "left_semi")
         if configured_work_dir(self.spark) is not None:
@@ -225,12 +228,32 @@ class FirstDayPipeline:
     def first_day_readings(self) -> DataFrame:
         return self.windowed(self.readings(in_windows=True))
 
+    def charted_in_windows(self) -> DataFrame:
+        """First-day readings and, with a NULL value, the mapped rows that are not
+        valid: (*KEYS, source, arrival, concept, ts, value).
+
+        Rows are matched to the windows as charted, and only those inside are
+        parsed. Spark would move a filter on `value` ahead of the match and parse
+        every row, so drop the NULL ones after a checkpoint or an aggregation."""
+        if self.stored is not None:
+            return self.first_day_readings.select(*KEYS, "source", "arrival", "concept", "ts", "value")
+        anchors = self.anchors.select(*KEYS, "patient_id", "t0")
+        parts = []
+        for source, table, arrival, clean in (("flowsheet", self.tables.flowsheet, "recorded_at", clean_flowsheet),
+                                              ("lab", self.tables.lab_results, "resulted_at", clean_labs)):
+            inside = window_join(table.filter(self.in_any_window("ts")), anchors,
+                                 broadcast_anchors=self.broadcast_anchors, whole_seconds=True)
+            parts.append(clean(inside, self.vocab).select(
+                *KEYS, F.lit(source).alias("source"), F.col(arrival).alias("arrival"), "concept",
+                to_second("ts").alias("ts"), "value"))
+        return parts[0].unionByName(parts[1])
+
     def share_windows(self) -> "FirstDayPipeline":
         """Computes the first-day readings of all concepts once, writes them
         to the session's checkpoint folder (cutting lineage), and derives
         every later feature from that copy. Jobs that need several features
         (the feed) then scan the large reading tables once."""
-        self._shared_windows = self.first_day_readings.checkpoint(eager=True)
+        self._shared_windows = self.charted_in_windows().drop("arrival").checkpoint(eager=True).filter("value is not null")
         return self
 
     def windowed_readings(self, flowsheet_concepts=None, lab_concepts=None,
